@@ -1,0 +1,57 @@
+"""Order-insensitive comparison of a Spark result with rows from DuckDB."""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+
+def normalise(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "NaN"
+        if value == int(value) and abs(value) < 1e15:
+            return int(value)
+        return round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return normalise(float(value))
+    if isinstance(value, bool):
+        return int(value)
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return value
+
+
+def rows_of(records) -> collections.Counter:
+    return collections.Counter(tuple(normalise(v) for v in r) for r in records)
+
+
+def spark_rows(df) -> collections.Counter:
+    return rows_of(tuple(r) for r in df.collect())
+
+
+def duckdb_rows(root: str, sql: str, tables: list[str]) -> collections.Counter:
+    con = duckdb.connect()
+    try:
+        for t in tables:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        return rows_of(con.execute(sql).fetchall())
+    finally:
+        con.close()
+
+
+def difference(got: collections.Counter, want: collections.Counter, limit: int = 3) -> str:
+    extra = list((got - want).items())[:limit]
+    missing = list((want - got).items())[:limit]
+    return (f"rows {sum(got.values())} vs {sum(want.values())}; "
+            f"unexpected {extra}; missing {missing}")
