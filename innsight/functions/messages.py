@@ -56,7 +56,7 @@ def decode_reading(body: str | Column = "body", alias: str = "reading") -> Colum
 
 
 def _json_type(v: Column, key: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{key}"))
+    return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
 
 
 def decode_problem(body: str | Column = "body") -> Column:

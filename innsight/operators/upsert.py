@@ -38,7 +38,7 @@ def unmatched(target: DataFrame, delta: DataFrame,
     the key includes the booking id.
     """
     delta_keys = delta.select(*keys).distinct()
-    return target.join(delta_keys, list(keys), "left_anti")
+    return target.join(delta_keys, list(keys), "left_anti").select(*target.columns)
 
 
 def upsert(target: DataFrame, delta: DataFrame,

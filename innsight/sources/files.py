@@ -45,7 +45,11 @@ def read_hotels_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).option("header", True).csv(path)
+    """CSV with a header row. Spaces around values are kept (the writer trims them
+    by default), so text round-trips unchanged."""
+    (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
