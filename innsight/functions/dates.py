@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Exact layout of a booking time: yyyy-MM-dd HH:mm:ss, nothing before or after.
 TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Exact layout of a stay date: yyyy-MM-dd.
+DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -31,7 +33,8 @@ def parse_date(c: str | Column) -> Column:
     Impossible dates (2017-02-30, 0000-00-00) and other layouts (2016/07/14) are
     NULL; far-future years such as 2161 are kept.
     """
-    return F.try_to_date(F.trim(_col(c)), "yyyy-MM-dd")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DATE_LAYOUT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def format_timestamp(c: str | Column) -> Column:

@@ -126,9 +126,12 @@ def warm_stays_during_stay(valid: DataFrame, pairs: DataFrame,
             F.lit(None).cast("string").alias("wthr_date"),
             F.lit(None).cast("double").alias("avg_tmpr_c"),
             F.lit(None).cast("int").alias("precision"), "stay_duration", "stay_type")
-    start = F.greatest(parse_date("srch_ci"), F.lit(span["lo"]))
-    end = F.least(F.date_sub(parse_date("srch_co"), 1), F.lit(span["hi"]))
-    days = b.withColumn("_day", F.explode(F.when(start <= end, F.sequence(start, end))))
+    ci, co = parse_date("srch_ci"), parse_date("srch_co")
+    # greatest/least skip NULLs, so a stay missing either date is excluded first
+    start = F.greatest(ci, F.lit(span["lo"]))
+    end = F.least(F.date_sub(co, 1), F.lit(span["hi"]))
+    known = ci.isNotNull() & co.isNotNull() & (start <= end)
+    days = b.withColumn("_day", F.explode(F.when(known, F.sequence(start, end))))
     p = warm.select(F.col("id").alias("_hotel"), "_day", "wthr_date", "avg_tmpr_c", "precision")
     joined = days.join(p, (days["hotel_id"] == p["_hotel"]) & (days["_day"] == p["_day"]))
     return joined.select("booking_id", "hotel_id", "srch_ci", "srch_co", "wthr_date",
