@@ -5,11 +5,13 @@ bit and every second one after it, latitude the others. Repeated halving of
 [-180, 180] and [-90, 90], taking the upper half when the value is at or above the
 midpoint, is the same as reading the integer cell index
 
-    x = floor((lng + 180) * 2^bx / 360),   y = floor((lat + 90) * 2^by / 180)
+    x = floor(lng * 2^bx / 360) + 2^(bx-1),   y = floor(lat * 2^by / 180) + 2^(by-1)
 
 clamped to the grid, so cell edges belong to the cell above or east. Inputs are
 first rounded to 32-bit floats; at that precision the scaled value never rounds
-across an integer, so the arithmetic agrees with bisection exactly.
+across an integer, so the arithmetic agrees with bisection exactly. (Shifting by
+180 before scaling would not: 180 + 1e-20 rounds to 180 and moves a point just
+west of the meridian into the eastern half.)
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ def _as_float32(c: Column) -> Column:
     return c.cast("float").cast("double")
 
 
-def _cell(value: Column, offset: float, span: float, bits: int) -> Column:
-    scaled = F.floor((value + F.lit(offset)) * F.lit(float(1 << bits)) / F.lit(span))
+def _cell(value: Column, span: float, bits: int) -> Column:
+    scaled = F.floor(value * F.lit(float(1 << bits)) / F.lit(span)) + F.lit(1 << (bits - 1))
     return F.least(F.greatest(scaled, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
 
 
@@ -49,8 +51,8 @@ def geohash(lat: str | Column, lng: str | Column, precision: int = 5,
     total = 5 * precision
     lng_bits = (total + 1) // 2
     lat_bits = total // 2
-    x = _cell(lng_v, 180.0, 360.0, lng_bits)
-    y = _cell(lat_v, 90.0, 180.0, lat_bits)
+    x = _cell(lng_v, 360.0, lng_bits)
+    y = _cell(lat_v, 180.0, lat_bits)
 
     chars = []
     for i in range(precision):
