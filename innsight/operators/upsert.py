@@ -26,7 +26,9 @@ def before(df: DataFrame, mark: dt.datetime, time_col: str = "date_time") -> Dat
 
 
 def mark_literal(mark: dt.datetime) -> Column:
-    return F.lit(mark).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal. Built from text, so neither the Python process's
+    time zone nor the session's can shift it."""
+    return F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def unmatched(target: DataFrame, delta: DataFrame,

@@ -43,7 +43,7 @@ def from_time(log: DataFrame, since: dt.datetime | None,
     """Messages enqueued at or after ``since``; all messages when it is None."""
     if since is None:
         return log
-    return log.where(F.col(time_col) >= F.lit(since).cast("timestamp_ntz"))
+    return log.where(F.col(time_col) >= time_literal(since))
 
 
 def stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -61,6 +61,7 @@ def stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
 
 
 def time_literal(value: str | dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text (no time zone involved)."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

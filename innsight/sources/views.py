@@ -1,0 +1,21 @@
+"""Querying DataFrames with SQL text, as temp views or as SQL arguments."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def register_views(frames: dict[str, DataFrame]) -> None:
+    """Name each DataFrame as a session temp view."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
+    """Run ``text`` with ``{name}`` placeholders bound to the given DataFrames.
+
+    Spark substitutes each placeholder with the DataFrame's plan, so the query is
+    optimised together with the frames (filters and column pruning reach their
+    scans) and no view outlives the call.
+    """
+    return spark.sql(text, **frames)

@@ -38,3 +38,14 @@ def test_jdbc_arguments_are_checked(spark):
         jdbc.read_jdbc(spark, {"url": "jdbc:none"})
     with pytest.raises(ValueError):
         jdbc.read_jdbc(spark, {"url": "jdbc:none"}, table="t", partition_column="id")
+
+
+def test_sql_over_frames_and_views(spark, small):
+    from innsight.sources.views import register_views, run_sql
+    hotels = read_table(spark, small, "hotels")
+    text = ("SELECT COUNT(*) FROM {h} WHERE latitude IS NULL OR longitude IS NULL "
+            "OR latitude RLIKE 'NA' OR longitude RLIKE 'NA'")
+    from innsight.operators.hotels import invalid_coordinates
+    assert run_sql(spark, text, h=hotels).first()[0] == invalid_coordinates(hotels).count()
+    register_views({"hotel_rows": hotels})
+    assert spark.sql("SELECT COUNT(*) FROM hotel_rows").first()[0] == hotels.count()
