@@ -83,13 +83,7 @@ def best_precision(hotels: DataFrame, readings: DataFrame) -> DataFrame:
     exactly ``p`` (a longer match would have raised the best). One equi-join per
     precision, each on a finer key than the plain match.
     """
-    hg = hotels.select("geohash").distinct()
-    rg = readings.select("geohash_weather").distinct()
-    best = (hg.withColumn("_cell", prefix("geohash", CELL))
-            .join(rg.withColumn("_cell", prefix("geohash_weather", CELL)), "_cell")
-            .groupBy("geohash")
-            .agg(F.max(match_precision("geohash", "geohash_weather", PRECISIONS)).alias("_best")))
-    ranked = hotels.join(best, "geohash")
+    ranked = hotels.join(_best_per_geohash(hotels, readings), "geohash")
     parts = []
     for p in PRECISIONS:
         h = ranked.where(F.col("_best") == p).withColumn("_key", prefix("geohash", p))
@@ -120,3 +114,39 @@ def warm_pair_counts(hotels: DataFrame, readings: DataFrame) -> DataFrame:
             .join(cells, "_cell")
             .groupBy("id")
             .agg(F.sum("pairs").alias("pairs"), F.sum("warm_pairs").alias("warm_pairs")))
+
+
+def _best_per_geohash(hotel_hashes: DataFrame, readings: DataFrame) -> DataFrame:
+    rg = readings.select("geohash_weather").distinct()
+    return (hotel_hashes.select("geohash").distinct()
+            .withColumn("_cell", prefix("geohash", CELL))
+            .join(rg.withColumn("_cell", prefix("geohash_weather", CELL)), "_cell")
+            .groupBy("geohash")
+            .agg(F.max(match_precision("geohash", "geohash_weather", PRECISIONS)).alias("_best")))
+
+
+def daily_weather(hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per hotel (id and geohash) and reading date: the number of readings matched at
+    the best precision the hotel reaches, and their average temperatures.
+
+    Readings are first reduced to sums and counts per (prefix, date) for each
+    precision, so the join with hotels sees one row per cell and day rather than one
+    per reading; repeated hotel rows count once.
+    """
+    best = _best_per_geohash(hotels, readings)
+    ranked = hotels.select("id", "geohash").distinct().join(best, "geohash")
+    parts = []
+    for p in PRECISIONS:
+        per_day = (readings.groupBy(prefix("geohash_weather", p).alias("_key"), "wthr_date")
+                   .agg(F.count(F.lit(1)).alias("readings"),
+                        F.sum("avg_tmpr_c").alias("_sum_c"), F.count("avg_tmpr_c").alias("_n_c"),
+                        F.sum("avg_tmpr_f").alias("_sum_f"), F.count("avg_tmpr_f").alias("_n_f")))
+        h = ranked.where(F.col("_best") == p).withColumn("_key", prefix("geohash", p))
+        parts.append(h.join(per_day, "_key").select(
+            "id", "geohash", "wthr_date", F.lit(p).alias("precision"), "readings",
+            (F.col("_sum_c") / F.col("_n_c")).alias("avg_tmpr_c"),
+            (F.col("_sum_f") / F.col("_n_f")).alias("avg_tmpr_f")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

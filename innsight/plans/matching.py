@@ -36,3 +36,9 @@ def hotel_weather_best_precision(spark: SparkSession, root: str) -> DataFrame:
 
 def warm_pair_counts_per_hotel(spark: SparkSession, root: str) -> DataFrame:
     return mt.warm_pair_counts(inputs.cleansed_hotels(spark, root), inputs.readings(spark, root))
+
+
+def hotel_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Per cleansed hotel and day: readings at the hotel's best match precision and
+    their average Celsius and Fahrenheit temperatures."""
+    return mt.daily_weather(inputs.cleansed_hotels(spark, root), inputs.readings(spark, root))

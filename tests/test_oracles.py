@@ -51,11 +51,15 @@ def compare(spark, root, name, tmp_path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
         con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
         con.execute(f"CREATE VIEW want AS {(SQL_DIR / f'{name}.sql').read_text()}")
-        got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+        got_desc = con.execute("DESCRIBE got").fetchall()
         want_cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
-        assert got_cols == want_cols
-        missing = con.execute("SELECT COUNT(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchall()[0][0]
-        extra = con.execute("SELECT COUNT(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchall()[0][0]
+        assert [r[0] for r in got_desc] == want_cols
+        # sums and averages may differ in the last bits between engines
+        cols = ", ".join(f'ROUND("{n}", 9)' if t in ("DOUBLE", "FLOAT") else f'"{n}"'
+                         for n, t, *_ in got_desc)
+        got_sql, want_sql = f"SELECT {cols} FROM got", f"SELECT {cols} FROM want"
+        missing = con.execute(f"SELECT COUNT(*) FROM ({want_sql} EXCEPT ALL {got_sql})").fetchall()[0][0]
+        extra = con.execute(f"SELECT COUNT(*) FROM ({got_sql} EXCEPT ALL {want_sql})").fetchall()[0][0]
         total = con.execute("SELECT COUNT(*) FROM want").fetchall()[0][0]
     finally:
         con.close()
