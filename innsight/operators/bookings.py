@@ -12,6 +12,7 @@ from innsight.functions.dates import is_unreadable, parse_date, parse_timestamp
 from innsight.sources.tables import POSITION
 
 VALID_IDLE_DAYS = (2, 30)
+DAY = "_idle_day"
 
 
 def typed_bookings(bookings: DataFrame) -> DataFrame:
@@ -49,6 +50,28 @@ def add_row_position(df: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
     return pinned, (name,)
 
 
+def first_rows(bookings: DataFrame, partition: str = "hotel_id", date: str = "srch_ci",
+               tie_break: Sequence[str] = ("id", "date_time"),
+               position: Sequence[str] = POSITION) -> DataFrame:
+    """One row per (hotel, check-in date) group: the group's first booking in full
+    (``_first``, a struct of every column but the hotel) and ``_gap``, the days since
+    the hotel's previous check-in date (NULL for a hotel's first date and for the
+    group of unreadable dates, and after it).
+
+    Rows of one hotel are ordered by check-in date (NULL first), then ``tie_break``,
+    then every other column in table order (NULL first), then ``position``.
+    """
+    position = tuple(position)
+    data_cols = [c for c in bookings.columns if c not in position]
+    rest = [c for c in data_cols if c not in (partition, date, *tie_break)]
+    order = [*tie_break, *rest, date, *position]
+    keyed = bookings.withColumn(DAY, parse_date(date))
+    firsts = (keyed.groupBy(partition, DAY)
+              .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first")))
+    by_date = Window.partitionBy(partition).orderBy(F.col(DAY).asc_nulls_first())
+    return firsts.withColumn("_gap", F.datediff(F.col(DAY), F.lag(DAY).over(by_date)))
+
+
 def idle_days(bookings: DataFrame, partition: str = "hotel_id", date: str = "srch_ci",
               tie_break: Sequence[str] = ("id", "date_time"),
               position: Sequence[str] | None = POSITION,
@@ -79,24 +102,50 @@ def idle_days(bookings: DataFrame, partition: str = "hotel_id", date: str = "src
     if position is None or not all(p in bookings.columns for p in position):
         bookings, position = add_row_position(bookings)
     position = tuple(position)
-    data_cols = [c for c in bookings.columns if c not in position]
-    rest = [c for c in data_cols if c not in (partition, date, *tie_break)]
-    order = [*tie_break, *rest, date, *position]
-
-    day = "_idle_day"
-    keyed = bookings.withColumn(day, parse_date(date))
-    firsts = (keyed.groupBy(partition, day)
-              .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first")))
-    by_date = Window.partitionBy(partition).orderBy(F.col(day).asc_nulls_first())
-    gaps = (firsts
-            .select(*[F.col("_first").getField(p).alias(p) for p in position],
-                    F.datediff(F.col(day), F.lag(day).over(by_date)).alias("_gap"))
+    gaps = (first_rows(bookings, partition, date, tie_break, position)
+            .select(*[F.col("_first").getField(p).alias(p) for p in position], "_gap")
             .where(F.col("_gap").isNotNull()))
-    scored = keyed.join(gaps, list(position), "left")
+    scored = bookings.join(gaps, list(position), "left")
     return scored.select(*[F.col(c) for c in bookings.columns],
                          F.coalesce(F.col("_gap"), F.lit(0)).cast("int").alias(name))
 
 
+def valid_first_rows(bookings: DataFrame, partition: str = "hotel_id", date: str = "srch_ci",
+                     tie_break: Sequence[str] = ("id", "date_time"),
+                     position: Sequence[str] | None = POSITION,
+                     bounds=VALID_IDLE_DAYS, name: str = "idle_days") -> DataFrame:
+    """The valid bookings, read straight from the per-(hotel, date) first rows.
+
+    A booking is valid only when it is the first of its group and the gap lies
+    within ``bounds``; every other row scores 0. So the valid set is one row per
+    qualifying group, already held whole in the group's ``_first`` struct: no
+    second scan of the bookings and no join back. Output columns are the input's
+    (row identity dropped) plus ``name``.
+    """
+    if position is None or not all(p in bookings.columns for p in position):
+        bookings, position = add_row_position(bookings)
+    position = tuple(position)
+    firsts = first_rows(bookings, partition, date, tie_break, position)
+    valid = firsts.where(F.col("_gap").between(bounds[0], bounds[1]))
+    cols = [c for c in bookings.columns if c not in position]
+    return valid.select(*[F.col(partition) if c == partition else F.col("_first").getField(c).alias(c)
+                          for c in cols], F.col("_gap").cast("int").alias(name))
+
+
+def idle_days_summary(bookings: DataFrame, partition: str = "hotel_id", date: str = "srch_ci",
+                      tie_break: Sequence[str] = ("id", "date_time"),
+                      position: Sequence[str] | None = POSITION) -> tuple[DataFrame, DataFrame]:
+    """(rows per hotel, non-zero gaps per hotel): enough to count bookings by idle
+    days without scoring each row. Every row not first in its group, and every first
+    row without a gap, scores 0."""
+    if position is None or not all(p in bookings.columns for p in position):
+        bookings, position = add_row_position(bookings)
+    totals = bookings.groupBy(partition).agg(F.count(F.lit(1)).alias("_rows"))
+    gaps = (first_rows(bookings, partition, date, tie_break, position)
+            .where(F.col("_gap").isNotNull()).select(partition, "_gap"))
+    return totals, gaps
+
+
 def is_valid(idle: str | Column = "idle_days", bounds=VALID_IDLE_DAYS) -> Column:
     c = F.col(idle) if isinstance(idle, str) else idle
     return c.between(bounds[0], bounds[1])
@@ -121,12 +170,27 @@ def split_bookings(scored: DataFrame, bounds=VALID_IDLE_DAYS) -> tuple[DataFrame
 
 
 def idle_days_histogram(scored: DataFrame) -> DataFrame:
+    """Rows per idle-days value, from scored rows."""
     return scored.groupBy("idle_days").agg(F.count(F.lit(1)).alias("bookings"))
 
 
+def idle_days_histogram_from_summary(totals: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Rows per idle-days value from ``idle_days_summary``: each gap is one row with
+    that value, and all remaining rows score 0 (counted as all rows minus one per
+    gap, in one aggregation)."""
+    non_zero = gaps.groupBy(F.col("_gap").cast("int").alias("idle_days")).agg(
+        F.count(F.lit(1)).alias("bookings"))
+    parts = totals.select(F.col("_rows").alias("_n")).unionByName(
+        gaps.select(F.lit(-1).cast("long").alias("_n")))
+    zero = (parts.agg(F.sum("_n").alias("bookings"))
+            .select(F.lit(0).alias("idle_days"), "bookings")
+            .where(F.col("bookings") > 0))
+    return non_zero.unionByName(zero)
+
+
 def validity_counts(scored: DataFrame, key: str = "hotel_id",
                     bounds=VALID_IDLE_DAYS) -> DataFrame:
-    """Valid and other bookings per hotel."""
+    """Valid and other bookings per hotel, from scored rows."""
     valid = is_valid("idle_days", bounds)
     return scored.groupBy(key).agg(
         F.count(F.when(valid, 1)).alias("valid_bookings"),
@@ -134,6 +198,18 @@ def validity_counts(scored: DataFrame, key: str = "hotel_id",
     )
 
 
+def validity_counts_from_summary(totals: DataFrame, gaps: DataFrame, key: str = "hotel_id",
+                                 bounds=VALID_IDLE_DAYS) -> DataFrame:
+    """Valid and other bookings per hotel from ``idle_days_summary``: one valid row
+    per gap within ``bounds``; the hotel's other rows are the rest."""
+    valid = (gaps.where(F.col("_gap").between(bounds[0], bounds[1]))
+             .groupBy(key).agg(F.count(F.lit(1)).alias("valid_bookings")))
+    joined = totals.join(valid, key, "left")
+    n_valid = F.coalesce(F.col("valid_bookings"), F.lit(0))
+    return joined.select(key, n_valid.alias("valid_bookings"),
+                         (F.col("_rows") - n_valid).alias("other_bookings"))
+
+
 def duplicate_keys(bookings: DataFrame, keys: Sequence[str] = ("id", "hotel_id")) -> DataFrame:
     """Keys carried by two or more rows, with the row count and the number of
     distinct rows among them (NULLs equal; 1 means exact repeats only).

@@ -62,9 +62,15 @@ def with_stay_columns(df: DataFrame, bands: str = "labelled") -> DataFrame:
 
 def with_weather(valid: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each valid booking joined to every matched reading of its hotel, with no date
-    condition; a booking repeats once per reading near its hotel."""
+    condition; a booking repeats once per reading near its hotel.
+
+    The result is far larger than either input, and a broadcast join produces it
+    within the partitions of the streamed side, however few they are. A sort-merge
+    join spreads it over the shuffle partitions instead, and adaptive execution
+    splits the partition of a hotel holding a large share of bookings.
+    """
     b = as_booking_id(valid)
-    p = pairs.select(F.col("id").alias("_hotel"), *PAIR_OUTPUT)
+    p = pairs.select(F.col("id").alias("_hotel"), *PAIR_OUTPUT).hint("merge")
     return b.join(p, b["hotel_id"] == p["_hotel"]).select(
         *[b[c] for c in REPORT_BOOKING], *[p[c] for c in PAIR_OUTPUT])
 

@@ -43,11 +43,15 @@ def invalid_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idle_days_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return bk.idle_days_histogram(inputs.scored_bookings(spark, root))
+    """Bookings per idle-days value, from per-hotel row counts and the gaps."""
+    totals, gaps = bk.idle_days_summary(inputs.bookings(spark, root, with_position=True))
+    return bk.idle_days_histogram_from_summary(totals, gaps)
 
 
 def hotel_validity_counts(spark: SparkSession, root: str) -> DataFrame:
-    return bk.validity_counts(inputs.scored_bookings(spark, root))
+    """Valid and other bookings per hotel, from per-hotel row counts and the gaps."""
+    totals, gaps = bk.idle_days_summary(inputs.bookings(spark, root, with_position=True))
+    return bk.validity_counts_from_summary(totals, gaps)
 
 
 def booking_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +74,7 @@ def sampled_booking_validation(spark: SparkSession, root: str) -> DataFrame:
     """Valid bookings when idle days are computed within a 25% sample, as the
     original analytic did (sampling first stretches the gaps)."""
     sampled = bk.hash_sample(inputs.bookings(spark, root, with_position=True), 0.25, SAMPLE_SEED)
-    return bk.valid_bookings(bk.idle_days(sampled)).drop(*POSITION)
+    return bk.valid_first_rows(sampled)
 
 
 def stay_duration(spark: SparkSession, root: str) -> DataFrame:

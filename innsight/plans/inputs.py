@@ -21,7 +21,9 @@ def scored_bookings(spark: SparkSession, root: str, keep_position: bool = False)
 
 
 def valid_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return bk.valid_bookings(scored_bookings(spark, root))
+    """Valid bookings (idle days 2 to 30) with ``idle_days``, read from the first
+    rows of each (hotel, check-in date) group without scoring every row."""
+    return bk.valid_first_rows(bookings(spark, root, with_position=True))
 
 
 def cleansed_hotels(spark: SparkSession, root: str) -> DataFrame:

@@ -121,3 +121,24 @@ def test_validity_counts(spark):
     assert [tuple(r) for r in bk.validity_counts(df).collect()] == [(7, 1, 2)]
     hist = sorted(tuple(r) for r in bk.idle_days_histogram(df).collect())
     assert hist == [(0, 1), (4, 1), (84, 1)]
+
+
+def test_valid_first_rows_equal_scoring_every_row(spark, small):
+    from innsight.sources.tables import read_table
+    df = read_table(spark, small, "bookings", with_row_position=True)
+    fast = bk.valid_first_rows(df)
+    slow = bk.valid_bookings(bk.idle_days(df)).drop("_pos_file", "_pos_row")
+    assert fast.columns == slow.columns
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_counts_from_summary_equal_counts_from_scored_rows(spark):
+    dates = ["2017-01-01", "2017-01-05", "2017-03-30", "2017-03-30", None, "2017-04-02"]
+    rows = [booking(i, d) for i, d in enumerate(dates)] + [booking(9, "2017-01-01", hotel=8)]
+    df = frame(spark, rows)
+    totals, gaps = bk.idle_days_summary(df)
+    scored = bk.idle_days(df)
+    assert sorted(map(tuple, bk.validity_counts_from_summary(totals, gaps).collect())) == \
+        sorted(map(tuple, bk.validity_counts(scored).collect()))
+    assert sorted(map(tuple, bk.idle_days_histogram_from_summary(totals, gaps).collect())) == \
+        sorted(map(tuple, bk.idle_days_histogram(scored).collect()))
