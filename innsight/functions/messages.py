@@ -44,15 +44,20 @@ def decode_reading(body: str | Column = "body", alias: str = "reading") -> Colum
     already rejects text for numeric fields; a text field, however, would accept a
     number, so ``wthr_date`` is kept only when the body holds it as a JSON string.
     """
+    return F.struct(*[c.alias(n) for n, c in decoded_fields(body).items()]).alias(alias)
+
+
+def decoded_fields(body: str | Column = "body") -> dict[str, Column]:
+    """The eight decoded fields of a body, by name (see ``decode_reading``)."""
     text = body_text(body)
     parsed = F.from_json(text, READING_SCHEMA)
-    fields = []
+    fields = {}
     for f in READING_SCHEMA.fields:
         value = parsed.getField(f.name)
         if f.name in TEXT_FIELDS:
             value = F.when(text.rlike(r'"' + f.name + r'"\s*:\s*"'), value)
-        fields.append(value.alias(f.name))
-    return F.struct(*fields).alias(alias)
+        fields[f.name] = value
+    return fields
 
 
 def _json_type(v: Column, key: str) -> Column:
@@ -69,9 +74,15 @@ def decode_problem(body: str | Column = "body") -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     text = b.cast("string")
+    # A body whose eight fields all decode is clean: any mistyped key would have
+    # decoded to NULL. Only the other rows pay for the per-key type inspection.
+    all_decoded = F.lit(True)
+    for value in decoded_fields(b).values():
+        all_decoded = all_decoded & value.isNotNull()
     v = F.try_parse_json(text)
     shape = F.schema_of_variant(v)
     expr = F.when(~F.is_valid_utf8(text), F.lit("invalid utf-8"))
+    expr = expr.when(all_decoded, F.lit(None).cast("string"))
     expr = expr.when(v.isNull() | ~shape.startswith("OBJECT"), F.lit("not a json object"))
     for key in NUMBER_FIELDS:
         t = _json_type(v, key)

@@ -110,8 +110,8 @@ def top_group(counts: DataFrame) -> DataFrame:
     return counts.orderBy(*order).limit(1).select("hotel_id", "stay_type", "pair_count")
 
 
-def warm_stays_during_stay(valid: DataFrame, pairs: DataFrame,
-                           bands: str = "labelled") -> DataFrame:
+def warm_stays_during_stay(valid: DataFrame, pairs: DataFrame, bands: str = "labelled",
+                           readings: DataFrame | None = None) -> DataFrame:
     """Valid bookings joined to warm readings near their hotel dated within the
     stay: on or after check-in and before check-out.
 
@@ -119,12 +119,15 @@ def warm_stays_during_stay(valid: DataFrame, pairs: DataFrame,
     reading near it. Instead each booking is expanded to the days of its stay and
     joined on (hotel, day). The expansion is clipped to the span of reading dates
     (read once as two scalars), so a stay with an absurd check-out date costs at
-    most that span.
+    most that span. The span is taken from ``readings`` when given (a superset of
+    the paired readings' dates, cheaper to scan than the pairs), else from the pairs.
     """
     warm = (pairs.where(F.col("avg_tmpr_c") > 0.0)
             .withColumn("_day", parse_date("wthr_date"))
             .where(F.col("_day").isNotNull()))
-    span = warm.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).collect()[0]
+    source = warm if readings is None else readings.where(F.col("avg_tmpr_c") > 0.0)
+    day = parse_date("wthr_date")
+    span = source.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).collect()[0]
     b = with_stay_columns(as_booking_id(valid), bands)
     if span["lo"] is None:
         return b.limit(0).select(

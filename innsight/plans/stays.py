@@ -11,6 +11,7 @@ from innsight.functions.labels import stay_duration, stay_type
 from innsight.operators import stays as st
 from innsight.plans import inputs
 from innsight.session import run_folder
+from innsight.sources.tables import read_table
 
 
 def bookings_with_hotels(spark: SparkSession, root: str) -> DataFrame:
@@ -84,4 +85,6 @@ def top_stay_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warm_stays_during_stay(spark: SparkSession, root: str) -> DataFrame:
-    return st.warm_stays_during_stay(inputs.valid_bookings(spark, root), inputs.pairs(spark, root))
+    """Valid bookings with the warm readings near their hotel dated within the stay."""
+    return st.warm_stays_during_stay(inputs.valid_bookings(spark, root), inputs.pairs(spark, root),
+                                     readings=read_table(spark, root, "weather"))
