@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from innsight.functions.labels import stay_type as stay_label
 from innsight.functions.labels import with_children
 from innsight.operators import bookings as bk
 from innsight.plans import inputs
+from innsight.session import run_folder
 from innsight.sources.tables import POSITION
 
 # Seeds of the repeatable samples.
@@ -32,9 +35,22 @@ def booking_idle_days(spark: SparkSession, root: str) -> DataFrame:
     return inputs.scored_bookings(spark, root)
 
 
+def write_validation(bookings_with_position: DataFrame, valid_path: str, invalid_path: str) -> None:
+    """Write the two outputs of validation: valid bookings (repeats kept), taken
+    from the per-group first rows, and invalid bookings (each distinct row once),
+    which need every row scored."""
+    bk.valid_first_rows(bookings_with_position).write.mode("errorifexists").parquet(valid_path)
+    invalid = bk.invalid_bookings(bk.idle_days(bookings_with_position).drop(*POSITION))
+    invalid.write.mode("errorifexists").parquet(invalid_path)
+
+
 def booking_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Valid bookings: idle days from 2 to 30, repeats kept."""
-    return inputs.valid_bookings(spark, root)
+    """Valid bookings: idle days from 2 to 30, repeats kept. The job delivers valid
+    and invalid bookings as two tables in a new folder and returns the valid one."""
+    folder = run_folder(spark, "booking_validation")
+    valid_path, invalid_path = os.path.join(folder, "valid"), os.path.join(folder, "invalid")
+    write_validation(inputs.bookings(spark, root, with_position=True), valid_path, invalid_path)
+    return spark.read.parquet(valid_path)
 
 
 def invalid_bookings(spark: SparkSession, root: str) -> DataFrame:

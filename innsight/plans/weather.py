@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.functions.messages import decode_problem
+from innsight.functions.messages import READING_FIELDS, decode_problem
 from innsight.operators import bookings as bk
 from innsight.operators import readings as rd
 from innsight.plans import inputs
@@ -58,8 +58,13 @@ def decoded_log(spark: SparkSession, root: str, since: dt.datetime | None = None
 
 
 def weather_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Every message from the earliest, decoded and geohashed."""
-    return rd.with_reading_geohash(decoded_log(spark, root))
+    """Every message from the earliest, decoded and geohashed. The numbers of
+    messages and of decoded ones (any field present) are observed as
+    ``weather_replay_counts`` while the result is computed, without an extra scan."""
+    decoded = rd.with_reading_geohash(decoded_log(spark, root))
+    any_field = F.coalesce(*[F.col(f).cast("string") for f in READING_FIELDS]).isNotNull()
+    return decoded.observe("weather_replay_counts", F.count(F.lit(1)).alias("messages"),
+                           F.count(F.when(any_field, 1)).alias("decoded"))
 
 
 def log_replay_from_time(spark: SparkSession, root: str) -> DataFrame:
