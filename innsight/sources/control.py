@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -21,6 +22,18 @@ MARK_SCHEMA = StructType([
 SEED_TIME = dt.datetime(1900, 1, 1, 0, 0, 0)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path`` (a missing folder is the
+    only error taken to mean no)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 class ControlTable:
     """Append-only mark table at ``path``."""
 
@@ -29,13 +42,7 @@ class ControlTable:
         self.path = path
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.schema(MARK_SCHEMA).parquet(self.path).limit(1).collect()
-        except Exception as exc:  # missing folder
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
-            raise
-        return True
+        return table_exists(self.spark, self.path)
 
     def create(self, initial: DataFrame | None = None) -> bool:
         """Create the table if absent, optionally with ``initial`` rows. Returns

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innsight.operators import upsert as up
+from innsight.sources.control import table_exists
 from innsight.session import run_folder
 from innsight.sources.tables import table_path
 
@@ -33,12 +34,9 @@ class VersionedTable:
         self.log = os.path.join(root, "_commits")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not table_exists(self.spark, self.log):
+            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
 
     def latest(self) -> tuple[int | None, str]:
         commits = self._commits()
