@@ -88,7 +88,7 @@ def bookings_sample_25pct(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_booking_validation(spark: SparkSession, root: str) -> DataFrame:
     """Valid bookings when idle days are computed within a 25% sample, as the
-    original analytic did (sampling first stretches the gaps)."""
+    sample-first analytic does (sampling first stretches the gaps)."""
     sampled = bk.hash_sample(inputs.bookings(spark, root, with_position=True), 0.25, SAMPLE_SEED)
     return bk.valid_first_rows(sampled)
 

@@ -58,7 +58,8 @@ def stay_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stay_report_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The stay report with the stay bands as the original conditions compute them."""
+    """The stay report with stay types from the as-written conditions (2 to 29 days
+    all Standard Stay)."""
     return stay_report_frame(spark, root, "as_written")
 
 

@@ -1,4 +1,4 @@
-"""Each job compared with its reference SQL, run by DuckDB over the same tables.
+"""Each job compared with its expected-result SQL, run by DuckDB over the same tables.
 
 The Spark result is written to Parquet and DuckDB checks that the two multisets
 are equal with EXCEPT ALL in both directions, so large results never pass
@@ -70,11 +70,11 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_dir, name, tmp_path):
+def test_matches_expected_sql(spark, data_dir, name, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     compare(spark, root, name, tmp_path)
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in FAN_OUT])
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, tmp_path):
+def test_matches_expected_sql_on_odd_rows(spark, data_dir, name, tmp_path):
     compare(spark, os.path.join(data_dir, "odd"), name, tmp_path)
