@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from innsight.functions.coordinates import (geocoder_query, missing_coordinates,
@@ -80,16 +80,28 @@ def with_geohash(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
 
 
 def cleanse_hotels(hotels: DataFrame, geocodes: DataFrame,
-                   resolver: Callable | None = None) -> DataFrame:
+                   resolver: Callable | None = None,
+                   counts: dict[str, Observation] | None = None) -> DataFrame:
     """Valid rows once plus every repaired row, with a 5-character geohash.
 
     The two parts are combined by column name, so the coordinate columns line up
     whatever their position in the input.
+
+    ``counts`` optionally maps ``valid_rows``, ``valid``, ``invalid`` and ``final``
+    to observations that receive those stages' row counts (column ``rows``) when
+    the result is computed, with no extra pass. Each is attached where its rows
+    flow exactly once; the raw count is ``valid_rows + invalid``.
     """
-    valid = parsed_coordinates(valid_coordinates(hotels)).select(
+    def seen(df: DataFrame, stage: str) -> DataFrame:
+        if counts is None or stage not in counts:
+            return df
+        return df.observe(counts[stage], F.count(F.lit(1)).alias("rows"))
+
+    valid_rows = seen(hotels.where(~missing_coordinates("latitude", "longitude")), "valid_rows")
+    valid = parsed_coordinates(seen(valid_rows.distinct(), "valid")).select(
         *HOTEL_ATTRIBUTES, "latitude", "longitude")
-    repaired = repair_coordinates(hotels, geocodes, resolver)
-    return with_geohash(valid.unionByName(repaired))
+    repaired = seen(repair_coordinates(hotels, geocodes, resolver), "invalid")
+    return seen(with_geohash(valid.unionByName(repaired)), "final")
 
 
 def unresolved(cleansed: DataFrame) -> DataFrame:

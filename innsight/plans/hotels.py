@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from innsight.functions.coordinates import missing_coordinates
 from innsight.functions.geohash import geohash
 from innsight.operators import hotels as ht
 from innsight.plans import inputs
@@ -48,17 +46,14 @@ def clean_hotel_table(spark: SparkSession, hotels: DataFrame, geocodes: DataFram
 
     The table is written whole, never appended to, so a re-run cannot duplicate
     rows: by default it refuses an existing path; ``mode="overwrite"`` replaces a
-    table the caller owns.
-    The raw, invalid and valid counts come from one aggregation over the hotel list
-    (a small table); the final count is read from the written table's footers.
+    table the caller owns. The raw, invalid, valid and final counts are observed
+    during the write itself.
     """
-    ht.cleanse_hotels(hotels, geocodes).write.mode(mode).parquet(out_path)
-    missing = missing_coordinates("latitude", "longitude")
-    row = hotels.agg(F.count(F.lit(1)).alias("raw"),
-                     F.count(F.when(missing, 1)).alias("invalid")).collect()[0]
-    valid = ht.valid_coordinates(hotels).count()
-    final = spark.read.parquet(out_path).count()
-    return {"raw": row["raw"], "invalid": row["invalid"], "valid": valid, "final": final}
+    counts = {stage: Observation(f"hotels_{stage}") for stage in ("valid_rows", "valid", "invalid", "final")}
+    ht.cleanse_hotels(hotels, geocodes, counts=counts).write.mode(mode).parquet(out_path)
+    rows = {stage: int(obs.get.get("rows", 0)) for stage, obs in counts.items()}
+    return {"raw": rows["valid_rows"] + rows["invalid"], "invalid": rows["invalid"],
+            "valid": rows["valid"], "final": rows["final"]}
 
 
 def hotel_cleansing_from_csv(spark: SparkSession, csv_path: str, geocodes: DataFrame,

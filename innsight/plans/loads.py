@@ -34,7 +34,7 @@ from innsight.operators import marks as mk
 from innsight.operators import upsert as up
 from innsight.session import run_folder
 from innsight.sources.control import ControlTable
-from innsight.sources.ranges import read_in_ranges
+from innsight.sources.ranges import range_index, read_range_partitions
 from innsight.sources.tables import read_table
 
 SOURCE = "bookings"
@@ -42,6 +42,7 @@ KEYS = ("id", "hotel_id")
 # Key ranges of the parallel extract: 10 ranges of equal stride between the bounds;
 # the outer ranges are open, so keys outside the bounds are still read.
 ID_RANGES = ("id", 10, 495944, 10)
+RANGE_COLUMN = "id_range"
 LOOKBACK = dt.timedelta(days=45)
 # Sources seeded by init_marks.
 SOURCES = ("bookings", "hotels", "weather_log", "weather")
@@ -55,21 +56,32 @@ class LoadResult:
     table_path: str
 
 
-def stage_bookings_table(bookings: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the export to the source table with ``date_time`` typed, sorted by id
-    so that range reads skip row groups by their statistics."""
+def stage_bookings_table(bookings: DataFrame, path: str, mode: str = "errorifexists",
+                         ranges=ID_RANGES) -> None:
+    """Write the export to the source table with ``date_time`` typed, stored in one
+    folder per id range (``id_range=0`` to ``9``). Each task writes its rows to
+    their range folders, so staging needs no shuffle, and a range read opens only
+    its own folder."""
+    column, lower, upper, partitions = ranges
     typed = bookings.withColumn("date_time", parse_timestamp("date_time"))
-    typed.repartitionByRange("id").sortWithinPartitions("id").write.mode(mode).parquet(path)
+    (typed.withColumn(RANGE_COLUMN, range_index(column, lower, upper, partitions))
+     .write.mode(mode).partitionBy(RANGE_COLUMN).parquet(path))
+
+
+def read_source(spark: SparkSession, source_path: str) -> DataFrame:
+    """The staged source table without its range folder column."""
+    return spark.read.parquet(source_path).drop(RANGE_COLUMN)
 
 
 def extract_changed(spark: SparkSession, source_path: str, since: dt.datetime,
                     ranges=ID_RANGES, time_col: str = "date_time") -> DataFrame:
-    """Rows of the source table at or after ``since``, read in key ranges, with the
-    time given back as export text."""
-    column, lower, upper, partitions = ranges
+    """Rows of the source table at or after ``since``, read range by range (one
+    pruned scan per id-range folder, the mark pushed into each), with the time
+    given back as export text."""
+    partitions = ranges[3]
     staged = spark.read.parquet(source_path)
-    delta = read_in_ranges(staged, column, lower, upper, partitions,
-                           where=F.col(time_col) >= up.mark_literal(since))
+    delta = read_range_partitions(staged, RANGE_COLUMN, partitions,
+                                  where=F.col(time_col) >= up.mark_literal(since))
     return delta.withColumn(time_col, format_timestamp(time_col))
 
 
@@ -139,7 +151,7 @@ def stage_bookings(spark: SparkSession, root: str) -> DataFrame:
     """The export copied to a new source table with ``date_time`` typed."""
     path = os.path.join(run_folder(spark, "stage_bookings"), "source_bookings")
     stage_bookings_table(read_table(spark, root, "bookings"), path)
-    return spark.read.parquet(path)
+    return read_source(spark, path)
 
 
 def changed_bookings(spark: SparkSession, root: str) -> DataFrame:

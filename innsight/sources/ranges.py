@@ -36,6 +36,26 @@ def range_predicates(column: str, lower: int, upper: int, partitions: int) -> li
     return preds
 
 
+def range_index(column: str, lower: int, upper: int, partitions: int) -> Column:
+    """The number (0 to ``partitions - 1``) of the range holding each key, by the
+    same rule as ``range_predicates``. Used to store a table partitioned by range."""
+    expr = None
+    for i, pred in enumerate(range_predicates(column, lower, upper, partitions)):
+        expr = F.when(pred, F.lit(i)) if expr is None else expr.when(pred, F.lit(i))
+    return expr
+
+
+def read_range_partitions(scan: DataFrame, partition_column: str, partitions: int,
+                          where: Column | None = None) -> DataFrame:
+    """Union of one scan per stored range folder (``partition_column=i``), each
+    pruned to its folder and with ``where`` pushed to the reader."""
+    parts = []
+    for i in range(partitions):
+        cond = F.col(partition_column) == F.lit(i)
+        parts.append(scan.where(cond if where is None else cond & where))
+    return reduce(DataFrame.unionByName, parts).drop(partition_column)
+
+
 def read_in_ranges(scan: DataFrame, column: str, lower: int, upper: int,
                    partitions: int, where: Column | None = None) -> DataFrame:
     """Union of one filtered scan per key range, each with ``where`` applied too."""

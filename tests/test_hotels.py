@@ -78,3 +78,10 @@ def test_geohash_cells(spark):
     out = ht.cleanse_hotels(hotels(spark), geocodes(spark))
     cells = {r["geohash"]: (r["hotel_rows"], r["hotel_ids"]) for r in ht.geohash_cells(out).collect()}
     assert cells["s0000"] == (2, 2)
+
+
+def test_stage_counts_observed_during_the_write(spark, tmp_path):
+    from innsight.plans.hotels import clean_hotel_table
+    counts = clean_hotel_table(spark, hotels(spark), geocodes(spark), str(tmp_path / "out"))
+    assert counts == {"raw": 7, "invalid": 4, "valid": 2, "final": 6}
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6

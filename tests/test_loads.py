@@ -69,7 +69,7 @@ def test_incremental_load_then_rerun_on_own_output(spark, small, tmp_path):
     assert first.mark_before == mark and first.mark_after >= mark and first.delta_rows > 0
     out1 = spark.read.parquet(first.table_path)
     assert out1.count() == first.delta_rows + target.join(
-        spark.read.parquet(source).where(F.col("date_time") >= F.lit(mark)).select("id", "hotel_id").distinct(),
+        loads.read_source(spark, source).where(F.col("date_time") >= F.lit(mark)).select("id", "hotel_id").distinct(),
         ["id", "hotel_id"], "left_anti").count()
     # the same mark applied again to the load's own output changes nothing
     rerun_control = ControlTable(spark, str(tmp_path / "control2"))
@@ -107,7 +107,21 @@ def test_extract_pushes_mark_into_scan(spark, small, tmp_path):
     from tests.plans import plan_text
     _, source = prepared(spark, small, tmp_path)
     delta = loads.extract_changed(spark, source, dt.datetime(2017, 3, 1))
-    pushed = [line for line in plan_text(delta).splitlines() if "PushedFilters" in line]
-    # one scan per id range, each with the mark and its range pushed to the reader
-    assert len(pushed) == 10
-    assert all("GreaterThanOrEqual(date_time" in line and "(id," in line for line in pushed)
+    text = plan_text(delta)
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    pruned = [line for line in text.splitlines() if "PartitionFilters" in line]
+    # one scan per id-range folder, each pruned to its folder with the mark pushed
+    assert len(pushed) == 10 and len(pruned) == 10
+    assert all("GreaterThanOrEqual(date_time" in line for line in pushed)
+    assert all("id_range" in line for line in pruned)
+
+
+def test_range_index_matches_predicates(spark):
+    from innsight.sources.ranges import range_index
+    ids = [None, -5, 0, 10, 49602, 49603, 495943, 495944, 10**9]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    got = [r[0] for r in df.select(range_index("id", 10, 495944, 10)).collect()]
+    preds = range_predicates("id", 10, 495944, 10)
+    want = [next(k for k, p in enumerate(preds) if df.where(p).where(
+        (df.id == i) if i is not None else df.id.isNull()).count()) for i in ids]
+    assert got == want
