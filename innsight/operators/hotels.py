@@ -113,3 +113,14 @@ def geohash_cells(cleansed: DataFrame) -> DataFrame:
     return cleansed.groupBy("geohash").agg(
         F.count(F.lit(1)).alias("hotel_rows"),
         F.countDistinct("id").alias("hotel_ids"))
+
+
+def duplicate_ids(hotels: DataFrame) -> DataFrame:
+    """Hotel ids carried by two or more rows: the row count, the number of distinct
+    rows (NULLs equal; 1 means exact repeats only) and of distinct coordinate text
+    pairs, which tells re-sent rows from conflicting versions of a hotel."""
+    per_row = hotels.groupBy(*hotels.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_row.groupBy("id")
+            .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                 F.count_distinct(F.struct("latitude", "longitude")).alias("coordinate_versions"))
+            .where(F.col("rows") > 1))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.functions.dates import parse_date
 from innsight.functions.geohash import geohash
 from innsight.functions.messages import (READING_FIELDS, decode_problem,
                                          decode_reading, encode_json)
@@ -50,3 +51,20 @@ def month(readings: DataFrame, year: int, month_no: int) -> DataFrame:
 def message_bodies(readings: DataFrame) -> DataFrame:
     """One JSON body per reading, NULL fields left out."""
     return encode_json(readings, READING_FIELDS)
+
+
+def station_coverage(readings: DataFrame) -> DataFrame:
+    """Per station (its exact ``lng``/``lat``): first and last reading date, days
+    with at least one reading, days missing between the first and the last, and
+    readings beyond one per day (repeats). Unreadable dates are ignored."""
+    day = parse_date("wthr_date")
+    per_day = (readings.where(day.isNotNull())
+               .groupBy("lng", "lat", day.alias("_day")).agg(F.count(F.lit(1)).alias("_n")))
+    return (per_day.groupBy("lng", "lat")
+            .agg(F.min("_day").alias("first_date"), F.max("_day").alias("last_date"),
+                 F.count(F.lit(1)).alias("days_with_readings"),
+                 F.sum(F.col("_n") - 1).alias("repeated_readings"))
+            .withColumn("days_missing",
+                        F.datediff("last_date", "first_date") + 1 - F.col("days_with_readings"))
+            .select("lng", "lat", "first_date", "last_date", "days_with_readings",
+                    "days_missing", "repeated_readings"))

@@ -74,3 +74,9 @@ def unresolved_hotels(spark: SparkSession, root: str) -> DataFrame:
 
 def hotel_geohash_cells(spark: SparkSession, root: str) -> DataFrame:
     return ht.geohash_cells(inputs.cleansed_hotels(spark, root))
+
+
+def hotel_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Hotel ids carried by more than one raw row, with row, distinct-row and
+    coordinate-version counts."""
+    return ht.duplicate_ids(read_table(spark, root, "hotels"))

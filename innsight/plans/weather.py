@@ -36,6 +36,11 @@ def weather_date_range(spark: SparkSession, root: str) -> DataFrame:
     return rd.month(read_table(spark, root, "weather"), 2017, 1)
 
 
+def weather_station_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: date span, days with readings, missing days and repeats."""
+    return rd.station_coverage(read_table(spark, root, "weather"))
+
+
 def weather_sample_1pct(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable 1% Bernoulli sample of the readings."""
     w = read_table(spark, root, "weather", with_row_position=True)
