@@ -74,26 +74,37 @@ def without_readings(hotels: DataFrame, readings: DataFrame) -> DataFrame:
             .join(cells, "_cell", "left_anti").drop("_cell"))
 
 
+def _prefix_keys(readings: DataFrame) -> DataFrame:
+    """Each reading once per precision, tagged ``_p`` with its ``_p``-character
+    geohash prefix ``_key``."""
+    keys = F.array(*[F.struct(F.lit(p).alias("_p"), prefix("geohash_weather", p).alias("_key"))
+                     for p in PRECISIONS])
+    return (readings.select("*", F.explode(keys).alias("_k"))
+            .select(*readings.columns, F.col("_k._p").alias("_p"), F.col("_k._key").alias("_key")))
+
+
+def _ranked_hotels(hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """Hotel rows with their best precision ``_best`` and their geohash prefix at
+    that precision ``_key`` (hotels no reading matches are dropped)."""
+    best = _best_per_geohash(hotels, readings)
+    return (hotels.join(best, "geohash")
+            .withColumn("_key", F.substring(F.col("geohash"), F.lit(1), F.col("_best"))))
+
+
 def best_precision(hotels: DataFrame, readings: DataFrame) -> DataFrame:
     """Pairs at the highest precision their hotel geohash reaches.
 
     The best precision depends only on the hotel's geohash, so it is found from the
     distinct hotel and reading geohashes. A hotel whose best is ``p`` then pairs with
     the readings sharing its first ``p`` characters: all those pairs have precision
-    exactly ``p`` (a longer match would have raised the best). One equi-join per
-    precision, each on a finer key than the plain match.
+    exactly ``p`` (a longer match would have raised the best). Readings are tagged
+    with their prefix at each precision, so one equi-join on (precision, prefix)
+    finds every kept pair without producing the pairs that would be dropped.
     """
-    ranked = hotels.join(_best_per_geohash(hotels, readings), "geohash")
-    parts = []
-    for p in PRECISIONS:
-        h = ranked.where(F.col("_best") == p).withColumn("_key", prefix("geohash", p))
-        r = readings.withColumn("_key", prefix("geohash_weather", p))
-        parts.append(h.join(r, "_key").withColumn("precision", F.lit(p))
-                     .select(*hotels.columns, *readings.columns, "precision"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    h = _ranked_hotels(hotels, readings)
+    r = _prefix_keys(readings).withColumnRenamed("_key", "_rkey")
+    joined = h.join(r, (F.col("_best") == F.col("_p")) & (F.col("_key") == F.col("_rkey")))
+    return joined.select(*hotels.columns, *readings.columns, F.col("_best").alias("precision"))
 
 
 def cell_reading_counts(readings: DataFrame) -> DataFrame:
@@ -129,24 +140,17 @@ def daily_weather(hotels: DataFrame, readings: DataFrame) -> DataFrame:
     """Per hotel (id and geohash) and reading date: the number of readings matched at
     the best precision the hotel reaches, and their average temperatures.
 
-    Readings are first reduced to sums and counts per (prefix, date) for each
-    precision, so the join with hotels sees one row per cell and day rather than one
-    per reading; repeated hotel rows count once.
+    Readings are first reduced to sums and counts per (precision, prefix, date), so
+    the join with hotels sees one row per cell and day rather than one per reading;
+    repeated hotel rows count once.
     """
-    best = _best_per_geohash(hotels, readings)
-    ranked = hotels.select("id", "geohash").distinct().join(best, "geohash")
-    parts = []
-    for p in PRECISIONS:
-        per_day = (readings.groupBy(prefix("geohash_weather", p).alias("_key"), "wthr_date")
-                   .agg(F.count(F.lit(1)).alias("readings"),
-                        F.sum("avg_tmpr_c").alias("_sum_c"), F.count("avg_tmpr_c").alias("_n_c"),
-                        F.sum("avg_tmpr_f").alias("_sum_f"), F.count("avg_tmpr_f").alias("_n_f")))
-        h = ranked.where(F.col("_best") == p).withColumn("_key", prefix("geohash", p))
-        parts.append(h.join(per_day, "_key").select(
-            "id", "geohash", "wthr_date", F.lit(p).alias("precision"), "readings",
-            (F.col("_sum_c") / F.col("_n_c")).alias("avg_tmpr_c"),
-            (F.col("_sum_f") / F.col("_n_f")).alias("avg_tmpr_f")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    ranked = _ranked_hotels(hotels.select("id", "geohash").distinct(), readings)
+    per_day = (_prefix_keys(readings).groupBy("_p", "_key", "wthr_date")
+               .agg(F.count(F.lit(1)).alias("readings"),
+                    F.sum("avg_tmpr_c").alias("_sum_c"), F.count("avg_tmpr_c").alias("_n_c"),
+                    F.sum("avg_tmpr_f").alias("_sum_f"), F.count("avg_tmpr_f").alias("_n_f")))
+    per_day = per_day.withColumnRenamed("_key", "_rkey")
+    joined = ranked.join(per_day, (F.col("_best") == F.col("_p")) & (F.col("_key") == F.col("_rkey")))
+    return joined.select("id", "geohash", "wthr_date", F.col("_best").alias("precision"), "readings",
+                         (F.col("_sum_c") / F.col("_n_c")).alias("avg_tmpr_c"),
+                         (F.col("_sum_f") / F.col("_n_f")).alias("avg_tmpr_f"))
