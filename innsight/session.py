@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution (runtime re-planning, partition
 # coalescing, skew-join splitting) and ANSI mode left on so that unguarded casts fail
 # loudly; the jobs use try_cast and strict parsers where input may be dirty.
+# Coalescing keeps the cluster's parallelism (the default): the booking x reading
+# join's output is far larger than its inputs, and coalescing its shuffle to the
+# advisory size would leave that output to a few tasks.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
