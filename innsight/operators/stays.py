@@ -60,27 +60,65 @@ def with_stay_columns(df: DataFrame, bands: str = "labelled") -> DataFrame:
             .withColumn("stay_type", stay_type("stay_duration", bands)))
 
 
-def with_weather(valid: DataFrame, pairs: DataFrame) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys carried by more than ``share`` of the rows of ``df``.
+
+    At most ``1 / share`` keys can qualify, so the result has a proven size bound
+    and may be broadcast. Counting is a partial aggregation; the row total is read
+    as one scalar.
+    """
+    if not 0.0 < share < 1.0:
+        raise ValueError("share must lie strictly between 0 and 1")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("t")).collect()[0]["t"] or 0
+    return counts.where(F.col("_rows") > F.lit(share * total)).select(key)
+
+
+def with_weather(valid: DataFrame, pairs: DataFrame, hot_share: float = 0.01,
+                 salts: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Each valid booking joined to every matched reading of its hotel, with no date
     condition; a booking repeats once per reading near its hotel.
 
-    The result is far larger than either input, and a broadcast join produces it
-    within the partitions of the streamed side, however few they are. A sort-merge
-    join spreads it over the shuffle partitions instead, and adaptive execution
-    splits the partition of a hotel holding a large share of bookings.
+    The result is far larger than either input and is concentrated where a hotel
+    holds many bookings: that hotel's output is its bookings times its readings.
+    Hotels holding more than ``hot_share`` of the bookings are therefore salted:
+    their bookings are spread over ``salts`` buckets by a hash of the booking row
+    (validated bookings are one row per hotel and check-in date, so rows differ),
+    and their pairs are repeated once per bucket, so the hotel's output is produced
+    by ``salts`` tasks. Other hotels join unsalted. The join is sort-merge so the
+    output spreads over the shuffle partitions rather than staying inside the
+    streamed side of a broadcast join.
+
+    Which hotels are salted changes only how the work is spread, never the rows, so
+    a caller may pass ``hot`` (a ``hotel_id`` column of at most a few hundred rows)
+    found cheaply, e.g. from the raw bookings' ``hotel_id`` column, instead of
+    counting the valid bookings a second time.
     """
+    spark = valid.sparkSession
+    salts = salts or max(2, spark.sparkContext.defaultParallelism)
     b = as_booking_id(valid)
-    p = pairs.select(F.col("id").alias("_hotel"), *PAIR_OUTPUT).hint("merge")
-    return b.join(p, b["hotel_id"] == p["_hotel"]).select(
-        *[b[c] for c in REPORT_BOOKING], *[p[c] for c in PAIR_OUTPUT])
-
-
-def stay_report(valid: DataFrame, pairs: DataFrame, bands: str = "labelled") -> DataFrame:
+    p = pairs.select(F.col("id").alias("_hotel"), *PAIR_OUTPUT)
+    hot = hot if hot is not None else hot_keys(b, "hotel_id", hot_share)
+    hot = F.broadcast(hot.select("hotel_id").distinct().withColumn("_hot", F.lit(True)))
+    b = (b.join(hot, "hotel_id", "left")
+         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in REPORT_BOOKING]),
+                                                            F.lit(salts))).otherwise(F.lit(0)))
+         .drop("_hot"))
+    p = (p.join(hot.withColumnRenamed("hotel_id", "_hotel"), "_hotel", "left")
+         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                         .otherwise(F.array(F.lit(0)))))
+         .drop("_hot").hint("merge"))
+    joined = b.join(p, (b["hotel_id"] == p["_hotel"]) & (b["_salt"] == p["_salt"]))
+    return joined.select(*[b[c] for c in REPORT_BOOKING], *[p[c] for c in PAIR_OUTPUT])
+
+
+def stay_report(valid: DataFrame, pairs: DataFrame, bands: str = "labelled",
+                hot: DataFrame | None = None) -> DataFrame:
     """Booking-reading rows with a warm reading (avg_tmpr_c above 0), plus stay
     length, stay type and the children flag. The temperature filter is pushed below
     the join to the readings."""
     warm = pairs.where(F.col("avg_tmpr_c") > 0.0)
-    rows = with_stay_columns(with_weather(valid, warm), bands)
+    rows = with_stay_columns(with_weather(valid, warm, hot=hot), bands)
     return rows.withColumn("with_children", with_children("srch_children_cnt"))
 
 

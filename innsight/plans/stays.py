@@ -36,13 +36,25 @@ def stay_types_by_country(spark: SparkSession, root: str) -> DataFrame:
                                        booking_dims=["stay_type"], name="bookings")
 
 
+# Hotels holding more than this share of all bookings are salted in the
+# booking x reading join.
+HOT_SHARE = 0.01
+
+
+def hot_hotels(spark: SparkSession, root: str) -> DataFrame:
+    """Hotels holding more than ``HOT_SHARE`` of the raw bookings (one column read)."""
+    return st.hot_keys(inputs.bookings(spark, root).select("hotel_id"), "hotel_id", HOT_SHARE)
+
+
 def bookings_with_weather(spark: SparkSession, root: str) -> DataFrame:
     """Valid bookings joined to every reading matched to their hotel."""
-    return st.with_weather(inputs.valid_bookings(spark, root), inputs.pairs(spark, root))
+    return st.with_weather(inputs.valid_bookings(spark, root), inputs.pairs(spark, root),
+                           hot=hot_hotels(spark, root))
 
 
 def stay_report_frame(spark: SparkSession, root: str, bands: str = "labelled") -> DataFrame:
-    return st.stay_report(inputs.valid_bookings(spark, root), inputs.pairs(spark, root), bands)
+    return st.stay_report(inputs.valid_bookings(spark, root), inputs.pairs(spark, root), bands,
+                          hot=hot_hotels(spark, root))
 
 
 def save_report(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:

@@ -87,3 +87,17 @@ def test_warm_stays_during_stay_equals_brute_force(spark):
         if r["avg_tmpr_c"] is not None and r["avg_tmpr_c"] > 0 and r["srch_co"] is not None
         and r["srch_ci"] <= r["wthr_date"] < r["srch_co"])
     assert got == want and sum(got.values()) > 0
+
+
+def test_salted_fan_out_equals_plain_join(spark):
+    valid, hotels, readings = scenario(spark)
+    pairs = mt.match(hotels, readings)
+    b = st.as_booking_id(valid)
+    p = pairs.select(F.col("id").alias("_hotel"), *st.PAIR_OUTPUT)
+    plain = b.join(p, b["hotel_id"] == p["_hotel"]).select(*[b[c] for c in st.REPORT_BOOKING],
+                                                           *[p[c] for c in st.PAIR_OUTPUT])
+    # a tiny share makes every hotel hot, so every row goes through the salted path
+    for share, salts in ((0.01, 3), (0.5, 4)):
+        salted = st.with_weather(valid, pairs, hot_share=share, salts=salts)
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert [r["hotel_id"] for r in st.hot_keys(b, "hotel_id", 0.4).collect()] == [1]
