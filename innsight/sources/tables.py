@@ -54,3 +54,13 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 def drop_position(df: DataFrame) -> DataFrame:
     return df.drop(*POSITION)
+
+
+def stream_location(root: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream over table ``name`` should look: the table's own folder
+    when it is stored as a folder of files, else ``root`` with a file-name filter
+    selecting the single file."""
+    path = table_path(root, name)
+    if os.path.isdir(path):
+        return path, None
+    return root, os.path.basename(path)

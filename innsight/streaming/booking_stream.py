@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from innsight.operators import upsert as up
 from innsight.sources.control import table_exists
 from innsight.session import run_folder
-from innsight.sources.tables import table_path
+from innsight.sources.tables import stream_location, table_path
 
 COMMIT_SCHEMA = "batch_id bigint, path string"
 
@@ -88,8 +88,8 @@ def booking_stream_incremental_load(spark: SparkSession, root: str) -> DataFrame
     folder = run_folder(spark, "booking_stream_incremental_load")
     table = VersionedTable(spark, os.path.join(folder, "warehouse"),
                            table_path(root, "bookings_dw"))
-    q = start_upsert_stream(spark, root, table, os.path.join(folder, "checkpoint"),
-                            file_glob=os.path.basename(table_path(root, "bookings")))
+    source, glob = stream_location(root, "bookings")
+    q = start_upsert_stream(spark, source, table, os.path.join(folder, "checkpoint"), file_glob=glob)
     q.awaitTermination()
     return table.read()
 

@@ -15,7 +15,7 @@ from innsight.operators import readings as rd
 from innsight.plans import inputs
 from innsight.session import run_folder
 from innsight.sources import message_log
-from innsight.sources.tables import table_path
+from innsight.sources.tables import stream_location
 
 
 def log_stream(spark: SparkSession, source_dir: str, file_glob: str | None,
@@ -64,8 +64,8 @@ def weather_log_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The weather log read as a stream into a readings table; returns the table."""
     folder = run_folder(spark, "weather_log_stream_ingest")
     out = os.path.join(folder, "readings")
-    q = start_ingest(spark, root, out, os.path.join(folder, "checkpoint"),
-                     file_glob=os.path.basename(table_path(root, "weather_log")))
+    source, glob = stream_location(root, "weather_log")
+    q = start_ingest(spark, source, out, os.path.join(folder, "checkpoint"), file_glob=glob)
     q.awaitTermination()
     return spark.read.parquet(out)
 
@@ -76,9 +76,9 @@ def weather_log_stream_match(spark: SparkSession, root: str) -> DataFrame:
     hotels_path = os.path.join(folder, "hotels_clean")
     inputs.cleansed_hotels(spark, root).write.parquet(hotels_path)
     out = os.path.join(folder, "pairs")
-    q = start_match(spark, root, spark.read.parquet(hotels_path), out,
-                    os.path.join(folder, "checkpoint"),
-                    file_glob=os.path.basename(table_path(root, "weather_log")))
+    source, glob = stream_location(root, "weather_log")
+    q = start_match(spark, source, spark.read.parquet(hotels_path), out,
+                    os.path.join(folder, "checkpoint"), file_glob=glob)
     q.awaitTermination()
     return spark.read.parquet(out)
 
