@@ -88,12 +88,15 @@ def extract_changed(spark: SparkSession, source_path: str, since: dt.datetime,
 def load_increment(spark: SparkSession, source_path: str, target: DataFrame, out_path: str,
                    control: ControlTable, name: str = SOURCE, keys=KEYS,
                    lookback: dt.timedelta = dt.timedelta(0), ranges=ID_RANGES,
-                   time_col: str = "date_time") -> LoadResult:
+                   time_col: str = "date_time",
+                   advance_to: dt.datetime | None = None) -> LoadResult:
     """Upsert the rows changed since the mark of ``name`` into ``target``, write the
     merged table to ``out_path`` and then advance the mark.
 
-    The extracted row count and latest time are gathered by an observation on the
-    write itself, so the delta is not scanned a second time.
+    The new mark is the latest extracted time, or ``advance_to`` when given (for
+    instance a clock reading taken before the extract); either way it never moves
+    backwards. The extracted row count and latest time are gathered by an
+    observation on the write itself, so the delta is not scanned a second time.
     """
     mark = control.current(name)
     if mark is None:
@@ -106,7 +109,7 @@ def load_increment(spark: SparkSession, source_path: str, target: DataFrame, out
     merged = observed.select(*cols).unionByName(up.unmatched(target, delta, keys).select(*cols))
     merged.write.mode("errorifexists").parquet(out_path)
     stats = seen.get
-    after = mk.next_mark(mark, stats.get("latest"))
+    after = mk.next_mark(mark, advance_to if advance_to is not None else stats.get("latest"))
     control.append(mk.mark_row(spark, name, after))
     return LoadResult(mark, after, int(stats.get("rows", 0)), out_path)
 

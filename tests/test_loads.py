@@ -125,3 +125,15 @@ def test_range_index_matches_predicates(spark):
     want = [next(k for k, p in enumerate(preds) if df.where(p).where(
         (df.id == i) if i is not None else df.id.isNull()).count()) for i in ids]
     assert got == want
+
+
+def test_explicit_advance_time_never_moves_back(spark, small, tmp_path):
+    control, source = prepared(spark, small, tmp_path)
+    mark = control.current("bookings")
+    target = read_table(spark, small, "bookings_dw")
+    earlier = loads.load_increment(spark, source, target, str(tmp_path / "v1"), control,
+                                   advance_to=mark - dt.timedelta(days=1))
+    assert earlier.mark_after == mark
+    later = loads.load_increment(spark, source, target, str(tmp_path / "v2"), control,
+                                 advance_to=dt.datetime(2018, 1, 1))
+    assert later.mark_after == dt.datetime(2018, 1, 1) == control.current("bookings")
