@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from innsight.operators import bookings as bk
 from innsight.operators import hotels as ht
 from innsight.operators import matching as mt
-from innsight.sources.tables import BOOKING_COLUMNS, POSITION, read_table
+from innsight.sources.tables import POSITION, read_table
 
 
 def bookings(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
     return read_table(spark, root, "bookings", with_row_position=with_position)
 
 
-def scored_bookings(spark: SparkSession, root: str, keep_position: bool = False) -> DataFrame:
+def scored_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Every booking with ``idle_days`` (no sampling)."""
-    scored = bk.idle_days(bookings(spark, root, with_position=True))
-    return scored if keep_position else scored.drop(*POSITION)
+    return bk.idle_days(bookings(spark, root, with_position=True)).drop(*POSITION)
 
 
 def valid_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -41,5 +40,3 @@ def pairs(spark: SparkSession, root: str) -> DataFrame:
     """Hotel-weather pairs labelled with their match precision."""
     return mt.match(cleansed_hotels(spark, root), readings(spark, root))
 
-
-BOOKING_OUTPUT = list(BOOKING_COLUMNS)

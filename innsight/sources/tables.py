@@ -52,9 +52,6 @@ def read_table(spark: SparkSession, root: str, name: str,
     return with_position(df) if with_row_position else df
 
 
-def drop_position(df: DataFrame) -> DataFrame:
-    return df.drop(*POSITION)
-
 
 def stream_location(root: str, name: str) -> tuple[str, str | None]:
     """Where a file stream over table ``name`` should look: the table's own folder

@@ -79,3 +79,15 @@ def test_problem_is_null_for_clean_bodies(spark):
     df = spark.createDataFrame([(BODIES[0],)], "body binary")
     assert df.select(decode_problem("body")).first()[0] is None
     assert df.select(F.length("body")).first()[0] > 0
+
+
+def test_warm_keeps_only_above_freezing(spark):
+    df = spark.createDataFrame([(-0.1,), (0.0,), (0.1,), (None,)], "avg_tmpr_c double")
+    assert [r[0] for r in rd.warm(df).collect()] == [0.1]
+
+
+def test_month_pushes_year_and_month(spark, small):
+    from tests.plans import plan_text
+    jan = rd.month(read_table(spark, small, "weather"), 2017, 1)
+    pushed = [line for line in plan_text(jan).splitlines() if "PushedFilters" in line][0]
+    assert "EqualTo(year,2017)" in pushed and "EqualTo(month,1)" in pushed
