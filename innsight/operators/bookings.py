@@ -75,7 +75,7 @@ def first_rows(bookings: DataFrame, partition: str = "hotel_id", date: str = "sr
 def idle_days(bookings: DataFrame, partition: str = "hotel_id", date: str = "srch_ci",
               tie_break: Sequence[str] = ("id", "date_time"),
               position: Sequence[str] | None = POSITION,
-              name: str = "idle_days") -> DataFrame:
+              name: str = "idle_days", firsts: DataFrame | None = None) -> DataFrame:
     """Days since the same hotel's previous check-in, per booking.
 
     Rows of one hotel are ordered by check-in date (NULL first), then ``tie_break``,
@@ -97,12 +97,15 @@ def idle_days(bookings: DataFrame, partition: str = "hotel_id", date: str = "src
     ``position`` names columns that identify each row uniquely (see
     ``innsight.sources.tables.with_position``); exact copies are told apart by it, so
     only one copy takes the gap. When absent, an identity is added and pinned with a
-    checkpoint.
+    checkpoint. ``firsts``, the result of ``first_rows`` on the same input, may be
+    passed to share it with other outputs.
     """
     if position is None or not all(p in bookings.columns for p in position):
         bookings, position = add_row_position(bookings)
     position = tuple(position)
-    gaps = (first_rows(bookings, partition, date, tie_break, position)
+    if firsts is None:
+        firsts = first_rows(bookings, partition, date, tie_break, position)
+    gaps = (firsts
             .select(*[F.col("_first").getField(p).alias(p) for p in position], "_gap")
             .where(F.col("_gap").isNotNull()))
     scored = bookings.join(gaps, list(position), "left")
@@ -113,7 +116,8 @@ def idle_days(bookings: DataFrame, partition: str = "hotel_id", date: str = "src
 def valid_first_rows(bookings: DataFrame, partition: str = "hotel_id", date: str = "srch_ci",
                      tie_break: Sequence[str] = ("id", "date_time"),
                      position: Sequence[str] | None = POSITION,
-                     bounds=VALID_IDLE_DAYS, name: str = "idle_days") -> DataFrame:
+                     bounds=VALID_IDLE_DAYS, name: str = "idle_days",
+                     firsts: DataFrame | None = None) -> DataFrame:
     """The valid bookings, read straight from the per-(hotel, date) first rows.
 
     A booking is valid only when it is the first of its group and the gap lies
@@ -125,7 +129,8 @@ def valid_first_rows(bookings: DataFrame, partition: str = "hotel_id", date: str
     if position is None or not all(p in bookings.columns for p in position):
         bookings, position = add_row_position(bookings)
     position = tuple(position)
-    firsts = first_rows(bookings, partition, date, tie_break, position)
+    if firsts is None:
+        firsts = first_rows(bookings, partition, date, tie_break, position)
     valid = firsts.where(F.col("_gap").between(bounds[0], bounds[1]))
     cols = [c for c in bookings.columns if c not in position]
     return valid.select(*[F.col(partition) if c == partition else F.col("_first").getField(c).alias(c)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,17 @@ def booking_idle_days(spark: SparkSession, root: str) -> DataFrame:
 def write_validation(bookings_with_position: DataFrame, valid_path: str, invalid_path: str) -> None:
     """Write the two outputs of validation: valid bookings (repeats kept), taken
     from the per-group first rows, and invalid bookings (each distinct row once),
-    which need every row scored."""
-    bk.valid_first_rows(bookings_with_position).write.mode("errorifexists").parquet(valid_path)
-    invalid = bk.invalid_bookings(bk.idle_days(bookings_with_position).drop(*POSITION))
-    invalid.write.mode("errorifexists").parquet(invalid_path)
+    which need every row scored. The group table (one row per hotel and check-in
+    date, far smaller than the bookings) is persisted and shared by both, so the
+    bookings are aggregated once."""
+    firsts = bk.first_rows(bookings_with_position).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bk.valid_first_rows(bookings_with_position, firsts=firsts) \
+            .write.mode("errorifexists").parquet(valid_path)
+        scored = bk.idle_days(bookings_with_position, firsts=firsts).drop(*POSITION)
+        bk.invalid_bookings(scored).write.mode("errorifexists").parquet(invalid_path)
+    finally:
+        firsts.unpersist()
 
 
 def booking_validation(spark: SparkSession, root: str) -> DataFrame:
