@@ -62,11 +62,19 @@ class VersionedTable:
 
 def start_upsert_stream(spark: SparkSession, source_dir: str, table: VersionedTable,
                         checkpoint: str, keys=("id", "hotel_id"), file_glob: str | None = None,
-                        schema=None, available_now: bool = True) -> StreamingQuery:
-    """Upsert every micro-batch of arriving export files into ``table``."""
+                        schema=None, available_now: bool = True,
+                        max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Upsert every micro-batch of arriving export files into ``table``.
+
+    With one file per micro-batch (the default) exports are applied in arrival
+    order, a later export replacing the keys of an earlier one; rows of one batch
+    that share a key all survive. Each batch writes a complete new version of the
+    table, so larger batches (``max_files_per_trigger``) trade that ordering for
+    fewer rewrites.
+    """
     schema = schema or spark.read.parquet(source_dir if file_glob is None
                                           else os.path.join(source_dir, file_glob)).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     arriving = reader.parquet(source_dir)

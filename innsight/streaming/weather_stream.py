@@ -26,7 +26,8 @@ def log_stream(spark: SparkSession, source_dir: str, file_glob: str | None,
 
 def start_ingest(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
                  file_glob: str | None = None, schema=None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Decode and geohash every message into a Parquet table at ``out_path``.
 
     The file sink and the checkpoint together make the output exactly-once: a
@@ -34,7 +35,8 @@ def start_ingest(spark: SparkSession, source_dir: str, out_path: str, checkpoint
     """
     schema = schema or spark.read.parquet(source_dir if file_glob is None
                                           else os.path.join(source_dir, file_glob)).schema
-    readings = rd.with_reading_geohash(rd.decode_log(log_stream(spark, source_dir, file_glob, schema)))
+    log = log_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    readings = rd.with_reading_geohash(rd.decode_log(log))
     writer = (readings.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -43,12 +45,14 @@ def start_ingest(spark: SparkSession, source_dir: str, out_path: str, checkpoint
 
 def start_match(spark: SparkSession, source_dir: str, hotels: DataFrame, out_path: str,
                 checkpoint: str, file_glob: str | None = None, schema=None,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True,
+                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pair each arriving reading with the cleansed hotels sharing its 3-character
     cell (a stream-static join; the hotel table is read once per micro-batch)."""
     schema = schema or spark.read.parquet(source_dir if file_glob is None
                                           else os.path.join(source_dir, file_glob)).schema
-    readings = rd.with_reading_geohash(rd.decode_log(log_stream(spark, source_dir, file_glob, schema)))
+    log = log_stream(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    readings = rd.with_reading_geohash(rd.decode_log(log))
     h = hotels.select("id", "geohash", prefix("geohash", mt.CELL).alias("_cell"))
     r = readings.withColumn("_cell", prefix("geohash_weather", mt.CELL))
     pairs = (r.join(h, "_cell")

@@ -69,3 +69,17 @@ def test_booking_stream_upserts_batches_in_order(spark, small, tmp_path):
                      spark.read.parquet(staged[1]))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_in_several_micro_batches(spark, small, tmp_path):
+    log = read_table(spark, small, "weather_log")
+    src = tmp_path / "src"
+    staged = split_write(log, str(tmp_path / "staged"), 3, "seq_no")
+    for i, part in enumerate(staged):
+        arrive(part, str(src), f"p{i}")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    weather_stream.start_ingest(spark, str(src), out, ckpt, schema=log.schema,
+                                max_files_per_trigger=1).awaitTermination()
+    batch = rd.with_reading_geohash(rd.decode_log(log))
+    result = spark.read.parquet(out)
+    assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
