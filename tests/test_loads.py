@@ -2,6 +2,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st_
 from pyspark.sql import functions as F
 
 from innsight.operators import marks as mk
@@ -137,3 +139,22 @@ def test_explicit_advance_time_never_moves_back(spark, small, tmp_path):
     later = loads.load_increment(spark, source, target, str(tmp_path / "v2"), control,
                                  advance_to=dt.datetime(2018, 1, 1))
     assert later.mark_after == dt.datetime(2018, 1, 1) == control.current("bookings")
+
+
+ROWS = st_.lists(st_.tuples(st_.integers(1, 4), st_.sampled_from([7, 8]), st_.integers(1, 3)),
+                 max_size=8)
+
+
+@settings(max_examples=12, deadline=None)
+@given(ROWS, ROWS)
+def test_upsert_is_idempotent_and_keeps_every_delta_row(spark, target_rows, delta_rows):
+    target = frame(spark, [booking(i, "2017-01-01", hotel=h, site=s) for i, h, s in target_rows])
+    delta = frame(spark, [booking(i, "2017-01-01", hotel=h, site=s) for i, h, s in delta_rows])
+    once = up.upsert(target, delta)
+    twice = up.upsert(once, delta)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(once) == rows(twice)
+    keys = {(i, h) for i, h, _ in delta_rows}
+    want = sorted([r for r in map(tuple, delta.collect())] +
+                  [r for r in map(tuple, target.collect()) if (r[0], r[-1]) not in keys], key=repr)
+    assert rows(once) == want
