@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import is_unreadable, parse_date, parse_timestamp
+from innsight.session import checkpoint_root
 from innsight.sources.tables import POSITION
 
 VALID_IDLE_DAYS = (2, 30)
@@ -45,6 +46,7 @@ def add_row_position(df: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
     of its input, so the frame is checkpointed (to the shared checkpoint folder) to
     pin it before it is used by more than one branch of a plan.
     """
+    checkpoint_root(df.sparkSession)  # the shared folder must be set before a checkpoint
     name = "_pos_seq"
     pinned = df.withColumn(name, F.monotonically_increasing_id()).checkpoint(eager=True)
     return pinned, (name,)
@@ -55,8 +57,10 @@ def first_rows(bookings: DataFrame, partition: str = "hotel_id", date: str = "sr
                position: Sequence[str] = POSITION) -> DataFrame:
     """One row per (hotel, check-in date) group: the group's first booking in full
     (``_first``, a struct of every column but the hotel) and ``_gap``, the days since
-    the hotel's previous check-in date (NULL for a hotel's first date and for the
-    group of unreadable dates, and after it).
+    the hotel's previous check-in date (NULL for a hotel's first date, for the group
+    of unreadable dates and for the date right after that group). ``bookings`` must
+    carry the ``position`` columns; pass the result to ``idle_days`` or
+    ``valid_first_rows`` only together with the same input.
 
     Rows of one hotel are ordered by check-in date (NULL first), then ``tie_break``,
     then every other column in table order (NULL first), then ``position``.
