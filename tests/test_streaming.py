@@ -83,3 +83,14 @@ def test_ingest_in_several_micro_batches(spark, small, tmp_path):
     batch = rd.with_reading_geohash(rd.decode_log(log))
     result = spark.read.parquet(out)
     assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
+
+
+def test_stream_jobs_equal_batch_on_odd_tables(spark, data_dir):
+    from innsight.plans import weather
+    root = os.path.join(data_dir, "odd")
+    streamed = weather_stream.weather_log_stream_ingest(spark, root)
+    batch = weather.weather_replay(spark, root)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    upserted = booking_stream.booking_stream_incremental_load(spark, root)
+    want = up.upsert(read_table(spark, root, "bookings_dw"), read_table(spark, root, "bookings"))
+    assert upserted.exceptAll(want).count() == 0 and want.exceptAll(upserted).count() == 0
