@@ -9,6 +9,7 @@ executor; nothing here falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,10 @@ def build_session(app_name: str = "innsight", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
-    Raises when neither is set: writing job state to a local temporary folder would
-    not survive the loss of an executor on a cluster.
+    On a cluster it raises when neither is set: job state in a machine-local folder
+    would not survive the loss of an executor. In local mode (one machine, where
+    every task sees the same disk) an unset folder is replaced by a new scratch
+    folder, as in tests.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="innsight-local-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
 
