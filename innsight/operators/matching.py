@@ -137,20 +137,22 @@ def _best_per_geohash(hotel_hashes: DataFrame, readings: DataFrame) -> DataFrame
 
 
 def daily_weather(hotels: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per hotel (id and geohash) and reading date: the number of readings matched at
-    the best precision the hotel reaches, and their average temperatures.
-
-    Readings are first reduced to sums and counts per (precision, prefix, date), so
-    the join with hotels sees one row per cell and day rather than one per reading;
-    repeated hotel rows count once.
+    """Per hotel (id and geohash) and reading date: the readings matched at the best
+    precision the hotel reaches, how many of them are warm (avg_tmpr_c above 0), and
+    their lowest and highest Celsius and Fahrenheit averages. Counts and extremes do
+    not depend on the order of summation, so the figures are exact.
+
+    Readings are first reduced per (precision, prefix, date), so the join with
+    hotels sees one row per cell and day rather than one per reading; repeated
+    hotel rows count once.
     """
     ranked = _ranked_hotels(hotels.select("id", "geohash").distinct(), readings)
     per_day = (_prefix_keys(readings).groupBy("_p", "_key", "wthr_date")
                .agg(F.count(F.lit(1)).alias("readings"),
-                    F.sum("avg_tmpr_c").alias("_sum_c"), F.count("avg_tmpr_c").alias("_n_c"),
-                    F.sum("avg_tmpr_f").alias("_sum_f"), F.count("avg_tmpr_f").alias("_n_f")))
+                    F.count(F.when(F.col("avg_tmpr_c") > 0.0, 1)).alias("warm_readings"),
+                    F.min("avg_tmpr_c").alias("min_tmpr_c"), F.max("avg_tmpr_c").alias("max_tmpr_c"),
+                    F.min("avg_tmpr_f").alias("min_tmpr_f"), F.max("avg_tmpr_f").alias("max_tmpr_f")))
     per_day = per_day.withColumnRenamed("_key", "_rkey")
     joined = ranked.join(per_day, (F.col("_best") == F.col("_p")) & (F.col("_key") == F.col("_rkey")))
     return joined.select("id", "geohash", "wthr_date", F.col("_best").alias("precision"), "readings",
-                         (F.col("_sum_c") / F.col("_n_c")).alias("avg_tmpr_c"),
-                         (F.col("_sum_f") / F.col("_n_f")).alias("avg_tmpr_f"))
+                         "warm_readings", "min_tmpr_c", "max_tmpr_c", "min_tmpr_f", "max_tmpr_f")

@@ -183,3 +183,45 @@ def warm_stays_during_stay(valid: DataFrame, pairs: DataFrame, bands: str = "lab
     joined = days.join(p, (days["hotel_id"] == p["_hotel"]) & (days["_day"] == p["_day"]))
     return joined.select("booking_id", "hotel_id", "srch_ci", "srch_co", "wthr_date",
                          "avg_tmpr_c", "precision", "stay_duration", "stay_type")
+
+
+def stay_weather_summary(valid: DataFrame, hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per valid booking: the readings near its hotel (same 3-character cell, as in
+    the pairs) dated within the stay, on or after check-in and before check-out: how
+    many, how many warm (avg_tmpr_c above 0), and the lowest and highest Celsius
+    average among them. Bookings without such a reading, or without readable dates,
+    get 0 readings and NULL extremes. Counts and extremes do not depend on the order
+    of summation, so the figures are exact.
+
+    Readings are reduced to counts and extremes per (cell, day), then per (hotel id,
+    day); each booking is expanded to its stay days (clipped to the span of reading
+    dates, read once as two scalars) and joined on (hotel, day), so a hotel's
+    bookings spread over the days of their stays.
+    """
+    day = parse_date("wthr_date")
+    cell_day = (readings.where(day.isNotNull())
+                .groupBy(F.substring("geohash_weather", 1, 3).alias("_cell"), day.alias("_day"))
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     F.count(F.when(F.col("avg_tmpr_c") > 0.0, 1)).alias("_warm"),
+                     F.min("avg_tmpr_c").alias("_lo"), F.max("avg_tmpr_c").alias("_hi")))
+    hotel_day = (hotels.select(F.col("id").alias("_hotel"), F.substring("geohash", 1, 3).alias("_cell"))
+                 .join(cell_day, "_cell")
+                 .groupBy("_hotel", "_day")
+                 .agg(F.sum("_n").alias("_n"), F.sum("_warm").alias("_warm"),
+                      F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
+    span = readings.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).collect()[0]
+    b = as_booking_id(valid).select("booking_id", "hotel_id", "srch_ci", "srch_co")
+    ci, co = parse_date("srch_ci"), parse_date("srch_co")
+    if span["lo"] is None:
+        days = b.withColumn("_day", F.lit(None).cast("date"))
+    else:
+        start = F.greatest(ci, F.lit(span["lo"]))
+        end = F.least(F.date_sub(co, 1), F.lit(span["hi"]))
+        known = ci.isNotNull() & co.isNotNull() & (start <= end)
+        days = b.withColumn("_day", F.explode_outer(F.when(known, F.sequence(start, end))))
+    joined = days.join(hotel_day, (days["hotel_id"] == hotel_day["_hotel"])
+                       & (days["_day"] == hotel_day["_day"]), "left")
+    return (joined.groupBy("booking_id", "hotel_id", "srch_ci", "srch_co")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("readings"),
+                 F.coalesce(F.sum("_warm"), F.lit(0)).alias("warm_readings"),
+                 F.min("_lo").alias("min_tmpr_c"), F.max("_hi").alias("max_tmpr_c")))

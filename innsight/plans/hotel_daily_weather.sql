@@ -1,4 +1,4 @@
--- Per hotel and day: readings at the best precision and their average temperatures.
+-- Per hotel and day: readings at the best precision, warm ones, and their lowest and highest temperatures.
 WITH clean_base AS (
   SELECT id, name, country, city, address,
          CASE WHEN regexp_full_match(TRIM(latitude), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(TRIM(latitude) AS DOUBLE) END AS latitude,
@@ -27,6 +27,7 @@ pairs AS (
     OR substr(h.geohash, 1, 4) = substr(w.geohash_weather, 1, 4)
     OR substr(h.geohash, 1, 3) = substr(w.geohash_weather, 1, 3)
 )
-SELECT id, geohash, wthr_date, precision, COUNT(*) AS readings, AVG(avg_tmpr_c) AS avg_tmpr_c, AVG(avg_tmpr_f) AS avg_tmpr_f
+SELECT id, geohash, wthr_date, precision, COUNT(*) AS readings, COUNT(*) FILTER (WHERE avg_tmpr_c > 0.0) AS warm_readings,
+       MIN(avg_tmpr_c) AS min_tmpr_c, MAX(avg_tmpr_c) AS max_tmpr_c, MIN(avg_tmpr_f) AS min_tmpr_f, MAX(avg_tmpr_f) AS max_tmpr_f
 FROM (SELECT *, MAX(precision) OVER (PARTITION BY id, geohash) AS best FROM pairs) p
 WHERE precision = best GROUP BY id, geohash, wthr_date, precision

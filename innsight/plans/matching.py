@@ -39,6 +39,6 @@ def warm_pair_counts_per_hotel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hotel_daily_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Per cleansed hotel and day: readings at the hotel's best match precision and
-    their average Celsius and Fahrenheit temperatures."""
+    """Per cleansed hotel and day: readings at the hotel's best match precision, the
+    warm ones, and their lowest and highest temperatures."""
     return mt.daily_weather(inputs.cleansed_hotels(spark, root), inputs.readings(spark, root))

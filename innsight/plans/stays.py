@@ -101,3 +101,10 @@ def warm_stays_during_stay(spark: SparkSession, root: str) -> DataFrame:
     """Valid bookings with the warm readings near their hotel dated within the stay."""
     return st.warm_stays_during_stay(inputs.valid_bookings(spark, root), inputs.pairs(spark, root),
                                      readings=read_table(spark, root, "weather"))
+
+
+def stay_weather_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid booking: readings near its hotel during the stay, the warm ones, and
+    the lowest and highest Celsius average among them."""
+    return st.stay_weather_summary(inputs.valid_bookings(spark, root),
+                                   inputs.cleansed_hotels(spark, root), inputs.readings(spark, root))

@@ -101,3 +101,22 @@ def test_salted_fan_out_equals_plain_join(spark):
         salted = st.with_weather(valid, pairs, hot_share=share, salts=salts)
         assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     assert [r["hotel_id"] for r in st.hot_keys(b, "hotel_id", 0.4).collect()] == [1]
+
+
+def test_stay_weather_summary_equals_brute_force(spark):
+    valid, hotels, readings = scenario(spark)
+    pairs = mt.match(hotels, readings)
+    rows = st.with_weather(valid, pairs).collect()
+    want = {}
+    for r in st.as_booking_id(valid).collect():
+        key = (r["booking_id"], r["hotel_id"], r["srch_ci"], r["srch_co"])
+        temps = [p["avg_tmpr_c"] for p in rows
+                 if (p["booking_id"], p["hotel_id"], p["srch_ci"], p["srch_co"]) == key
+                 and p["srch_co"] is not None and p["srch_ci"] <= p["wthr_date"] < p["srch_co"]]
+        known = [t for t in temps if t is not None]
+        want[key] = (len(temps), sum(1 for t in known if t > 0),
+                     min(known) if known else None, max(known) if known else None)
+    got = {(r["booking_id"], r["hotel_id"], r["srch_ci"], r["srch_co"]):
+           (r["readings"], r["warm_readings"], r["min_tmpr_c"], r["max_tmpr_c"])
+           for r in st.stay_weather_summary(valid, hotels, readings).collect()}
+    assert got == want and any(v[0] > 0 for v in want.values())
