@@ -91,3 +91,16 @@ def test_month_pushes_year_and_month(spark, small):
     jan = rd.month(read_table(spark, small, "weather"), 2017, 1)
     pushed = [line for line in plan_text(jan).splitlines() if "PushedFilters" in line][0]
     assert "EqualTo(year,2017)" in pushed and "EqualTo(month,1)" in pushed
+
+
+def test_split_log_writes_every_message_once(spark, small, tmp_path):
+    from innsight.plans.weather import split_log
+    log = read_table(spark, small, "weather_log")
+    readings_path, quarantine_path = str(tmp_path / "readings"), str(tmp_path / "quarantine")
+    split_log(log, readings_path, quarantine_path)
+    good = spark.read.parquet(readings_path).select("seq_no")
+    bad = spark.read.parquet(quarantine_path).select("seq_no")
+    assert good.intersect(bad).count() == 0
+    both = good.unionAll(bad)
+    assert both.count() == log.count() and both.distinct().count() == log.count()
+    assert bad.count() == rd.quarantine(log).count()
