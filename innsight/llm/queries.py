@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import packing, quality, simhash, token_files
+from innsight.llm import packing, ppm, quality, secrets, simhash, token_files, url_templates
 from innsight.session import run_folder
 from innsight.sources.tables import read_table
 
@@ -48,3 +48,33 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of all documents."""
     groups = simhash.near_duplicates(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of all documents; one fifth, drawn by doc_id, is kept out of training."""
+    return ppm.score(read_table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets found in all documents: counts by kind, a digest of the pattern matches, and all spans."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "password")
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
+
+
+#: Hosts and paths to keep out of the crawl, and exceptions.
+URL_RULES = [
+    url_templates.Rule("allow", "com", "/"),
+    url_templates.Rule("block", "example.com", "/en/"),
+    url_templates.Rule("allow", "www.example.com", "/en/"),
+    url_templates.Rule("block", "net", "/es/"),
+    url_templates.Rule("block", "net", "/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the url filter allows each page, and the rule that says so."""
+    return url_templates.judge_urls(read_table(spark, root, "pages"), URL_RULES)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -72,3 +76,23 @@ def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndar
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
     return mix((sums[end] - sums[first]) * inverse[first])
+
+
+def split_words(text: str | None) -> list[bytes]:
+    """Words of a text as UTF-8: runs without ASCII white space, A-Z in lower case."""
+    return (text or "").encode().lower().split()
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts: Counter[bytes] = Counter()
+        for text in batch.column("text").to_pylist():
+            counts.update(split_words(text))
+        yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.binary()),
+                                          "n": pa.array(list(counts.values()), pa.int64())})
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in all ``texts`` (text): word (binary), n."""
+    return (texts.select("text").mapInArrow(_word_counts, "word binary, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
