@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import packing, ppm, quality, secrets, simhash, token_files, url_templates
+from innsight.llm import decontamination, packing, ppm, quality, secrets, simhash, token_files, toxicity, url_templates
 from innsight.session import run_folder
 from innsight.sources.tables import read_table
 
@@ -78,3 +78,15 @@ URL_RULES = [
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether the url filter allows each page, and the rule that says so."""
     return url_templates.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents; one fifth of the labels, drawn by doc_id, is kept out of training."""
+    scores = toxicity.score(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
+                            F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that all documents hold: one row for each document and item in it."""
+    return decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
