@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import decontamination, packing, ppm, quality, secrets, simhash, token_files, toxicity, url_templates
+from innsight.llm import decontamination, packing, ppm, quality, repeats, secrets, simhash, token_files, toxicity, url_templates
 from innsight.session import run_folder
 from innsight.sources.tables import read_table
 
@@ -90,3 +90,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that all documents hold: one row for each document and item in it."""
     return decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the bytes in strings of 200 that occur again anywhere."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.without_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

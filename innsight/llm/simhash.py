@@ -39,8 +39,9 @@ def _fingerprints(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(t, shingle) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()),
-                                              "fingerprint": pa.array(values, pa.int64())})
+            yield pa.RecordBatch.from_pydict({
+                "row": batch.column("row").cast(pa.int64()), "doc_id": batch.column("doc_id").cast(pa.int64()),
+                "fingerprint": pa.array(values, pa.int64())})
     return run
 
 
@@ -71,6 +72,20 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     return probes.join(table, (probes.place == table.place) & near).select("a", "b").distinct()
 
 
+def _marked(docs: DataFrame, row: Column, shingle: int) -> DataFrame:
+    return saved(docs.select(row.alias("row"), "doc_id", "text")
+                 .mapInArrow(_fingerprints(shingle), "row long, doc_id long, fingerprint long"), "fingerprints")
+
+
+def _groups(marked: DataFrame, distance: int) -> DataFrame:
+    """For each distinct fingerprint its group: root (one of its fingerprints) and component_id."""
+    each = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    roots = connected_components(fingerprint_links(each.select("fingerprint"), distance))
+    rooted = each.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").drop("least")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose fingerprints are linked, directly or through others.
 
@@ -79,13 +94,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     0. A NULL doc_id is never a group's smallest unless it has no other. Copies count once
     when fingerprints are compared, however many there are.
     """
-    marked = docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle), "doc_id long, fingerprint long")
-    marked = saved(marked, "fingerprints")
-    each = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    links = fingerprint_links(each.select("fingerprint"), distance)
-    roots = connected_components(links)
-    rooted = each.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    marked = _marked(docs, F.lit(0), shingle)
+    return marked.join(_groups(marked, distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` with one row left of each near-duplicate group, that of the smallest doc_id; all columns stay."""
+    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    marked = _marked(numbered, F.col("_row"), shingle)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = (marked.join(_groups(marked, distance), "fingerprint").groupBy("root")
+             .agg(F.min(order)["row"].alias("_row")))
+    return numbered.join(first, "_row", "left_semi").drop("_row")

@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from innsight.llm.components import connected_components
-from innsight.llm.simhash import fingerprint, fingerprint_links, near_duplicates
+from innsight.llm.simhash import fingerprint, fingerprint_links, near_duplicates, one_of_each
 from tests.llm.conftest import ODD_ROWS
 
 
@@ -72,3 +72,10 @@ def test_groups_of_odd_rows(spark, odd_docs, no_docs):
     assert {(r.doc_id, r.component_id) for r in rows} == {(n[0], least[g]) for n, g in wanted.items()}
     assert {r.component_id for r in rows if r.doc_id in (1, 2, 3)} == {1}
     assert near_duplicates(no_docs).withColumn("x", F.lit(1)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, odd_docs, no_docs):
+    rows = one_of_each(odd_docs).collect()
+    groups = {r.component_id for r in near_duplicates(odd_docs).collect()}
+    assert len(rows) == len(groups) and {r.doc_id for r in rows} == groups and rows[0].part == 1
+    assert one_of_each(no_docs).count() == 0
