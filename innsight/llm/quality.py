@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
 
 #: Common short words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -42,15 +44,15 @@ RULES = (
 )
 
 
-def failures(rules: tuple[Threshold, ...]) -> Column:
-    """Names of the rules that a row's measures break, in the table's order.
+def failures(rules: tuple[Threshold, ...], measures: Column) -> Column:
+    """Names of the rules that a struct of measures breaks, in the table's order.
 
     Limits themselves pass. A share of nothing passes: only the word count judges empty text.
     Shares are compared by multiplying, so whole-number measures have no rounding.
     """
     broken = []
     for rule in rules:
-        value, per = F.col(f"m.{rule.measure}"), F.col(f"m.{rule.per}") if rule.per else F.lit(1)
+        value, per = measures[rule.measure], measures[rule.per] if rule.per else F.lit(1)
         fails = F.lit(False)
         if rule.least is not None:
             fails = fails | (value < F.lit(rule.least) * per)
@@ -60,14 +62,37 @@ def failures(rules: tuple[Threshold, ...]) -> Column:
     return F.filter(F.array(*broken), lambda x: x.isNotNull())
 
 
-def _repeated_words() -> Column:
+def _given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of ``value``, worked out once however often ``then`` uses it and wherever the optimizer moves it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _grams(words: Column) -> Column:
+    """All three-word windows and where they start, equal ones side by side."""
+    gram = lambda i: F.struct(F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("gram"), i.alias("at"))
+    return F.when(F.size(words) >= 3, F.array_sort(
+        F.transform(F.sequence(F.lit(0), F.size(words) - 3), gram))).otherwise(F.array())
+
+
+def _repeated_words(grams: Column) -> Column:
     """Words that stand in a three-word window found at least twice in the text."""
-    near = lambda k: F.coalesce(F.get("_grams", k)["gram"], F.lit(""))
-    repeated = F.filter("_grams", lambda x, k: (x["gram"] == near(k - 1)) | (x["gram"] == near(k + 1)))
+    near = lambda k: F.coalesce(F.get(grams, k)["gram"], F.lit(""))
+    repeated = F.filter(grams, lambda x, k: (x["gram"] == near(k - 1)) | (x["gram"] == near(k + 1)))
     places = F.transform(repeated, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))
     return F.size(F.array_distinct(F.flatten(places)))
 
 
+def _measures(text: Column, words: Column, lines: Column) -> Column:
+    measures = {
+        "n_words": F.size(words), "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)), "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _given(_grams(words), _repeated_words),
+        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
+    }
+    return F.struct(*(c.cast("long").alias(k) for k, c in measures.items()))
+
+
 def measure_and_judge(docs: DataFrame, rules: tuple[Threshold, ...] = RULES,
                       base_rules: tuple[Threshold, ...] = BASE_RULES) -> DataFrame:
     """Add a struct ``quality`` to ``docs``: text measures, and the names of broken rules.
@@ -77,28 +102,15 @@ def measure_and_judge(docs: DataFrame, rules: tuple[Threshold, ...] = RULES,
     NULL text counts as empty and fails for its few words. Every row is judged by itself, so
     repeated rows agree. Other columns stay, but for one already called ``quality``.
     """
-    row = F.struct("*")
-    text = F.coalesce("_row.text", F.lit(""))
-    words = F.col("_words")
-    gram = lambda i: F.struct(
-        F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("gram"), i.alias("at"))
-    parts = docs.select(row.alias("_row")).select(
-        "_row", F.array_remove(F.split(text, SPACES), "").alias("_words"),
-        F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")).alias("_lines"))
-    parts = parts.withColumn("_grams", F.when(F.size(words) >= 3, F.array_sort(
-        F.transform(F.sequence(F.lit(0), F.size(words) - 3), gram))).otherwise(F.array()))
-    measures = {
-        "n_words": F.size("_words"), "word_chars": F.length(F.array_join("_words", "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)), "n_lines": F.size("_lines"),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")), "n_repeat_words": _repeated_words(),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))),
-    }
-    judged = parts.select("_row", F.struct(*(c.cast("long").alias(k) for k, c in measures.items())).alias("m"))
-    quality = F.struct("m.*", failures(base_rules).alias("base_failures"), failures(rules).alias("failures"))
-    kept = [F.col("_row")[c].alias(c) for c in docs.columns if c != "quality"]
-    return judged.select(*kept, quality.alias("quality"))
+    parts = lambda text: F.struct(
+        text.alias("text"), F.array_remove(F.split(text, SPACES), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"))
+    judged = lambda m: F.struct(*(m[name].alias(name) for name in MEASURES), failures(base_rules, m).alias("base_failures"),
+                                failures(rules, m).alias("failures"))
+    measures = _given(parts(F.coalesce("text", F.lit(""))), lambda p: _measures(p["text"], p["words"], p["lines"]))
+    return docs.withColumn("quality", _given(measures, judged))
 
 
 def passes() -> Column:
     """Whether a judged row broke no rule at all."""
-    return (F.size("quality.base_failures") == 0) & (F.size("quality.failures") == 0)
+    return _given(F.col("quality"), lambda q: F.size(q["base_failures"]) + F.size(q["failures"]) == 0)

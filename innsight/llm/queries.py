@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import decontamination, packing, ppm, quality, repeats, secrets, simhash, token_files, toxicity, url_templates
+from innsight.llm import (
+    decontamination, packing, ppm, quality, repeats, secrets, simhash, token_files, toxicity, url_templates,
+)
 from innsight.session import run_folder
 from innsight.sources.tables import read_table
 
@@ -59,9 +61,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in all documents: counts by kind, a digest of the pattern matches, and all spans."""
     found = secrets.find_secrets(read_table(spark, root, "documents"))
     base = F.filter("spans", lambda s: s["kind"] != "password")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(secrets.listed(base), 256).alias("base_sha256"),
                         secrets.listed(F.col("spans")).alias("spans"))
 
 
