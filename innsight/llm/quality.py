@@ -68,16 +68,16 @@ def _given(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """All three-word windows and where they start, equal ones side by side."""
-    gram = lambda i: F.struct(F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("gram"), i.alias("at"))
+    """64-bit hashes of all three-word windows and where they start, equal ones side by side."""
+    gram = lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("gram"), i.alias("at"))
     return F.when(F.size(words) >= 3, F.array_sort(
         F.transform(F.sequence(F.lit(0), F.size(words) - 3), gram))).otherwise(F.array())
 
 
 def _repeated_words(grams: Column) -> Column:
     """Words that stand in a three-word window found at least twice in the text."""
-    near = lambda k: F.coalesce(F.get(grams, k)["gram"], F.lit(""))
-    repeated = F.filter(grams, lambda x, k: (x["gram"] == near(k - 1)) | (x["gram"] == near(k + 1)))
+    same = lambda x, k: x["gram"].eqNullSafe(F.get(grams, k)["gram"])
+    repeated = F.filter(grams, lambda x, k: same(x, k - 1) | same(x, k + 1))
     places = F.transform(repeated, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))
     return F.size(F.array_distinct(F.flatten(places)))
 
