@@ -25,7 +25,10 @@ LENGTH = 200
 ANCHOR = 112
 LETTERS = LENGTH - ANCHOR + 1  # of a string whose anchor is one letter
 PIECE = 1 << 22  # bytes of texts looked at together
-BITMAPS = 4096  # of 32,768 bits each, to pass over runs that are settled
+BITMAPS = 4096  # of 32,768 bits each, to pass over texts and runs that are settled
+ANY = -1  # stands in the bitmaps for any run of a text
+MOST_HOT = 1024
+SHARES = 64
 SUFFIXES_AT_ONCE = 1 << 18
 MOST_WINDOWS = 20_000  # open runs of one anchor in one suffix array; strings of more are counted by hash
 
@@ -88,6 +91,9 @@ def _windows(bitmap):
         for batch in batches:
             rows = []
             for key, at, data in _parts(batch):
+                whole = int(_slot(np.int64(key), np.int64(ANY)))
+                if not bits[whole >> 3] >> (whole & 7) & 1:
+                    continue
                 first, n, anchors = runs_of(data)
                 slots = _slot(np.int64(key), first + at)
                 for i in np.flatnonzero(bits[slots >> 3] >> (slots & 7) & 1).tolist():
@@ -156,14 +162,29 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", "start", "string"])
 
 
+def _with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``facts``, one row with a ``count`` for each key; other rows are left out.
+
+    Rows of a key that holds at least one in ``MOST_HOT`` of them are spread over ``SHARES`` tasks.
+    """
+    facts = saved(facts, "facts")
+    total = facts.agg(F.sum("count")).first()[0] or 0
+    hot = F.col("count") >= max(SHARES, total / MOST_HOT)
+    marked = F.broadcast(facts.where(hot).select(key, F.lit(True).alias("hot")))  # at most MOST_HOT
+    share = F.when(F.col("hot"), F.pmod(F.xxhash64("doc", "start"), F.lit(SHARES)).cast("int")).otherwise(0)
+    shares = F.when(hot, F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
+    spread = rows.join(marked, key, "left").withColumn("share", share).drop("hot")
+    return spread.join(facts.withColumn("share", F.explode(shares)), [key, "share"]).drop("share", "count")
+
+
 def _settled(docs: DataFrame) -> DataFrame:
     """Runs whose anchor occurs again; ``twice`` where the whole run does, ``lead`` for one run of each kind."""
     runs = docs.mapInArrow(_runs, RUN_SCHEMA)
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    near = saved(runs.join(again, "anchor"), "runs")
+    near = saved(_with_facts(runs, runs.groupBy("anchor").count().where("count > 1"), "anchor"), "runs")
     place = F.struct("doc", "start")
-    kinds = near.groupBy("whole").agg((F.count("*") > 1).alias("twice"), F.min(place).alias("first"))
-    return saved(near.join(kinds, "whole").withColumn("lead", F.col("first") == place).drop("first"), "runs")
+    kinds = near.groupBy("whole").agg(F.count("*").alias("count"), F.min(place).alias("first"))
+    kinds = kinds.withColumn("twice", F.col("count") > 1)
+    return saved(_with_facts(near, kinds, "whole").withColumn("lead", F.col("first") == place).drop("first"), "runs")
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
@@ -171,7 +192,8 @@ def _repeats(docs: DataFrame) -> DataFrame:
     runs = _settled(docs)
     unsure = runs.where("not twice").select("anchor").distinct()
     open_ = runs.where("lead").join(unsure, "anchor", "left_semi").select("doc", "start", "n", "anchor")
-    slot = open_.select(_slot_column().alias("slot"))
+    starts = F.array("start", F.lit(ANY).cast("long"))
+    slot = open_.select("doc", F.explode(starts).alias("start")).select(_slot_column().alias("slot"))
     parts = slot.groupBy(F.expr("slot div 32768").alias("part")).agg(
         F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).collect()  # BITMAPS at most
     bitmap = np.zeros(BITMAPS * 4096, np.uint8)
