@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact layout of a booking time: yyyy-MM-dd HH:mm:ss, nothing before or after.
-TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Exact layout of a stay date: yyyy-MM-dd.
-DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
+DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
+                               StructType, VariantType)
 
 # The declared schema of one weather reading, in field order.
 READING_SCHEMA = StructType([
@@ -36,28 +36,31 @@ def body_text(body: str | Column = "body") -> Column:
     return F.make_valid_utf8(b.cast("string"))
 
 
+def _listed(text: Column) -> Column:
+    """A body as the first of two items of a JSON array. JSON readers stop at the end of the first
+    value, and this way text after it, or a second value, breaks the array or changes its length."""
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
+
+
 def decode_reading(body: str | Column = "body", alias: str = "reading") -> Column:
     """Decode a body into the reading struct.
 
     A missing key or a value of another JSON type makes that field alone NULL; a
-    body that is not a JSON object gives all fields NULL. Spark's JSON reader
-    already rejects text for numeric fields; a text field, however, would accept a
-    number, so ``wthr_date`` is kept only when the body holds it as a JSON string.
+    body that is not one JSON object gives all fields NULL. A text field would accept a
+    number, so ``wthr_date`` is read with its JSON type and kept only if it is a string.
     """
-    return F.struct(*[c.alias(n) for n, c in decoded_fields(body).items()]).alias(alias)
-
-
-def decoded_fields(body: str | Column = "body") -> dict[str, Column]:
-    """The eight decoded fields of a body, by name (see ``decode_reading``)."""
-    text = body_text(body)
-    parsed = F.from_json(text, READING_SCHEMA)
-    fields = {}
+    held = StructType([StructField(f.name, VariantType() if f.name in TEXT_FIELDS else f.dataType)
+                       for f in READING_SCHEMA.fields])
+    parsed = F.from_json(_listed(body_text(body)), ArrayType(held),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one = F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
+    fields = []
     for f in READING_SCHEMA.fields:
-        value = parsed.getField(f.name)
+        value = one.getField(f.name)
         if f.name in TEXT_FIELDS:
-            value = F.when(text.rlike(r'"' + f.name + r'"\s*:\s*"'), value)
-        fields[f.name] = value
-    return fields
+            value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+        fields.append(value.alias(f.name))
+    return F.struct(*fields).alias(alias)
 
 
 def _json_type(v: Column, key: str) -> Column:
@@ -74,16 +77,12 @@ def decode_problem(body: str | Column = "body") -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     text = b.cast("string")
-    # A body whose eight fields all decode is clean: any mistyped key would have
-    # decoded to NULL. Only the other rows pay for the per-key type inspection.
-    all_decoded = F.lit(True)
-    for value in decoded_fields(b).values():
-        all_decoded = all_decoded & value.isNotNull()
-    v = F.try_parse_json(text)
-    shape = F.schema_of_variant(v)
+    items = F.try_parse_json(_listed(text))
+    item = lambda k: F.variant_get(items, f"$[{k}]", "variant")
+    v = item(0)
+    single = F.schema_of_variant(v).startswith("OBJECT") & item(1).isNotNull() & item(2).isNull()
     expr = F.when(~F.is_valid_utf8(text), F.lit("invalid utf-8"))
-    expr = expr.when(all_decoded, F.lit(None).cast("string"))
-    expr = expr.when(v.isNull() | ~shape.startswith("OBJECT"), F.lit("not a json object"))
+    expr = expr.when(~F.coalesce(single, F.lit(False)), F.lit("not a json object"))
     for key in NUMBER_FIELDS:
         t = _json_type(v, key)
         ok = t.isNull() | t.isin("VOID", "BIGINT", "DOUBLE") | t.startswith("DECIMAL")

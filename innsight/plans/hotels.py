@@ -9,6 +9,7 @@ from innsight.operators import hotels as ht
 from innsight.plans import inputs
 from innsight.sources.files import read_hotels_csv
 from innsight.sources.tables import read_table
+from innsight.sources.versions import VersionedTable
 
 
 def invalid_hotel_coordinates(spark: SparkSession, root: str) -> DataFrame:
@@ -41,16 +42,14 @@ def hotel_geohash(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_hotel_table(spark: SparkSession, hotels: DataFrame, geocodes: DataFrame,
-                      out_path: str, mode: str = "errorifexists") -> dict[str, int]:
-    """Cleanse ``hotels`` and write the result to ``out_path``; return stage counts.
+                      out_path: str) -> dict[str, int]:
+    """Cleanse ``hotels`` into the versioned table at ``out_path``; return stage counts.
 
-    The table is written whole, never appended to, so a re-run cannot duplicate
-    rows: by default it refuses an existing path; ``mode="overwrite"`` replaces a
-    table the caller owns. The raw, invalid, valid and final counts are observed
+    Each run publishes a whole new version, so a re-run cannot duplicate rows. The raw, invalid, valid and final counts are observed
     during the write itself.
     """
     counts = {stage: Observation(f"hotels_{stage}") for stage in ("valid_rows", "valid", "invalid", "final")}
-    ht.cleanse_hotels(hotels, geocodes, counts=counts).write.mode(mode).parquet(out_path)
+    VersionedTable(spark, out_path).publish(ht.cleanse_hotels(hotels, geocodes, counts=counts))
     rows = {stage: int(obs.get.get("rows", 0)) for stage, obs in counts.items()}
     return {"raw": rows["valid_rows"] + rows["invalid"], "invalid": rows["invalid"],
             "valid": rows["valid"], "final": rows["final"]}
@@ -60,12 +59,14 @@ def hotel_cleansing_from_csv(spark: SparkSession, csv_path: str, geocodes: DataF
                              out_path: str) -> DataFrame:
     """The hotel cleansing job as delivered: read the hotel list from CSV files with
     a header row, cleanse it against the geocoder cache, write the hotel table to
-    ``out_path`` (replacing it) and return it as read back. Stage counts are logged
-    in a small ``_stage_counts`` table beside it."""
+    ``out_path`` (replacing its rows) and return it as read back. Stage counts of every
+    version are kept in a small ``_stage_counts`` table beside it."""
+    table = VersionedTable(spark, out_path)
     counts = clean_hotel_table(spark, read_hotels_csv(spark, csv_path), geocodes, out_path)
-    spark.createDataFrame(sorted(counts.items()), "stage string, rows bigint") \
-        .coalesce(1).write.parquet(out_path.rstrip("/") + "_stage_counts")
-    return spark.read.parquet(out_path)
+    version = table.latest()[0]
+    spark.createDataFrame([(version, *c) for c in sorted(counts.items())], "version bigint, stage string, rows bigint") \
+        .coalesce(1).write.mode("append").parquet(out_path.rstrip("/") + "_stage_counts")
+    return table.read()
 
 
 def unresolved_hotels(spark: SparkSession, root: str) -> DataFrame:

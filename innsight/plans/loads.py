@@ -4,12 +4,12 @@ into the warehouse table, and the checks around them.
 A load runs in this order, so that a failure at any step leaves a state a re-run
 repairs:
 
-1. stage the export into the source table (a new table each time);
+1. stage the export as a new version of the source table;
 2. read the current mark of the source;
 3. extract the rows saved at or after the mark (minus an optional lookback),
    reading in key ranges with the mark pushed into each scan;
-4. merge: the extracted rows plus the warehouse rows they do not replace, written
-   as a new warehouse table (the table being read is never overwritten);
+4. merge: the extracted rows plus the warehouse rows they do not replace, published
+   as a new version of the warehouse table;
 5. only after that write succeeds, append the new mark: the latest extracted time,
    or the old mark when nothing was extracted. The mark never moves backwards.
 
@@ -35,7 +35,8 @@ from innsight.operators import upsert as up
 from innsight.session import run_folder
 from innsight.sources.control import ControlTable
 from innsight.sources.ranges import range_index, read_range_partitions
-from innsight.sources.tables import read_table
+from innsight.sources.tables import read_table, table_path
+from innsight.sources.versions import VersionedTable
 
 SOURCE = "bookings"
 KEYS = ("id", "hotel_id")
@@ -56,21 +57,20 @@ class LoadResult:
     table_path: str
 
 
-def stage_bookings_table(bookings: DataFrame, path: str, mode: str = "errorifexists",
-                         ranges=ID_RANGES) -> None:
-    """Write the export to the source table with ``date_time`` typed, stored in one
+def stage_bookings_table(bookings: DataFrame, path: str, ranges=ID_RANGES) -> None:
+    """Replace the source table at ``path`` with the export, with ``date_time`` typed, stored in one
     folder per id range (``id_range=0`` to ``9``). Each task writes its rows to
     their range folders, so staging needs no shuffle, and a range read opens only
     its own folder."""
     column, lower, upper, partitions = ranges
     typed = bookings.withColumn("date_time", parse_timestamp("date_time"))
-    (typed.withColumn(RANGE_COLUMN, range_index(column, lower, upper, partitions))
-     .write.mode(mode).partitionBy(RANGE_COLUMN).parquet(path))
+    staged = typed.withColumn(RANGE_COLUMN, range_index(column, lower, upper, partitions))
+    VersionedTable(bookings.sparkSession, path).publish(staged, partition_by=(RANGE_COLUMN,))
 
 
 def read_source(spark: SparkSession, source_path: str) -> DataFrame:
     """The staged source table without its range folder column."""
-    return spark.read.parquet(source_path).drop(RANGE_COLUMN)
+    return VersionedTable(spark, source_path).read().drop(RANGE_COLUMN)
 
 
 def extract_changed(spark: SparkSession, source_path: str, since: dt.datetime,
@@ -79,19 +79,20 @@ def extract_changed(spark: SparkSession, source_path: str, since: dt.datetime,
     pruned scan per id-range folder, the mark pushed into each), with the time
     given back as export text."""
     partitions = ranges[3]
-    staged = spark.read.parquet(source_path)
+    staged = VersionedTable(spark, source_path).read()
     delta = read_range_partitions(staged, RANGE_COLUMN, partitions,
                                   where=F.col(time_col) >= up.mark_literal(since))
     return delta.withColumn(time_col, format_timestamp(time_col))
 
 
-def load_increment(spark: SparkSession, source_path: str, target: DataFrame, out_path: str,
-                   control: ControlTable, name: str = SOURCE, keys=KEYS,
+def load_increment(spark: SparkSession, source_path: str, table: VersionedTable, control: ControlTable,
+                   name: str = SOURCE, keys=KEYS,
                    lookback: dt.timedelta = dt.timedelta(0), ranges=ID_RANGES,
                    time_col: str = "date_time",
                    advance_to: dt.datetime | None = None) -> LoadResult:
-    """Upsert the rows changed since the mark of ``name`` into ``target``, write the
-    merged table to ``out_path`` and then advance the mark.
+    """Upsert the rows changed since the mark of ``name`` into ``table``, publish the
+    merged rows as its new version and then advance the mark. After a failure at any
+    point, the same call again gives the same table.
 
     The new mark is the latest extracted time, or ``advance_to`` when given (for
     instance a clock reading taken before the extract); either way it never moves
@@ -105,13 +106,14 @@ def load_increment(spark: SparkSession, source_path: str, target: DataFrame, out
     seen = Observation(f"{name}_delta")
     observed = delta.observe(seen, F.count(F.lit(1)).alias("rows"),
                              F.max(parse_timestamp(time_col)).alias("latest"))
+    target = table.read()
     cols = target.columns
     merged = observed.select(*cols).unionByName(up.unmatched(target, delta, keys).select(*cols))
-    merged.write.mode("errorifexists").parquet(out_path)
+    path = table.publish(merged)
     stats = seen.get
     after = mk.next_mark(mark, advance_to if advance_to is not None else stats.get("latest"))
     control.append(mk.mark_row(spark, name, after))
-    return LoadResult(mark, after, int(stats.get("rows", 0)), out_path)
+    return LoadResult(mark, after, int(stats.get("rows", 0)), path)
 
 
 def _prepare(spark: SparkSession, root: str, job: str):
@@ -125,9 +127,8 @@ def _prepare(spark: SparkSession, root: str, job: str):
 
 def _run_load(spark: SparkSession, root: str, job: str, lookback: dt.timedelta):
     folder, control, source = _prepare(spark, root, job)
-    out = os.path.join(folder, "warehouse")
-    result = load_increment(spark, source, read_table(spark, root, "bookings_dw"), out,
-                            control, lookback=lookback)
+    table = VersionedTable(spark, os.path.join(folder, "warehouse"), table_path(root, "bookings_dw"))
+    result = load_increment(spark, source, table, control, lookback=lookback)
     return result, control
 
 

@@ -66,9 +66,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "innsight", f"{job}-{uuid.uuid4().hex}")
-
-
-def job_folder(spark: SparkSession, job: str, key: str) -> str:
-    """A stable folder for ``job`` over input ``key`` (used to resume streams)."""
-    safe = "".join(ch if ch.isalnum() else "_" for ch in key)[-80:]
-    return os.path.join(checkpoint_root(spark), "innsight", f"{job}-{safe}")

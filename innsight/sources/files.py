@@ -9,6 +9,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 # only registered when the spark-avro package is on the classpath.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# How a missing value is written in CSV files.
+NULL_TEXT = r"\N"
+
 # Hotel lists arrive as CSV with a header row; every column is read as text so
 # that coordinates such as ``NA`` survive for validation.
 HOTEL_CSV_SCHEMA = StructType([
@@ -29,8 +32,10 @@ def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              header: bool = True) -> DataFrame:
     """CSV files with a header row. With a schema nothing is inferred; without one,
-    types are inferred in an extra pass over the data."""
-    reader = spark.read.option("header", header)
+    types are inferred in an extra pass over the data. NULL is written ``NULL_TEXT``, so empty
+    text stays text. Values may hold line breaks, which is why one task reads a whole file."""
+    reader = (spark.read.option("header", header).option("multiLine", True)
+              .option("nullValue", NULL_TEXT).option("escape", '"'))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -49,6 +54,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     by default), so text round-trips unchanged."""
     (df.write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", NULL_TEXT).option("emptyValue", "").option("escape", '"').option("quoteAll", True)
      .csv(path))
 
 

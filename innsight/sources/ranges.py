@@ -54,13 +54,3 @@ def read_range_partitions(scan: DataFrame, partition_column: str, partitions: in
         cond = F.col(partition_column) == F.lit(i)
         parts.append(scan.where(cond if where is None else cond & where))
     return reduce(DataFrame.unionByName, parts).drop(partition_column)
-
-
-def read_in_ranges(scan: DataFrame, column: str, lower: int, upper: int,
-                   partitions: int, where: Column | None = None) -> DataFrame:
-    """Union of one filtered scan per key range, each with ``where`` applied too."""
-    parts = []
-    for pred in range_predicates(column, lower, upper, partitions):
-        cond = pred if where is None else (pred & where)
-        parts.append(scan.where(cond))
-    return reduce(DataFrame.unionByName, parts)

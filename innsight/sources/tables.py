@@ -25,10 +25,6 @@ BOOKING_COLUMNS = (
     "srch_adults_cnt", "srch_children_cnt", "srch_rm_cnt", "srch_destination_id",
     "srch_destination_type_id", "hotel_id",
 )
-HOTEL_COLUMNS = ("id", "name", "country", "city", "address", "latitude", "longitude")
-WEATHER_COLUMNS = ("lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date", "year", "month", "day")
-LOG_COLUMNS = ("seq_no", "partition_id", "enqueued_time", "body")
-MARK_COLUMNS = ("tablename", "start_time")
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,12 +48,12 @@ def read_table(spark: SparkSession, root: str, name: str,
     return with_position(df) if with_row_position else df
 
 
-
-def stream_location(root: str, name: str) -> tuple[str, str | None]:
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """Where a file stream over table ``name`` should look: the table's own folder
     when it is stored as a folder of files, else ``root`` with a file-name filter
-    selecting the single file."""
+    selecting the single file. Works for any storage that Spark reads."""
     path = table_path(root, name)
-    if os.path.isdir(path):
-        return path, None
-    return root, os.path.basename(path)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and os.path.basename(files[0]) == os.path.basename(path):
+        return root, os.path.basename(path)
+    return path, None

@@ -1,90 +1,58 @@
 """Booking export files as a stream, each micro-batch upserted into the warehouse.
 
-Every micro-batch writes a complete new version of the warehouse table into its own
-folder and then records it in an append-only commit log ``(batch_id, path)``. The
-current table is the version of the highest committed batch. A batch replayed after
-a crash writes a fresh folder (the half-written one is never read) and a batch
-already in the log is skipped, so restarts neither lose nor repeat a batch.
+Every micro-batch publishes a new version of the warehouse table, marked with the stream's
+own id and the batch number. A batch replayed after a crash is recognised by both, so
+restarts neither lose nor repeat a batch, and several streams can feed one table in turn.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innsight.operators import upsert as up
-from innsight.sources.control import table_exists
 from innsight.session import run_folder
 from innsight.sources.tables import stream_location, table_path
+from innsight.sources.versions import VersionedTable
 
-COMMIT_SCHEMA = "batch_id bigint, path string"
 
-
-class VersionedTable:
-    """A table kept as whole versions plus an append-only commit log."""
-
-    def __init__(self, spark: SparkSession, root: str, initial_path: str):
-        self.spark = spark
-        self.root = root
-        self.initial_path = initial_path
-        self.log = os.path.join(root, "_commits")
-
-    def _commits(self) -> DataFrame | None:
-        if not table_exists(self.spark, self.log):
-            return None
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
-
-    def latest(self) -> tuple[int | None, str]:
-        commits = self._commits()
-        row = None if commits is None else commits.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        if not row:
-            return None, self.initial_path
-        return row[0]["batch_id"], row[0]["path"]
-
-    def committed(self, batch_id: int) -> bool:
-        commits = self._commits()
-        return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def commit(self, batch_id: int, frame: DataFrame) -> str:
-        path = os.path.join(self.root, f"batch={batch_id:012d}-{uuid.uuid4().hex}")
-        frame.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.log)
-        return path
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest()[1])
+def latest_files_rows(arrived: DataFrame, keys=("id", "hotel_id")) -> DataFrame:
+    """For each key, the rows of the last file that carries it (``_file``: time and path)."""
+    last = F.max("_file").over(Window.partitionBy(*keys))
+    return arrived.withColumn("_last", last).where("_file = _last").drop("_file", "_last")
 
 
 def start_upsert_stream(spark: SparkSession, source_dir: str, table: VersionedTable,
                         checkpoint: str, keys=("id", "hotel_id"), file_glob: str | None = None,
                         schema=None, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert every micro-batch of arriving export files into ``table``.
 
-    With one file per micro-batch (the default) exports are applied in arrival
-    order, a later export replacing the keys of an earlier one; rows of one batch
-    that share a key all survive. Each batch writes a complete new version of the
-    table, so larger batches (``max_files_per_trigger``) trade that ordering for
-    fewer rewrites.
+    A later file replaces the keys of an earlier one, whether or not they arrive in the same
+    batch; rows of one file that share a key all survive. All waiting files are merged at
+    once, as each batch rewrites the table; ``max_files_per_trigger`` bounds their number.
     """
     schema = schema or spark.read.parquet(source_dir if file_glob is None
                                           else os.path.join(source_dir, file_glob)).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    arriving = reader.parquet(source_dir)
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    arriving = reader.parquet(source_dir).select("*", file.alias("_file"))
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
+        stream = json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first()[0])["id"]
+        if table.holds(stream, batch_id):
             return
         current = table.read()
-        merged = up.upsert(current, batch.select(*current.columns), keys)
-        table.commit(batch_id, merged)
+        merged = up.upsert(current, latest_files_rows(batch, keys).select(*current.columns), keys)
+        table.publish(merged, stream=stream, batch_id=batch_id)
 
     writer = arriving.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -96,7 +64,7 @@ def booking_stream_incremental_load(spark: SparkSession, root: str) -> DataFrame
     folder = run_folder(spark, "booking_stream_incremental_load")
     table = VersionedTable(spark, os.path.join(folder, "warehouse"),
                            table_path(root, "bookings_dw"))
-    source, glob = stream_location(root, "bookings")
+    source, glob = stream_location(spark, root, "bookings")
     q = start_upsert_stream(spark, source, table, os.path.join(folder, "checkpoint"), file_glob=glob)
     q.awaitTermination()
     return table.read()

@@ -68,7 +68,7 @@ def weather_log_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The weather log read as a stream into a readings table; returns the table."""
     folder = run_folder(spark, "weather_log_stream_ingest")
     out = os.path.join(folder, "readings")
-    source, glob = stream_location(root, "weather_log")
+    source, glob = stream_location(spark, root, "weather_log")
     q = start_ingest(spark, source, out, os.path.join(folder, "checkpoint"), file_glob=glob)
     q.awaitTermination()
     return spark.read.parquet(out)
@@ -80,7 +80,7 @@ def weather_log_stream_match(spark: SparkSession, root: str) -> DataFrame:
     hotels_path = os.path.join(folder, "hotels_clean")
     inputs.cleansed_hotels(spark, root).write.parquet(hotels_path)
     out = os.path.join(folder, "pairs")
-    source, glob = stream_location(root, "weather_log")
+    source, glob = stream_location(spark, root, "weather_log")
     q = start_match(spark, source, spark.read.parquet(hotels_path), out,
                     os.path.join(folder, "checkpoint"), file_glob=glob)
     q.awaitTermination()

@@ -10,8 +10,9 @@ from innsight.operators import marks as mk
 from innsight.operators import upsert as up
 from innsight.plans import loads
 from innsight.sources.control import ControlTable
-from innsight.sources.ranges import range_predicates, read_in_ranges
-from innsight.sources.tables import read_table
+from innsight.sources.ranges import range_predicates
+from innsight.sources.tables import read_table, table_path
+from innsight.sources.versions import VersionedTable
 from tests.test_bookings import booking, frame
 
 
@@ -22,7 +23,6 @@ def test_ranges_cover_every_key_once(spark):
     assert len(preds) == 10
     hits = [df.where(p).count() for p in preds]
     assert sum(hits) == len(ids)
-    assert read_in_ranges(df, "id", 10, 495944, 10).count() == len(ids)
 
 
 def test_upsert_semantics(spark):
@@ -63,11 +63,16 @@ def prepared(spark, small, tmp_path):
     return control, source
 
 
+def warehouse(spark, small, tmp_path, name="warehouse"):
+    return VersionedTable(spark, str(tmp_path / name), table_path(small, "bookings_dw"))
+
+
 def test_incremental_load_then_rerun_on_own_output(spark, small, tmp_path):
     control, source = prepared(spark, small, tmp_path)
     mark = control.current("bookings")
-    target = read_table(spark, small, "bookings_dw")
-    first = loads.load_increment(spark, source, target, str(tmp_path / "v1"), control)
+    table = warehouse(spark, small, tmp_path)
+    target = table.read()
+    first = loads.load_increment(spark, source, table, control)
     assert first.mark_before == mark and first.mark_after >= mark and first.delta_rows > 0
     out1 = spark.read.parquet(first.table_path)
     assert out1.count() == first.delta_rows + target.join(
@@ -76,7 +81,7 @@ def test_incremental_load_then_rerun_on_own_output(spark, small, tmp_path):
     # the same mark applied again to the load's own output changes nothing
     rerun_control = ControlTable(spark, str(tmp_path / "control2"))
     rerun_control.create(initial=read_table(spark, small, "load_marks"))
-    second = loads.load_increment(spark, source, out1, str(tmp_path / "v2"), rerun_control)
+    second = loads.load_increment(spark, source, table, rerun_control)
     out2 = spark.read.parquet(second.table_path)
     assert out1.exceptAll(out2).count() == 0 and out2.exceptAll(out1).count() == 0
     # the mark advanced once per load and never backwards
@@ -87,22 +92,33 @@ def test_incremental_load_then_rerun_on_own_output(spark, small, tmp_path):
 def test_empty_delta_keeps_mark_and_table(spark, small, tmp_path):
     control, source = prepared(spark, small, tmp_path)
     control.append(mk.mark_row(spark, "bookings", dt.datetime(2099, 1, 1)))
-    target = read_table(spark, small, "bookings_dw")
-    result = loads.load_increment(spark, source, target, str(tmp_path / "v1"), control)
+    table = warehouse(spark, small, tmp_path)
+    target = table.read()
+    result = loads.load_increment(spark, source, table, control)
     assert result.delta_rows == 0 and result.mark_after == dt.datetime(2099, 1, 1)
     assert spark.read.parquet(result.table_path).exceptAll(target).count() == 0
     assert target.count() == spark.read.parquet(result.table_path).count()
 
 
-def test_load_refuses_to_overwrite_its_input(spark, small, tmp_path):
+def test_load_runs_again_after_a_crash_before_the_mark(spark, small, tmp_path, monkeypatch):
     control, source = prepared(spark, small, tmp_path)
-    out = str(tmp_path / "v1")
-    read_table(spark, small, "bookings_dw").write.parquet(out)
-    with pytest.raises(Exception):
-        loads.load_increment(spark, source, spark.read.parquet(out), out, control)
-    assert os.path.isdir(out)
-    # a failed write leaves the mark where it was
-    assert control.read().count() == read_table(spark, small, "load_marks").count()
+    marks, table = control.read().count(), warehouse(spark, small, tmp_path)
+    with monkeypatch.context() as broken:
+        broken.setattr(ControlTable, "append", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.load_increment(spark, source, table, control)
+    after_crash = table.read()
+    assert control.read().count() == marks
+    loads.load_increment(spark, source, table, control)
+    assert control.read().count() == marks + 1
+    assert table.read().exceptAll(after_crash).count() == after_crash.exceptAll(table.read()).count() == 0
+
+
+def test_second_staging_replaces_the_first(spark, tmp_path):
+    source = str(tmp_path / "source")
+    for ids in ([1, 2, 60_000], [3]):
+        loads.stage_bookings_table(frame(spark, [booking(i, "2017-01-01") for i in ids]), source)
+    assert [r.id for r in loads.read_source(spark, source).collect()] == [3]
 
 
 def test_extract_pushes_mark_into_scan(spark, small, tmp_path):
@@ -132,11 +148,12 @@ def test_range_index_matches_predicates(spark):
 def test_explicit_advance_time_never_moves_back(spark, small, tmp_path):
     control, source = prepared(spark, small, tmp_path)
     mark = control.current("bookings")
-    target = read_table(spark, small, "bookings_dw")
-    earlier = loads.load_increment(spark, source, target, str(tmp_path / "v1"), control,
+    table = warehouse(spark, small, tmp_path)
+    target = table.read()
+    earlier = loads.load_increment(spark, source, table, control,
                                    advance_to=mark - dt.timedelta(days=1))
     assert earlier.mark_after == mark
-    later = loads.load_increment(spark, source, target, str(tmp_path / "v2"), control,
+    later = loads.load_increment(spark, source, table, control,
                                  advance_to=dt.datetime(2018, 1, 1))
     assert later.mark_after == dt.datetime(2018, 1, 1) == control.current("bookings")
 

@@ -50,6 +50,17 @@ def test_quarantine_reasons(spark):
     assert "lat" in got[1]
 
 
+def test_only_real_json_is_decoded(spark):
+    # made-up bodies that lenient readers take for readings
+    whole = [b"{'lat':1.5}", b'{"lat":NaN}', b'{"lat":1.5} x', b'{"lat":1.5}{"lat":2}', b'{"lat":1.5},{"lat":2}', b'null']
+    fields = [b'{"lat":"NaN","lng":2}', b'{"lat":"Infinity","lng":2}', b'{"wthr_date":5,"lng":2,"note":{"wthr_date":"x"}}']
+    log = log_frame(spark, whole + fields)
+    rows = [tuple(r) for r in rd.decode_log(log).collect()]
+    assert rows[:len(whole)] == [(None,) * 8] * len(whole)
+    assert rows[len(whole):] == [(2.0,) + (None,) * 7] * len(fields)
+    assert rd.quarantine(log).count() == len(whole + fields)
+
+
 def test_dedup_drops_all_null_and_repeats(spark):
     df = log_frame(spark, BODIES + [BODIES[0]])
     got = rd.distinct_readings(rd.decode_log(df)).collect()

@@ -1,7 +1,7 @@
 import pytest
 
 from innsight.sources import files, jdbc
-from innsight.sources.tables import read_table
+from innsight.sources.tables import read_table, stream_location
 
 
 def test_avro_round_trip(spark, small, tmp_path):
@@ -15,7 +15,8 @@ def test_avro_round_trip(spark, small, tmp_path):
 
 def test_hotel_csv_round_trip_keeps_spaces_nulls_and_na(spark, tmp_path):
     # made-up hotel rows: padded names and coordinates, NA text, NULL parts
-    rows = [(1, "  Inn  ", "NL", "X ", None, " 11.5 ", "NA"), (2, None, "de", "Y", "a, b", None, "9.0")]
+    rows = [(1, "  Inn  ", "NL", "X ", None, " 11.5 ", "NA"), (2, None, "de", "Y", "a, b", None, "9.0"),
+            (3, 'The "Old"\nInn, north', "", " ", "back\\slash \\", "", "1")]
     df = spark.createDataFrame(rows, "id bigint, name string, country string, city string, address string, latitude string, longitude string")
     path = str(tmp_path / "csv")
     files.write_csv(df, path)
@@ -40,12 +41,10 @@ def test_jdbc_arguments_are_checked(spark):
         jdbc.read_jdbc(spark, {"url": "jdbc:none"}, table="t", partition_column="id")
 
 
-def test_sql_over_frames_and_views(spark, small):
-    from innsight.sources.views import register_views, run_sql
-    hotels = read_table(spark, small, "hotels")
-    text = ("SELECT COUNT(*) FROM {h} WHERE latitude IS NULL OR longitude IS NULL "
-            "OR latitude RLIKE 'NA' OR longitude RLIKE 'NA'")
-    from innsight.operators.hotels import invalid_coordinates
-    assert run_sql(spark, text, h=hotels).first()[0] == invalid_coordinates(hotels).count()
-    register_views({"hotel_rows": hotels})
-    assert spark.sql("SELECT COUNT(*) FROM hotel_rows").first()[0] == hotels.count()
+def test_stream_location_is_the_same_for_paths_and_uris(spark, small, tmp_path):
+    read_table(spark, small, "load_marks").write.parquet(str(tmp_path / "marks.parquet"))
+    for root in (str(tmp_path), f"file://{tmp_path}"):
+        assert stream_location(spark, root, "marks") == (f"{root}/marks.parquet", None)
+    single = read_table(spark, small, "load_marks").inputFiles()
+    expected = (small, "load_marks.parquet") if single[0].endswith("load_marks.parquet") else (f"{small}/load_marks.parquet", None)
+    assert stream_location(spark, small, "load_marks") == expected

@@ -65,12 +65,35 @@ def test_booking_stream_upserts_batches_in_order(spark, small, tmp_path):
     booking_stream.start_upsert_stream(spark, str(src), table, ckpt, schema=bookings.schema).awaitTermination()
     booking_stream.start_upsert_stream(spark, str(src), table, ckpt, schema=bookings.schema).awaitTermination()
     got = table.read()
+    assert table.latest()[0] == 2
     want = up.upsert(up.upsert(spark.read.parquet(target_path), spark.read.parquet(staged[0])),
                      spark.read.parquet(staged[1]))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_streams_share_a_table_and_files_per_batch_do_not_matter(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(r, "id bigint, hotel_id bigint, site int")
+    rows((1, 7, 0), (9, 7, 0)).write.parquet(str(tmp_path / "dw"))
+    exports = [rows((1, 7, 1), (2, 7, 1), (2, 7, 2)), rows((2, 7, 3), (3, 7, 3), (3, 7, 3)), rows((1, 7, 4), (None, 7, 4))]
+    for i, export in enumerate(exports):
+        export.coalesce(1).write.parquet(str(tmp_path / f"staged{i}"))
+        for folder in ("all", f"only{i}"):
+            arrive(str(tmp_path / f"staged{i}"), str(tmp_path / folder), f"p{i}")
+            for path in glob.glob(str(tmp_path / folder / f"p{i}-*")):
+                os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    runs = [("one", "all", 1), ("two", "all", 2), ("every", "all", None)]
+    runs += [("apart", f"only{i}", None) for i in range(3)]  # a stream of its own for each file
+    for name, source, files in runs:
+        table = booking_stream.VersionedTable(spark, str(tmp_path / name), str(tmp_path / "dw"))
+        booking_stream.start_upsert_stream(spark, str(tmp_path / source), table, str(tmp_path / f"ckpt-{name}-{source}"),
+                                           schema=exports[0].schema, max_files_per_trigger=files).awaitTermination()
+    want = [(1, 7, 4), (2, 7, 3), (3, 7, 3), (3, 7, 3), (9, 7, 0), (None, 7, 4)]
+    for name in ("one", "two", "every", "apart"):
+        table = booking_stream.VersionedTable(spark, str(tmp_path / name))
+        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want, key=str), name
+
+
 def test_ingest_in_several_micro_batches(spark, small, tmp_path):
     log = read_table(spark, small, "weather_log")
     src = tmp_path / "src"
