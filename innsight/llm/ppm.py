@@ -5,10 +5,9 @@ each. A byte is predicted from its longest known context; where that has never s
 byte, the model escapes to the next shorter one, in which bytes already ruled out no longer
 count (symbol exclusion). The code length of a text is the sum over its bytes and its end.
 
-Counts cover all training texts. A string of bytes earns a place in the trie if it makes up
-at least one in ``MOST_STRINGS`` of all training positions, so at each length there are at
-most that many and the model has the same detail at every size of corpus. What is left out
-still weighs in its context's chance of an escape.
+Counts cover all training texts and every string of bytes in them. The chance of a byte
+depends only on the five before it, so a table holds the chance of each string of six bytes
+that occurs in any text. Tasks look up the frequent ones; the others are joined.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ from innsight.llm.components import saved
 from innsight.llm.texts import count_words, mix
 
 ORDER = 5
-MOST_STRINGS = 1 << 20
+SHORT = 2  # contexts up to this length are known to every task; there are few
+MOST_STRINGS = 1 << 20  # so many of the most frequent strings are looked up in tasks at most
 MOST_FREQUENT = 1 << 17  # words that hold at least one in this many tokens are looked up in tasks
 END = b"\xff"  # never part of UTF-8; ends a text and stands for what precedes it
 CHUNK = 1 << 19
@@ -99,31 +100,29 @@ def _log(x: np.ndarray) -> np.ndarray:
 class ContextTrie:
     """The trained model; ``levels[k]`` has the contexts of k bytes."""
 
-    def __init__(self, rows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """``rows``: by context length, the strings (context and byte), their counts, and their contexts' totals."""
+    def __init__(self, rows: dict[int, tuple[np.ndarray, np.ndarray]]):
+        """``rows``: by context length, the strings (context and byte) and their counts."""
         self.levels: list[Level] = []
         shorter = None
         for order in range(ORDER + 1):
-            strings, counts, totals = rows.get(order, (np.empty(0, np.uint64), np.empty(0), np.empty(0)))
-            contexts, first, owner = np.unique(strings >> np.uint64(8), return_index=True, return_inverse=True)
-            total = totals[first].astype(float)
+            strings, counts = rows.get(order, (np.empty(0, np.uint64), np.empty(0)))
+            contexts, owner = np.unique(strings >> np.uint64(8), return_inverse=True)
             kinds = np.bincount(owner, minlength=len(contexts)).astype(float)
-            kept = np.bincount(owner, counts, len(contexts))
+            total = np.bincount(owner, counts, len(contexts))
             table = Table(strings)
             rest = rest_escape = np.zeros(len(contexts))
             if order:
                 mask = np.uint64((1 << 8 * order) - 1)
                 above = shorter["contexts"].find(contexts & (mask >> np.uint64(8)))
                 out = np.bincount(owner, shorter["counts"][shorter["strings"].find(strings & mask)], len(contexts))
-                left = shorter["total"][above] - out + shorter["kinds"][above] - kinds
-                unseen = shorter["total"][above] - shorter["kept"][above] + shorter["kinds"][above] - kinds
+                unseen = shorter["kinds"][above] - kinds
+                left = shorter["total"][above] - out + unseen
                 rest = _log(left)
                 rest_escape = np.where(left > 0, _log(unseen) - rest, 0)
-            shorter = {"contexts": Table(contexts), "strings": table, "counts": counts, "total": total,
-                       "kinds": kinds, "kept": kept}
+            shorter = {"contexts": Table(contexts), "strings": table, "counts": counts, "total": total, "kinds": kinds}
             self.levels.append(Level(
                 shorter["contexts"], table, _log(counts) - _log(total + kinds)[owner], _log(counts),
-                _log(total - kept + kinds) - _log(total + kinds), rest, rest_escape))
+                _log(kinds) - _log(total + kinds), rest, rest_escape))
         self.unknown = -np.log10(256 - len(rows[0][0]) if 0 in rows and len(rows[0][0]) < 256 else 256)
 
     def log10_chances(self, keys: np.ndarray) -> np.ndarray:
@@ -150,11 +149,14 @@ class ContextTrie:
         out[left] += self.unknown
         return out
 
-    def log10_texts(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each whole text and its end."""
-        keys, starts = windows(texts, ORDER + 1)
-        chances = np.concatenate([self.log10_chances(keys[a:a + CHUNK]) for a in range(0, len(keys), CHUNK)] or [[]])
-        return np.add.reduceat(chances, starts) if len(starts) else chances
+
+def suffix_counts(strings: np.ndarray, counts: np.ndarray, orders: range) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By context length, the distinct ends of ``strings`` (context and byte) and their counts."""
+    out = {}
+    for order in orders:
+        ends, place = np.unique(strings & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        out[order] = ends, np.bincount(place, counts, len(ends))
+    return out
 
 
 def _batches(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
@@ -172,34 +174,79 @@ def _batches(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
 
 def _string_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, texts in _batches(batch.column("text").to_pylist()):
-            keys, counts = np.unique(windows(texts, ORDER + 1)[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"string": pa.array(keys.astype(np.int64)), "n": pa.array(counts)})
-
-
-def train(texts: DataFrame) -> ContextTrie:
-    """Learn the context trie from all rows of ``texts`` (text); no rows give a uniform model."""
-    strings = saved(texts.select("text").mapInArrow(_string_counts, "string long, n long")
-                    .groupBy("string").agg(F.sum("n").alias("n")), "strings")
-    least = (strings.agg(F.sum("n")).first()[0] or 0) / MOST_STRINGS
-    cuts = [F.struct(F.lit(k).alias("order"), F.col("string").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("string"))
-            for k in range(ORDER + 1)]
-    each = strings.select(F.explode(F.array(*cuts)).alias("s"), "n").groupBy("s").agg(F.sum("n").alias("n"))
-    context = [F.col("s.order").alias("order"), F.shiftright("s.string", 8).alias("context")]
-    kept = (each.groupBy(*context).agg(
-        F.sum("n").alias("total"),
-        F.collect_list(F.when(F.col("n") >= least, F.struct(F.col("s.string").alias("string"), "n"))).alias("next"))
-        .select("order", "total", F.inline("next")))  # a context has at most 256 next bytes
-    found = kept.toArrow()  # at most MOST_STRINGS for each order
-    order, string, n, total = (found.column(c).to_numpy() for c in ("order", "string", "n", "total"))
-    return ContextTrie({k: (string[own].astype(np.uint64), n[own], total[own])
-                        for k in range(ORDER + 1) if len(own := np.flatnonzero(order == k))})
-
-
-def _scored(model, frequent, end_count: int):
-    """Model score, and word counts as far as ``frequent`` has them; other words are returned."""
+        for held_out in (False, True):
+            own = batch.filter(pc.equal(batch.column("held_out"), held_out))
+            for _, texts in _batches(own.column("text").to_pylist()):
+                keys, counts = np.unique(windows(texts, ORDER + 1)[0], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"string": pa.array(keys.astype(np.int64)), "n": pa.array(counts),
+                                                  "learnt": pa.array(counts * (not held_out))})
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Columns of ``batches`` in large runs; strings with the same three bytes before the last stay together."""
+    held, size, enough = [], 0, CHUNK
+    for batch in batches:
+        held.append([batch.column(c).to_numpy() for c in ("string", "n", "learnt")])
+        size += len(batch)
+        if size >= enough:
+            whole = [np.concatenate(c) for c in zip(*held)]
+            middle = whole[0] & _MIDDLE
+            cut = int(np.searchsorted(middle, middle[-1]))
+            if cut:
+                yield tuple(c[:cut] for c in whole)
+            held, size = [[c[cut:] for c in whole]], size - cut
+            enough = max(CHUNK, 2 * size)
+    if size:
+        yield tuple(np.concatenate(c) for c in zip(*held))
+
+
+def _chances(short):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strings, n, learnt in _groups(batches):
+            keys, known = strings.astype(np.uint64), learnt > 0
+            trie = ContextTrie(short.value | suffix_counts(keys[known], learnt[known], range(SHORT + 1, ORDER + 1)))
+            yield pa.RecordBatch.from_pydict({"string": pa.array(strings), "n": pa.array(n),
+                                              "chance": pa.array(trie.log10_chances(keys))})
+    return run
+
+
+_MIDDLE = (1 << 8 * (SHORT + 2)) - (1 << 8)
+
+
+def string_chances(docs: DataFrame) -> DataFrame:
+    """Every string of ``ORDER + 1`` bytes in ``docs`` (text, held_out): string, n and chance.
+
+    ``n`` counts it in all texts; ``chance`` is the log10 chance of its last byte after the
+    others, learnt from the rows that are not held out; without any it is uniform. All
+    contexts of more than ``SHORT`` bytes that a chance depends on end in the same bytes, so
+    they meet in one task.
+    """
+    strings = saved(docs.select("text", "held_out").mapInArrow(_string_counts, "string long, n long, learnt long")
+                    .groupBy("string").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")), "strings")
+    ends = (strings.where("learnt > 0").groupBy(F.col("string").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("string"))
+            .agg(F.sum("learnt").alias("n")).toArrow())
+    short = suffix_counts(ends.column("string").to_numpy().astype(np.uint64), ends.column("n").to_numpy(), range(SHORT + 1))
+    middle = F.col("string").bitwiseAND(_MIDDLE)
+    return saved(strings.repartition(middle).sortWithinPartitions(middle).mapInArrow(
+        _chances(docs.sparkSession.sparkContext.broadcast(short)), "string long, n long, chance double"), "chances")
+
+
+def _frequent(chances: DataFrame) -> Column:
+    """Condition for the most frequent strings, ``MOST_STRINGS`` at most."""
+    step = F.floor(F.log2("n") * 4)
+    held, least = 0, 4 * 64
+    for row in chances.groupBy(step.alias("step")).agg(F.count("*").alias("strings")).orderBy(F.desc("step")).collect():
+        held += row.strings
+        if held > MOST_STRINGS:
+            break
+        least = row.step
+    return step >= least
+
+
+def _scored(chances, frequent, end_count: int):
+    """Sums over the strings and words that ``chances`` and ``frequent`` have; the others are returned."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known = model.value, frequent.value
+        (keys, logs_of), known = chances.value, frequent.value
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -213,11 +260,16 @@ def _scored(model, frequent, end_count: int):
                     sums.append(sum(filter(None, logs)) + np.log10(end_count + 0.5))
                     counts.append(len(words))
                     rare.append(rest)
+                strings, starts = windows(part, ORDER + 1)
+                place = keys.find(strings)
+                missed = np.flatnonzero(place < 0)
+                cuts = np.searchsorted(missed, np.append(starts, len(strings))).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "row": pa.array(range(row, row + len(part)), pa.int64()), "doc_id": ids[at:at + len(part)],
                     "held_out": train[at:at + len(part)], "n_words": pa.array(counts, pa.int64()),
                     "logs": pa.array(sums, pa.float64()), "rare": pa.array(rare, pa.list_(pa.binary())),
-                    "score": pa.array(trie.log10_texts(part), pa.float64())})
+                    "strings": pa.ListArray.from_arrays(cuts, strings[missed].astype(np.int64)),
+                    "score": pa.array(np.add.reduceat(np.where(place < 0, 0, logs_of[place]), starts), pa.float64())})
                 row += len(part)
     return run
 
@@ -228,13 +280,17 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     Returns for each row doc_id, held_out, n_tokens (words and one end), n_known (tokens that
     training texts have), train_tokens, base_score (log10 probability of lower-cased words,
     each count raised by a half) and score (log10 probability of the text by the context
-    trie). A NULL text is empty: one end. Repeated rows are learnt and scored each. Words
-    too rare to be looked up inside tasks are joined with their counts.
+    trie). A NULL text is empty: one end. Repeated rows are learnt and scored each. Words and
+    strings too rare to be looked up inside tasks are joined with their counts and chances.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where(~F.col("held_out"))
-    model = spark.sparkContext.broadcast(train(training))
+    chances = string_chances(docs)
+    often = _frequent(chances)
+    known = chances.where(often).toArrow()
+    looked_up = spark.sparkContext.broadcast((Table(known.column("string").to_numpy().astype(np.uint64)),
+                                              np.append(known.column("chance").to_numpy(), 0.0)))
     counts = saved(count_words(training), "words")
     ends = training.count()
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -243,16 +299,19 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     held = counts.where(common).toArrow()  # at most MOST_FREQUENT words
     logs = np.log10(held.column("n").to_numpy() + 0.5).tolist()
     frequent = spark.sparkContext.broadcast(dict(zip(held.column("word").to_pylist(), logs)))
-    scored = saved(docs.mapInArrow(_scored(model, frequent, ends),
+    scored = saved(docs.mapInArrow(_scored(looked_up, frequent, ends),
                                    "row long, doc_id long, held_out boolean, n_words long, logs double, "
-                                   "rare array<binary>, score double"), "scored")
+                                   "rare array<binary>, strings array<long>, score double"), "scored")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.where(~common), "word", "left")
             .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
                                 F.count(F.when(F.col("n").isNull(), 1)).alias("unknown")))
+    others = (scored.select("row", F.explode("strings").alias("string")).join(chances.where(~often), "string")
+              .groupBy("row").agg(F.sum("chance").alias("other_chances")))
     n_tokens = F.col("n_words") + 1
     unknown = F.coalesce("unknown", F.lit(0)) + F.lit(0 if ends else 1)
     weight = float(np.log10(total + 0.5 * (kinds + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "strings").join(rare, "row", "left").join(others, "row", "left").select(
         "doc_id", "held_out", n_tokens.alias("n_tokens"), (n_tokens - unknown).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - n_tokens * F.lit(weight)).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - n_tokens * F.lit(weight)).alias("base_score"),
+        (F.col("score") + F.coalesce("other_chances", F.lit(0.0))).alias("score"))

@@ -30,25 +30,46 @@ def plain_chance(texts, context, symbol):
     return chance - math.log10(256 - len(ruled_out))
 
 
-def test_trie_equals_the_textbook(spark):
+def trie_of(texts):
+    strings, counts = np.unique(ppm.windows(texts, ppm.ORDER + 1)[0], return_counts=True)
+    return ppm.ContextTrie(ppm.suffix_counts(strings, counts, range(ppm.ORDER + 1)))
+
+
+def plain_score(texts, text):
+    line = b"\xff" * ppm.ORDER + text + b"\xff"
+    return sum(plain_chance(texts, line[i - ppm.ORDER:i], line[i]) for i in range(ppm.ORDER, len(line)))
+
+
+def test_trie_equals_the_textbook():
     texts = [b"abracadabra", b"abrakadabra", b"", b"cadaver \xc3\xa9", b"abba"]
-    trie = ppm.train(spark.createDataFrame([(t.decode(),) for t in texts], "text string"))
+    trie = trie_of(texts)
     for text in (b"abracadabra", b"zebra", b"", b"dabba\xc3\xa9"):
         line = b"\xff" * ppm.ORDER + text + b"\xff"
         wanted = [plain_chance(texts, line[i - ppm.ORDER:i], line[i]) for i in range(ppm.ORDER, len(line))]
         assert np.allclose(trie.log10_chances(ppm.windows([text], ppm.ORDER + 1)[0]), wanted)
-        assert np.isclose(trie.log10_texts([b"xx", text])[1], sum(wanted))
 
 
-def test_chances_add_up_to_one_in_a_pruned_trie(spark, monkeypatch):
-    monkeypatch.setattr(ppm, "MOST_STRINGS", 60)
-    trie = ppm.train(spark.createDataFrame([("the cat sat on the mat and the dog sat too " * 9,)], "text string"))
-    assert 0 < len(trie.levels[5].seen) <= 60
+def test_chances_add_up_to_one():
+    text = b"the cat sat on the mat and the dog sat too " * 9
+    trie = trie_of([text])
+    assert len(trie.levels[5].seen) == len({(b"\xff" * 5 + text + b"\xff")[i:i + 6] for i in range(len(text) + 1)})
     for context in (b"e cat", b" the ", b"xxthe", b"zzzzz"):
         key = int.from_bytes(context, "big") << 8
         assert np.isclose((10 ** trie.log10_chances(np.arange(key, key + 256, dtype=np.uint64))).sum(), 1)
 
 
+def test_scores_keep_every_string_whatever_its_share(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "MOST_STRINGS", 60)
+    monkeypatch.setattr(ppm, "CHUNK", 50)
+    texts = ["the cat sat on the mat and the dog sat too " * 9, "abracadabra", "a zebra sat", "", "cadaver é", "the dogma"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = [t.encode() for i, t in enumerate(texts) if i % 3 != 2]
+    for r in ppm.score(docs, F.expr("doc_id % 3 = 2")).collect():
+        assert math.isclose(r.score, plain_score(training, texts[r.doc_id].encode()), rel_tol=1e-9), texts[r.doc_id]
+    for r in ppm.score(docs, F.lit(True)).collect():
+        assert math.isclose(r.score, plain_score([], texts[r.doc_id].encode()), rel_tol=1e-9)
+
+
 def test_scores_of_odd_rows(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(ppm, "MOST_FREQUENT", 20)
     rows = ppm.score(odd_docs, F.expr(HELD_OUT)).collect()
