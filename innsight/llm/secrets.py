@@ -92,29 +92,37 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
     return best[n]
 
 
-def secret_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, int, int]]:
-    """Kind, start and end (code points) of each secret in ``text``, by start, then kind as in ``KINDS``.
-
-    Patterns are matched from left to right without overlap, each kind by itself. A value in
-    a credential's place that no pattern covers is a ``password`` if it is hard to guess.
-    """
-    if not text:
-        return []
-    spans = [("hex", *m.span()) for m in HEX.finditer(text)]
+def _matches(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int]]]:
+    """Matches of the patterns, and the values in a credential's place that they do not cover as a whole."""
+    spans, values = [("hex", *m.span()) for m in HEX.finditer(text)], []
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     low = text.lower()
     if any(name in low for name in NAMES):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         covered = sorted((a, b) for _, a, b in spans)
+        at = reach = 0  # matches seen so far, and where the last stretch of them ends
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             if m.lastindex == 3:
                 end = start + len(m[3].rstrip(".,;:!?)]}"))
-            if any(a < end and start < b for a, b in covered):
-                continue
-            if guess_cost(text[start:end], words) >= HARD_TO_GUESS:
-                spans.append(("password", start, end))
+            while at < len(covered) and covered[at][0] <= max(reach, start):
+                at, reach = at + 1, max(reach, covered[at][1])
+            if reach < end:
+                values.append((start, end))
+    return spans, values
+
+
+def secret_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, int, int]]:
+    """Kind, start and end (code points) of each secret in ``text``, by start, then kind as in ``KINDS``.
+
+    Patterns are matched from left to right without overlap, each kind by itself. A value in
+    a credential's place that patterns do not cover as a whole is a ``password`` if it is hard to guess.
+    """
+    if not text:
+        return []
+    spans, values = _matches(text)
+    spans += [("password", a, b) for a, b in values if guess_cost(text[a:b], words) >= HARD_TO_GUESS]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
