@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.components import saved
-from innsight.llm.texts import count_words
+from innsight.llm.texts import split_words
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -26,7 +27,6 @@ NAMES = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "api", "cr
 KINDS = ("assign", "access", "hex", "password")
 
 KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
-MOST_WORDS = 1 << 15  # a dictionary word holds at least one in this many words of the corpus
 LONGEST_WORD = 24
 LONGEST_UNIT = 8  # of a repeat
 NEXT_SPAN = math.log10(2)  # what each further span costs, for its place
@@ -126,13 +126,35 @@ def secret_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, i
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def common_words(docs: DataFrame) -> dict[str, float]:
-    """Lower-case words of a-z that hold at least one in ``MOST_WORDS`` words of all ``docs``: log10 rank."""
-    counts = saved(count_words(docs), "words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    held = counts.where((F.col("n") >= total / MOST_WORDS) & F.col("word").cast("string").rlike("^[a-z]{3,}$"))
-    ranked = [bytes(r.word).decode() for r in held.orderBy(F.desc("n"), "word").collect()]  # MOST_WORDS at most
-    return {word: math.log10(rank + 1) for rank, word in enumerate(ranked, 1)}
+def _words_and_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word counts, and with a count of 0 all parts of credential values that could be words."""
+    for batch in batches:
+        counts: Counter[bytes] = Counter()
+        parts: set[bytes] = set()
+        for text in batch.column("text").to_pylist():
+            counts.update(split_words(text))
+            for start, end in _matches(text or "")[1]:
+                for letters in re.findall("[a-z]{3,}", text[start:end].lower()):
+                    parts.update(letters[a:b].encode() for a in range(len(letters) - 2)
+                                 for b in range(a + 3, min(a + LONGEST_WORD, len(letters)) + 1))
+        for words, numbers, asked in ((list(counts), list(counts.values()), False), (list(parts), [0] * len(parts), True)):
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.binary()), "n": pa.array(numbers, pa.int64()),
+                                              "asked": pa.array([asked] * len(words), pa.bool_())})
+
+
+def value_words(docs: DataFrame) -> dict[str, float]:
+    """Words of a-z in all ``docs`` (text) that are part of a credential value: log10 rank among all such words.
+
+    Words that occur equally often share their middle rank.
+    """
+    counts = docs.select("text").mapInArrow(_words_and_parts, "word binary, n long, asked boolean")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
+    words = saved(counts.where((F.col("n") > 0) & F.col("word").cast("string").rlike("^[a-z]{3,}$")), "words")
+    ranks, before = {}, 0
+    for row in words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect():
+        ranks[row.n] = math.log10(before + (row.words + 1) / 2 + 1)
+        before += row.words
+    return {bytes(r.word).decode(): ranks[r.n] for r in words.where("asked").collect()}
 
 
 def _scan(words, redact: bool):
@@ -171,14 +193,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Words that are cheap to guess are learnt from the texts themselves. NULL and empty texts
     have no spans; repeated rows are scanned each.
     """
-    words = docs.sparkSession.sparkContext.broadcast(common_words(docs))
+    words = docs.sparkSession.sparkContext.broadcast(value_words(docs))
     return docs.select("doc_id", "text").mapInArrow(
         _scan(words, False), "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with a mark in place of each secret in ``text``; all columns and rows stay."""
-    words = docs.sparkSession.sparkContext.broadcast(common_words(docs))
+    words = docs.sparkSession.sparkContext.broadcast(value_words(docs))
     return docs.mapInArrow(_scan(words, True), docs.schema)
 
 
