@@ -1,7 +1,7 @@
 """Benchmark decontamination: finds passages of benchmark items in documents.
 
 An item is compared with windows of a document that have as many five-word shingles as the
-item. Each window gets a SimHash fingerprint; a multi-index table over blocks of the items'
+item; a document with fewer is compared as a whole. Each window gets a SimHash fingerprint; a multi-index table over blocks of the items'
 fingerprints returns every item within ``RADIUS`` bits, and the exact weighted similarity
 of the two shingle collections decides. A window can only reach the wanted similarity if
 enough of its shingles occur in the benchmark at all, so others are passed over first.
@@ -123,7 +123,14 @@ class BenchmarkIndex:
         owner, begins = np.repeat(np.arange(len(docs)), sizes), np.cumsum(sizes) - sizes
         hit = np.append(0, np.cumsum(self.known.find(hashes) >= 0))
         sums = np.append(np.uint64(0), np.cumsum(mix(hashes)))
+        known = hit[begins + sizes] - hit[begins]
         for size, (ids, items, _, _) in self.sizes.items():
+            for doc in np.flatnonzero((sizes < size) & (known >= size * self.least)):
+                whole = hashes[begins[doc]:begins[doc] + sizes[doc]]
+                for i in self._near(size, fingerprints(whole, np.array([0]), len(whole))[0]):
+                    score = similarity(whole, items[i])
+                    if score >= self.least and score > found[docs[doc]].get(ids[i], (0,))[0]:
+                        found[docs[doc]][ids[i]] = (score, 0, len(whole))
             first = np.arange(len(hashes) - size + 1)
             first = first[hit[first + size] - hit[first] >= size * self.least]
             first = first[owner[first] == owner[first + size - 1]]

@@ -13,11 +13,11 @@ def words_of(text):
 
 
 def plain_similarity(text, item):
-    """Best weighted similarity of any item-sized window."""
+    """Best weighted similarity of any item-sized window, or of the whole of a shorter text."""
     grams = lambda w: [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
     doc, own = grams(words_of(text)), Counter(grams(words_of(item)))
     size = own.total()
-    windows = (Counter(doc[i:i + size]) for i in range(len(doc) - size + 1))
+    windows = (Counter(doc[i:i + size]) for i in range(max(len(doc) - size, 0) + 1))
     return max(((w & own).total() / (w | own).total() for w in windows), default=0) if size else 0
 
 
@@ -56,6 +56,8 @@ def test_passages_equal_plain_search(spark, odd_docs, no_docs):
         if i % 4 == 2:
             text = text[:len(text) // 2]
         docs.append((100 + i, prose(draw, draw.randint(0, 50)) + ".\n" + ", ".join(text).upper() + "! " + prose(draw, 9)))
+    docs += [(200 + i, " ".join(t.split()[:-4])) for i, t in items[:25]]
+    assert sum(plain_similarity(t, items[d - 200][1]) >= 0.8 for d, t in docs[80:]) > 10
     table = odd_docs.unionByName(spark.createDataFrame(docs, "doc_id long, text string"), allowMissingColumns=True)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id): round(r.similarity, 9) for r in find_passages(table, benchmark).collect()}
