@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 
@@ -33,7 +33,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[starts[0]:starts[-1]], starts - starts[0]
 
 
-def word_spans(data: np.ndarray, starts: np.ndarray, separators: np.ndarray = _SPACE
+def word_spans(data: np.ndarray, starts: np.ndarray, separators: np.ndarray = SPACE
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the number of the first word of each text.
 

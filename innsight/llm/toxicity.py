@@ -4,7 +4,8 @@ Words are compared by the letter triples they share, in order but with gaps; the
 triple is spread, the less it counts. Insults with letters inserted, left out or changed
 endings so stay close to the plain ones. The kernel is approximated through landmark words
 (Nyström), which turns the trained machine into one weight per triple, and scoring a corpus
-into table look-ups. A text is as toxic as its worst word.
+into table look-ups. Neighbouring words are judged joined as well: pairs, and runs of very short words,
+which insults become when they are spaced out. A text is as toxic as the worst of these.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.texts import split_words, text_bytes, word_spans
+from innsight.llm.texts import SPACE, span_hashes, split_words, text_bytes, word_spans
 
 MOST_DOCS = 6000  # labelled documents to learn from
 LONGEST_DOC = 20_000  # characters of a document to learn from; all lengths are scored
@@ -27,6 +28,9 @@ DECAY = 0.6  # weight of a triple for each place it spans
 GAPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))  # places of the second and third letter
 PENALTY = 1e-3
 LETTERS = 64
+VERY_SHORT = (1, 2)  # bytes of words that are joined in runs
+TEXTS_AT_ONCE = 512
+LEARNT_AT_ONCE = 32
 
 _KIND = np.full(256, 28, np.int32)  # other signs
 _KIND[128:] = 29 + (np.arange(128, 256) & 31)
@@ -42,7 +46,7 @@ def _spread(sizes: np.ndarray) -> np.ndarray:
 def word_scores(data: np.ndarray, first: np.ndarray, end: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Product of each word's normalised triples with ``weights`` (one for each triple of letter kinds)."""
     kinds = np.append(_KIND[data], np.zeros(4, np.int32))
-    n, total = len(data), np.zeros(len(first))
+    n, total = len(data), np.zeros(np.shape(end))
     for near, far in GAPS:
         triples = (kinds[:n] * LETTERS + kinds[near:n + near]) * LETTERS + kinds[far:n + far]
         sums = np.zeros(n + 1)
@@ -51,6 +55,35 @@ def word_scores(data: np.ndarray, first: np.ndarray, end: np.ndarray, weights: n
     return total / _spread(end - first)
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts without white space, where each word starts in them, and where what starts there ends.
+
+    That is, by row: the word, it and the next one, and the runs of very short words from it
+    on. Nothing crosses texts. The last array numbers the first word of each text.
+    """
+    first, end, begins = word_spans(data, starts)
+    sizes, n = end - first, len(first)
+    letters = data[~SPACE[data]]
+    stops = np.cumsum(sizes)
+    opens = np.zeros(n + 1, bool)
+    opens[begins] = True
+    words = np.arange(n)
+    ends = [stops, stops[np.where(opens[1:], words, np.minimum(words + 1, n - 1))]]
+    for most in VERY_SHORT:
+        cuts = np.flatnonzero(opens | np.append(sizes > most, True))
+        last = cuts[np.searchsorted(cuts, words + 1)] - 1
+        ends.append(stops[np.where(sizes <= most, last, words)])
+    return letters, stops - sizes, np.stack(ends), begins
+
+
+def _joined(text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The letters of a text in lower case, start and end of neighbouring words joined, and their hashes."""
+    letters, first, ends, _ = joined_words(*text_bytes(pa.array([text], pa.string())))
+    held = letters.tobytes().lower()
+    spans = np.concatenate([np.stack([first, end], axis=1)[end > ends[0]] for end in ends[1:]])
+    return held, spans, span_hashes(np.frombuffer(held, np.uint8), spans[:, 0], spans[:, 1])
+
+
 def triples_of(word: bytes) -> np.ndarray:
     """The normalised vector of one word's triples."""
     kinds, out = _KIND[np.frombuffer(word, np.uint8)], np.zeros(LETTERS ** 3, np.float32)
@@ -89,9 +122,12 @@ class Model:
         self.middle = np.log(1 / rate - 1)
         if not 0 < toxic.sum() < len(toxic):
             return
-        bags = [sorted({w for w in split_words(t) if len(w) > 2}) for t in texts]
-        bad = Counter(w for bag, t in zip(bags, toxic) if t for w in bag)
-        good = Counter(w for bag, t in zip(bags, toxic) if not t for w in bag)
+        often = self._often_joined([t for t, y in zip(texts, toxic) if y])
+        bad, good = Counter(), Counter()
+        for text, y in zip(texts, toxic):
+            letters, spans, hashes = _joined(text)
+            kept = {letters[a:b] for a, b in spans[np.isin(hashes, often)].tolist()}
+            (bad if y else good).update(w for w in kept.union(split_words(text)) if len(w) > 2)
         excess = {w: (n / toxic.sum() - good[w] / (len(toxic) - toxic.sum())) * np.sqrt(n) for w, n in bad.items()}
         chosen = Counter({w: bad[w] for w in sorted(excess, key=lambda w: (-excess[w], w))[:LANDMARKS * 2]
                           if bad[w] > 2 * good[w] and excess[w] > 0})
@@ -101,11 +137,30 @@ class Model:
             if not chosen or not ordinary:
                 return
             self._fit(chosen, ordinary)
-            worst = [max(zip(_score_words(bag, self.weights), bag), default=(0, b"")) for bag in bags]
+            worst = [found for at in range(0, len(texts), LEARNT_AT_ONCE)
+                     for found in self._worst(*text_bytes(pa.array(texts[at:at + LEARNT_AT_ONCE], pa.string())))]
             chosen = Counter(w for (s, w), t in zip(worst, toxic) if t and s + self.bias > 0) or chosen
-            ordinary = sorted({*ordinary, *(w for (s, w), t in zip(worst, toxic) if not t and w)} - chosen.keys())
+            ordinary = sorted({*ordinary, *(w for (s, w), t in zip(worst, toxic) if not t and len(w) > 2)} - chosen.keys())
         self._set_curve(np.array([s for s, _ in worst]) + self.bias, toxic)
 
+    @staticmethod
+    def _often_joined(texts: list[str]) -> np.ndarray:
+        """Hashes of the joined words that more than two of ``texts`` have."""
+        hashes, n = np.unique(np.concatenate([np.unique(_joined(t)[2]) for t in texts]), return_counts=True)
+        return hashes[n > 2]
+
+    def _worst(self, data: np.ndarray, starts: np.ndarray) -> list[tuple[float, bytes]]:
+        """The highest score in each text without the bias, and the letters that have it."""
+        letters, first, ends, begins = joined_words(data, starts)
+        out = [(0.0, b"")] * (len(starts) - 1)
+        scores = word_scores(letters, first, ends, self.weights)
+        for text in np.flatnonzero(np.diff(begins)).tolist():
+            own = scores[:, begins[text]:begins[text + 1]]
+            row, word = np.unravel_index(own.argmax(), own.shape)
+            at = begins[text] + word
+            out[text] = float(own[row, word]), letters[first[at]:ends[row, at]].tobytes().lower()
+        return out
+
     def _fit(self, chosen: Counter, ordinary: list[bytes]) -> None:
         marks = [w for w, _ in chosen.most_common(LANDMARKS // 2)]
         marks += ordinary[::max(1, len(ordinary) * 2 // LANDMARKS)][:LANDMARKS // 2]
@@ -131,11 +186,11 @@ class Model:
 
     def scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Score from 0 to 1 of each text (``text_bytes``); texts without words get the lowest word score."""
-        first, end, begins = word_spans(data, starts)
+        letters, first, ends, begins = joined_words(data, starts)
         worst = np.full(len(starts) - 1, -1.0)
         held = np.flatnonzero(np.diff(begins))
         if len(held):
-            worst[held] = np.maximum.reduceat(word_scores(data, first, end, self.weights), begins[held]) + self.bias
+            worst[held] = np.maximum.reduceat(word_scores(letters, first, ends, self.weights).max(axis=0), begins[held]) + self.bias
         return 1 / (1 + np.exp(np.clip(self.middle - self.slope * worst, -30, 30)))
 
 
@@ -156,11 +211,11 @@ def _scored(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            for at in range(0, len(texts), 512):
-                scores = model.value.scores(*text_bytes(texts[at:at + 512]))
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                scores = model.value.scores(*text_bytes(texts[at:at + TEXTS_AT_ONCE]))
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[at:at + 512].cast(pa.int64()),
-                    "held_out": batch.column("held_out")[at:at + 512], "score": pa.array(scores, pa.float64())})
+                    "doc_id": batch.column("doc_id")[at:at + TEXTS_AT_ONCE].cast(pa.int64()),
+                    "held_out": batch.column("held_out")[at:at + TEXTS_AT_ONCE], "score": pa.array(scores, pa.float64())})
     return run
 
 

@@ -43,6 +43,33 @@ def test_held_out_sentences_and_disguised_words():
     assert not judge(["", "music", "the bridge towards houses", None]).any()
 
 
+def test_spaced_words_and_phrases():
+    draw = random.Random(3)
+    train = sentences(draw, 300)
+    model = Model([t for t, _ in train], np.array([y for _, y in train]) > 0)
+    judge = lambda texts: model.scores(*text_bytes(pa.array(texts))) >= 0.5
+    assert judge(["you are a n i t w i t today", "what a block head", "such a d im wi tt ed idea"]).all()
+    assert not judge(["a b c d e f g", "n i t", "nit", "it is up to us"]).any()
+
+
+def test_phrases_that_insult_only_as_a_whole():
+    draw = random.Random(4)
+
+    def phrases(n):
+        for text, rude in sentences(draw, n):
+            for word in RUDE:
+                text = text.replace(word, "get lost")
+            words = text.split()
+            if not rude:
+                words.insert(draw.randrange(13), draw.choice(["get", "lost", "music"]))
+            yield " ".join(words), rude
+
+    train, test = list(phrases(300)), list(phrases(200))
+    model = Model([t for t, _ in train], np.array([y for _, y in train]) > 0)
+    found = model.scores(*text_bytes(pa.array([t for t, _ in test]))) >= 0.5
+    assert (found == np.array([y for _, y in test])).mean() > 0.98
+
+
 def test_tables_of_odd_rows(spark, odd_docs, no_docs):
     held_out = F.lit(False)
     labels = spark.createDataFrame([(5, 1), (5, 1), (7, 0), (2, None), (None, 1), (77, 0)], "doc_id long, toxic int")
