@@ -22,7 +22,8 @@ from innsight.llm.texts import mix, span_hashes, text_bytes, word_spans
 
 SHINGLE = 5
 BLOCKS = 8  # of 8 bits each
-RADIUS = 2 * BLOCKS - 1  # of so many differing bits, some block has at most one
+RADIUS = 3 * BLOCKS - 1  # of so many differing bits, some block has at most two
+BALL = [v for v in range(256) if v.bit_count() <= 2]
 MOST_ITEMS = 100_000  # benchmark items held by tasks at once; more take further passes
 DOCS_AT_ONCE = 256
 
@@ -89,20 +90,19 @@ class BenchmarkIndex:
 
     @staticmethod
     def _table(prints: np.ndarray) -> list[list[np.ndarray]]:
-        """For each block and value, the fingerprints whose block differs from it in at most one bit."""
-        ball = np.array([0, *(1 << b for b in range(8))])
+        """For each block and value, the fingerprints whose block differs from it in at most two bits."""
         out = []
         for block in range(BLOCKS):
-            keys = (prints >> np.uint64(8 * block)).astype(np.int64)[:, None] & 255 ^ ball
+            keys = (prints >> np.uint64(8 * block)).astype(np.uint8)[:, None] ^ np.array(BALL, np.uint8)
             order = np.argsort(keys, axis=None, kind="stable")
             cuts = np.searchsorted(keys.ravel()[order], np.arange(1, 256))
-            out.append(np.split(order // len(ball), cuts))
+            out.append(np.split((order // len(BALL)).astype(np.int32), cuts))
         return out
 
     def _near(self, size: int, mark: np.uint64) -> np.ndarray:
         _, _, prints, table = self.sizes[size]
-        some = np.unique(np.concatenate([table[b][int(mark) >> 8 * b & 255] for b in range(BLOCKS)]))
-        return some[np.bitwise_count(prints[some] ^ mark) <= RADIUS]
+        some = np.concatenate([table[b][int(mark) >> 8 * b & 255] for b in range(BLOCKS)])
+        return np.unique(some[np.bitwise_count(prints[some] ^ mark) <= RADIUS])
 
     def find(self, column: pa.Array) -> list[dict[int, tuple[float, int, int]]]:
         """For each text, the items found in it: similarity, first shingle and number of shingles."""

@@ -40,9 +40,11 @@ def test_table_returns_everything_within_the_radius():
     index = BenchmarkIndex([(i, prose(draw, 12)) for i in range(300)], 0.8)
     prints = index.sizes[8][2]
     for _ in range(300):
-        mark = int(prints[draw.randrange(300)]) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 17)))
+        mark = int(prints[draw.randrange(300)]) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 26)))
         near = np.flatnonzero(np.bitwise_count(prints ^ np.uint64(mark)) <= RADIUS)
         assert set(index._near(8, np.uint64(mark)).tolist()) == set(near.tolist())
+    for item in range(300):  # windows of similarity 0.8 can be that far away
+        assert item in index._near(8, prints[item] ^ np.uint64(sum(1 << b for b in draw.sample(range(64), 23))))
 
 
 def test_passages_equal_plain_search(spark, odd_docs, no_docs):
