@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import (
-    decontamination, packing, ppm, quality, repeats, secrets, simhash, token_files, toxicity, url_templates,
+    decontamination, packing, ppm, quality, repeats, runs, secrets, simhash, token_files, toxicity, url_templates,
 )
 from innsight.session import run_folder
 from innsight.sources.tables import read_table
@@ -99,3 +99,16 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     return repeats.without_repeats(read_table(spark, root, "documents")).select(
         "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in ``docs``: how many, the one with the most periods, and digests of all and of what is left."""
+    found = runs.find_runs(docs)
+    more = lambda a, b: a["length"] * b["period"] < b["length"] * a["period"]
+    top = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
