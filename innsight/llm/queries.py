@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import (
-    decontamination, packing, ppm, quality, repeats, runs, secrets, simhash, token_files, toxicity, url_templates,
+    chat, decontamination, packing, ppm, quality, repeats, runs, secrets, simhash, token_files, toxicity, url_templates,
 )
 from innsight.session import run_folder
 from innsight.sources.tables import read_table
@@ -112,3 +112,23 @@ def document_runs(docs: DataFrame) -> DataFrame:
         F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_examples(turns: DataFrame) -> DataFrame:
+    """Training examples of all conversations in ``turns``, read back: counts and digests of what they say and teach.
+
+    A digest needs its whole conversation in one place, so turns are brought together once, at the start.
+    """
+    examples = chat.reply_examples(turns.repartition("conv_id"))
+    parts = examples.groupBy("conv_id", "part").agg(
+        F.max_by("text", "last").alias("text"), F.sum(F.length("text")).alias("chars"), F.count("*").alias("examples"),
+        F.sort_array(F.collect_list(F.struct("last", chat.learnt_from(examples).alias("text")))).alias("learnt"))
+    marks = F.length("text") - F.length(F.replace("text", F.lit(chat.START), F.lit("")))
+    joined = lambda column: F.array_join(F.transform("parts", lambda p: p[column]), "")
+    whole = parts.groupBy("conv_id").agg(
+        F.sum(marks / len(chat.START)).cast("long").alias("n_turns"), F.sum("chars").alias("formatted_chars"), F.sum("examples").alias("examples"),
+        F.sort_array(F.collect_list(F.struct("part", chat.said_in(F.col("text")).alias("said"), F.array_join("learnt.text", "").alias("learnt"))))
+        .alias("parts"))
+    return whole.select(
+        "conv_id", "n_turns", F.sha2(joined("said"), 256).alias("turns_sha256"), F.length(joined("learnt")).cast("long").alias("loss_chars"),
+        F.sha2(joined("learnt"), 256).alias("loss_sha256"), "formatted_chars", "examples")
