@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import (
-    chat, decontamination, packing, ppm, quality, repeats, runs, secrets, simhash, token_files, toxicity, url_templates,
+    chat, decontamination, filter_audit, packing, ppm, quality, repeats, runs, secrets, simhash, token_files, toxicity, url_templates,
 )
+from innsight.llm.components import saved
 from innsight.session import run_folder
 from innsight.sources.tables import read_table
 
@@ -132,3 +137,38 @@ def conversation_examples(turns: DataFrame) -> DataFrame:
     return whole.select(
         "conv_id", "n_turns", F.sha2(joined("said"), 256).alias("turns_sha256"), F.length(joined("learnt")).cast("long").alias("loss_chars"),
         F.sha2(joined("learnt"), 256).alias("loss_sha256"), "formatted_chars", "examples")
+
+
+_NOT_CAPITALS = bytes(c for c in range(256) if not 65 <= c <= 90)
+_SYMBOLS = re.compile(rb"[#$%&*|]")
+
+
+def _text_failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text in batch.column("text"):
+            text = text.as_py() or ""
+            data = text.encode()
+            words = data.split()
+            rows.append((len(words) < 200, 100 * len(set(words)) < 50 * len(words),
+                         100 * len(data.translate(None, _NOT_CAPITALS)) > 2 * len(text), bool(_SYMBOLS.search(data)),
+                         hashlib.sha256(data).digest()))
+        columns = [pa.array(c) for c in zip(*rows)] or [pa.array([], t) for t in [pa.bool_()] * 4 + [pa.binary()]]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("source"), *columns],
+                                         ["doc_id", "part", *"ABCD", "digest"])
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, in all orders: few words (A), repeated words (B), capitals (C), symbols (D), copies (E).
+
+    A copy is a text that a smaller doc_id has as well. The first of each text is found by
+    aggregation and looked up by its doc_id, so a text with many copies burdens no task.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    judged = saved(docs.mapInArrow(_text_failures, "doc_id long, part string, A boolean, B boolean, C boolean, D boolean, digest binary"),
+                   "filter-verdicts")
+    first = judged.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    verdicts = judged.join(first, ["doc_id", "digest"], "left").join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(verdicts.withColumn("E", F.col("first").isNull()), "ABCDE", ["good", "toxic"])
