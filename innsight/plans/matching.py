@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.operators import matching as mt
+from innsight.operators.nearest import nearest
 from innsight.plans import inputs
+from innsight.sources.tables import read_table
 
 
 def hotel_weather_match(spark: SparkSession, root: str) -> DataFrame:
@@ -42,3 +44,10 @@ def hotel_daily_weather(spark: SparkSession, root: str) -> DataFrame:
     """Per cleansed hotel and day: readings at the hotel's best match precision, the
     warm ones, and their lowest and highest temperatures."""
     return mt.daily_weather(inputs.cleansed_hotels(spark, root), inputs.readings(spark, root))
+
+
+def hotel_nearest_station(spark: SparkSession, root: str) -> DataFrame:
+    """The weather station nearest to each position of a cleansed hotel, whatever geohash cells they are in."""
+    hotels = inputs.cleansed_hotels(spark, root).select("id", "latitude", "longitude").distinct()
+    found = nearest(hotels, read_table(spark, root, "weather"))
+    return found.withColumnsRenamed({"place_lat": "station_lat", "place_lng": "station_lng"})
