@@ -33,7 +33,12 @@ def parse_date(c: str | Column) -> Column:
     Impossible dates (2017-02-30, 0000-00-00) and other layouts (2016/07/14) are
     NULL; far-future years such as 2161 are kept.
     """
-    text = F.trim(_col(c))
+    return exact_date(F.trim(_col(c)))
+
+
+def exact_date(c: str | Column) -> Column:
+    """As ``parse_date``, but spaces around the text make it unreadable too."""
+    text = _col(c)
     return F.when(text.rlike(DATE_LAYOUT), F.try_to_date(text, "yyyy-MM-dd"))
 
 

@@ -36,10 +36,20 @@ def body_text(body: str | Column = "body") -> Column:
     return F.make_valid_utf8(b.cast("string"))
 
 
+SEAL = "_seal"
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _listed(text: Column) -> Column:
-    """A body as the first of two items of a JSON array. JSON readers stop at the end of the first
-    value, and this way text after it, or a second value, breaks the array or changes its length."""
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
+    """A body as the first of two items of a JSON array, the second holding a hash of the body.
+
+    JSON readers stop at the end of the first value. This way text after it, or a second value,
+    breaks the array or changes its length, and a body that ends the array itself keeps the hash out.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), _seal(text), F.lit('"}]'))
 
 
 def decode_reading(body: str | Column = "body", alias: str = "reading") -> Column:
@@ -50,10 +60,11 @@ def decode_reading(body: str | Column = "body", alias: str = "reading") -> Colum
     number, so ``wthr_date`` is read with its JSON type and kept only if it is a string.
     """
     held = StructType([StructField(f.name, VariantType() if f.name in TEXT_FIELDS else f.dataType)
-                       for f in READING_SCHEMA.fields])
-    parsed = F.from_json(_listed(body_text(body)), ArrayType(held),
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    one = F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
+                       for f in READING_SCHEMA.fields] + [StructField(SEAL, StringType())])
+    text = body_text(body)
+    parsed = F.from_json(_listed(text), ArrayType(held), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    sealed = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[SEAL] == _seal(text))
+    one = F.when(sealed, F.get(parsed, F.lit(0)))
     fields = []
     for f in READING_SCHEMA.fields:
         value = one.getField(f.name)
@@ -80,7 +91,8 @@ def decode_problem(body: str | Column = "body") -> Column:
     items = F.try_parse_json(_listed(text))
     item = lambda k: F.variant_get(items, f"$[{k}]", "variant")
     v = item(0)
-    single = F.schema_of_variant(v).startswith("OBJECT") & item(1).isNotNull() & item(2).isNull()
+    sealed = F.try_variant_get(items, f"$[1].{SEAL}", "string") == _seal(text)
+    single = F.schema_of_variant(v).startswith("OBJECT") & sealed & item(2).isNull()
     expr = F.when(~F.is_valid_utf8(text), F.lit("invalid utf-8"))
     expr = expr.when(~F.coalesce(single, F.lit(False)), F.lit("not a json object"))
     for key in NUMBER_FIELDS:

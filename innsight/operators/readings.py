@@ -3,10 +3,10 @@ readings and month reads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions.dates import parse_date
+from innsight.functions.dates import exact_date, parse_date
 from innsight.functions.geohash import geohash
 from innsight.functions.messages import (READING_FIELDS, decode_problem,
                                          decode_reading, encode_json)
@@ -22,12 +22,38 @@ def with_reading_geohash(readings: DataFrame, name: str = "geohash_weather") ->
     return readings.withColumn(name, geohash("lat", "lng", 5))
 
 
+def has_any_field() -> Column:
+    """Whether a decoded message gave at least one of the eight fields."""
+    return F.coalesce(*[F.col(f).cast("string") for f in READING_FIELDS]).isNotNull()
+
+
 def distinct_readings(decoded: DataFrame) -> DataFrame:
     """Distinct decoded readings, dropping rows with all eight fields NULL.
     Messages published more than once collapse (map-side first)."""
-    fields = decoded.select(*READING_FIELDS)
-    any_value = F.coalesce(*[F.col(f).cast("string") for f in READING_FIELDS]).isNotNull()
-    return fields.where(any_value).distinct()
+    return decoded.select(*READING_FIELDS).where(has_any_field()).distinct()
+
+
+def checked_log(log: DataFrame) -> DataFrame:
+    """Every message with its decoded fields and ``problem``, why it cannot be decoded cleanly;
+    the body is kept only where there is one."""
+    decoded = log.select("seq_no", "partition_id", "enqueued_time", "body", decode_problem("body").alias("problem"),
+                         decode_reading("body").alias("_r"))
+    return decoded.select("seq_no", "partition_id", "enqueued_time", F.when(F.col("problem").isNotNull(), F.col("body")).alias("body"),
+                          "problem", *[F.col("_r").getField(f).alias(f) for f in READING_FIELDS])
+
+
+def late_messages(log: DataFrame, days: int = 3) -> DataFrame:
+    """Messages enqueued more than ``days`` calendar days after the date of their reading, with
+    the delay. Messages without a real date are left out; a reading published twice counts twice."""
+    decoded = decode_log(log, keep=("seq_no", "partition_id", "enqueued_time"))
+    delay = F.datediff(F.to_date("enqueued_time"), exact_date("wthr_date"))
+    return (decoded.select("seq_no", "partition_id", "enqueued_time", "wthr_date", delay.alias("delay_days"))
+            .where(F.col("delay_days") > days))
+
+
+def new_readings(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct decoded readings that ``stored`` does not hold yet, NULLs compared as equal."""
+    return distinct_readings(decoded).subtract(stored.select(*READING_FIELDS))
 
 
 def quarantine(log: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import parse_date
+from innsight.functions.geohash import prefix
 from innsight.functions.labels import stay_duration, stay_type, with_children
-from innsight.operators.matching import warm_pair_counts
+from innsight.operators.matching import CELL, warm_pair_counts
 
 HOTEL_OUTPUT = ("id", "name", "country", "city", "address", "latitude", "longitude", "geohash")
 PAIR_OUTPUT = ("geohash", "geohash_weather", "precision", "wthr_date", "avg_tmpr_c", "avg_tmpr_f")
@@ -225,3 +226,32 @@ def stay_weather_summary(valid: DataFrame, hotels: DataFrame, readings: DataFram
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("readings"),
                  F.coalesce(F.sum("_warm"), F.lit(0)).alias("warm_readings"),
                  F.min("_lo").alias("min_tmpr_c"), F.max("_hi").alias("max_tmpr_c")))
+
+
+def weather_days(hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per hotel id and month: days on which a reading in one of its 3-character cells holds a
+    Celsius average (``weather_days``), and days with one above 0 (``warm_days``).
+
+    Readings are first reduced to one row per cell and day, so neither repeated readings nor
+    repeated hotel rows count, and no hotel-reading pair is built.
+    """
+    day = parse_date("wthr_date")
+    days = (readings.where(day.isNotNull() & F.col("avg_tmpr_c").isNotNull())
+            .groupBy(prefix("geohash_weather", CELL).alias("_cell"), day.alias("_day"))
+            .agg(F.max(F.col("avg_tmpr_c") > 0.0).alias("_warm")))
+    cells = hotels.select(F.col("id").alias("hotel_id"), prefix("geohash", CELL).alias("_cell")).distinct()
+    return (cells.join(days, "_cell").groupBy("hotel_id", "_day").agg(F.max("_warm").alias("_warm"))
+            .groupBy("hotel_id", F.trunc("_day", "month").alias("month"))
+            .agg(F.count(F.lit(1)).cast("int").alias("weather_days"), F.count_if("_warm").cast("int").alias("warm_days")))
+
+
+def monthly_report(valid: DataFrame, hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """Valid bookings per hotel and month of check-in: their number, those with children, the stay
+    type most of them have (of equally frequent ones the first by code point), and the days of
+    the month with weather, and with warm weather, near the hotel (0 where none is known)."""
+    per_type = (with_stay_columns(valid).groupBy("hotel_id", F.trunc(parse_date("srch_ci"), "month").alias("month"), "stay_type")
+                .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce(F.col("srch_children_cnt") > 0, F.lit(False))).alias("_children")))
+    report = per_type.groupBy("hotel_id", "month").agg(
+        F.sum("_n").alias("bookings"), F.sum("_children").alias("with_children"),
+        F.min(F.struct((-F.col("_n")).alias("n"), "stay_type"))["stay_type"].alias("preferred_stay_type"))
+    return report.join(weather_days(hotels, readings), ["hotel_id", "month"], "left").fillna(0, ["weather_days", "warm_days"])

@@ -52,3 +52,23 @@ def upsert(target: DataFrame, delta: DataFrame,
     """
     cols = target.columns
     return delta.select(*cols).unionByName(unmatched(target, delta, keys).select(*cols))
+
+
+def differences(source: DataFrame, target: DataFrame, keys: Sequence[str] = ("id", "hotel_id")) -> DataFrame:
+    """Keys whose distinct rows in ``source`` and in ``target`` are not the same set: the keys,
+    ``status`` (``missing`` in the target, ``deleted`` from the source, or ``different``) and the
+    distinct rows on each side, ``export_rows`` and ``warehouse_rows``.
+
+    Rows are equal when all columns of ``source`` are, NULLs included. Both tables are laid end to end
+    and grouped, first by whole rows, where copies collapse before the shuffle, then by key;
+    nothing is joined, so a key with many versions on both sides makes no pairs.
+    """
+    told = lambda df, side: df.select(*source.columns, F.lit(side).alias("_target"))
+    rows = told(source, False).unionByName(told(target, True)).groupBy(*source.columns).agg(
+        F.max("_target").alias("_in_target"), (~F.min("_target")).alias("_in_source"))
+    counted = rows.groupBy(*keys).agg(
+        F.count_if("_in_source").alias("export_rows"), F.count_if("_in_target").alias("warehouse_rows"),
+        F.count_if(F.col("_in_source") & F.col("_in_target")).alias("_same"))
+    status = (F.when(F.col("warehouse_rows") == 0, "missing").when(F.col("export_rows") == 0, "deleted").otherwise("different"))
+    return counted.where((F.col("_same") < F.col("export_rows")) | (F.col("_same") < F.col("warehouse_rows"))).select(
+        *keys, status.alias("status"), "export_rows", "warehouse_rows")

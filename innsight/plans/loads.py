@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -89,7 +90,7 @@ def load_increment(spark: SparkSession, source_path: str, table: VersionedTable,
                    name: str = SOURCE, keys=KEYS,
                    lookback: dt.timedelta = dt.timedelta(0), ranges=ID_RANGES,
                    time_col: str = "date_time",
-                   advance_to: dt.datetime | None = None) -> LoadResult:
+                   advance_to: dt.datetime | None = None, mark_idle: bool = True) -> LoadResult:
     """Upsert the rows changed since the mark of ``name`` into ``table``, publish the
     merged rows as its new version and then advance the mark. After a failure at any
     point, the same call again gives the same table.
@@ -97,7 +98,8 @@ def load_increment(spark: SparkSession, source_path: str, table: VersionedTable,
     The new mark is the latest extracted time, or ``advance_to`` when given (for
     instance a clock reading taken before the extract); either way it never moves
     backwards. The extracted row count and latest time are gathered by an
-    observation on the write itself, so the delta is not scanned a second time.
+    observation on the write itself, so the delta is not scanned a second time. With
+    ``mark_idle`` a load that extracts nothing appends the old mark again.
     """
     mark = control.current(name)
     if mark is None:
@@ -112,7 +114,8 @@ def load_increment(spark: SparkSession, source_path: str, table: VersionedTable,
     path = table.publish(merged)
     stats = seen.get
     after = mk.next_mark(mark, advance_to if advance_to is not None else stats.get("latest"))
-    control.append(mk.mark_row(spark, name, after))
+    if mark_idle or stats.get("rows"):
+        control.append(mk.mark_row(spark, name, after))
     return LoadResult(mark, after, int(stats.get("rows", 0)), path)
 
 
@@ -138,6 +141,29 @@ def booking_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(result.table_path)
 
 
+def successive_loads(exports: Iterable[DataFrame], source_path: str, table: VersionedTable,
+                     control: ControlTable) -> list[LoadResult]:
+    """Load ``exports`` one after another into ``table``.
+
+    Each replaces the staged source table, its rows since the mark replace the table's rows of
+    the same keys, and the next load continues from the mark that this one left. Readers find
+    the table at the same place after every load. One mark is appended for each load that
+    extracted rows. A source without a mark is loaded from its beginning.
+    """
+    seed_marks(table.spark, control, [SOURCE])
+    results = []
+    for export in exports:
+        stage_bookings_table(export, source_path)
+        results.append(load_increment(table.spark, source_path, table, control, mark_idle=False))
+    return results
+
+
+def warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings that the export and the freshly loaded warehouse table don't hold alike."""
+    loaded = booking_incremental_load(spark, root)
+    return up.differences(read_table(spark, root, "bookings"), loaded, KEYS)
+
+
 def incremental_load_lookback(spark: SparkSession, root: str) -> DataFrame:
     """As the load by mark, but re-extracting from 45 days before the mark so that
     rows saved late are still caught."""

@@ -8,10 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.functions.labels import stay_duration, stay_type
+from innsight.operators import bookings as bk
 from innsight.operators import stays as st
-from innsight.plans import inputs
+from innsight.plans import inputs, loads
 from innsight.session import run_folder
-from innsight.sources.tables import read_table
+from innsight.sources.tables import read_table, with_position
 
 
 def bookings_with_hotels(spark: SparkSession, root: str) -> DataFrame:
@@ -75,6 +76,15 @@ def stay_report_as_written(spark: SparkSession, root: str) -> DataFrame:
     return stay_report_frame(spark, root, "as_written")
 
 
+def hotel_monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel and month of check-in: valid bookings, families, preferred stay type and days
+    with weather near the hotel. The warehouse is loaded first and the bookings validated among its
+    rows; the report is saved as a table and read back."""
+    loaded = with_position(loads.booking_incremental_load(spark, root))
+    report = st.monthly_report(bk.valid_first_rows(loaded), inputs.cleansed_hotels(spark, root), inputs.readings(spark, root))
+    return save_report(spark, report, "hotel_monthly_report")
+
+
 def _type_counts(spark: SparkSession, root: str, bands: str) -> DataFrame:
     return st.stay_type_counts(inputs.valid_bookings(spark, root),
                                inputs.cleansed_hotels(spark, root),

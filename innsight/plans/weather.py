@@ -6,14 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.functions.messages import READING_FIELDS, decode_problem
+from innsight.functions.messages import READING_FIELDS
 from innsight.operators import bookings as bk
 from innsight.operators import readings as rd
 from innsight.plans import inputs
-from innsight.session import run_folder
+from innsight.session import checkpoint_root, run_folder
 from innsight.sources import message_log
 from innsight.sources.tables import POSITION, read_table
 
@@ -62,14 +62,25 @@ def decoded_log(spark: SparkSession, root: str, since: dt.datetime | None = None
     return rd.decode_log(log, keep)
 
 
+def replay_log(log: DataFrame, readings_path: str) -> dict[str, int]:
+    """Decode and geohash every message of ``log`` into a table at ``readings_path``. The numbers
+    of messages and of decoded ones (any field present) are counted while it is written, returned,
+    and kept in a small ``_counts`` table beside it."""
+    seen = Observation("replay")
+    decoded = rd.with_reading_geohash(rd.decode_log(log)).observe(
+        seen, F.count(F.lit(1)).alias("messages"), F.count(F.when(rd.has_any_field(), 1)).alias("decoded"))
+    decoded.write.parquet(readings_path)
+    counts = seen.get
+    log.sparkSession.createDataFrame([(counts["messages"], counts["decoded"])], "messages bigint, decoded bigint") \
+        .coalesce(1).write.parquet(readings_path.rstrip("/") + "_counts")
+    return counts
+
+
 def weather_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Every message from the earliest, decoded and geohashed. The numbers of
-    messages and of decoded ones (any field present) are observed as
-    ``weather_replay_counts`` while the result is computed, without an extra scan."""
-    decoded = rd.with_reading_geohash(decoded_log(spark, root))
-    any_field = F.coalesce(*[F.col(f).cast("string") for f in READING_FIELDS]).isNotNull()
-    return decoded.observe("weather_replay_counts", F.count(F.lit(1)).alias("messages"),
-                           F.count(F.when(any_field, 1)).alias("decoded"))
+    """Every message from the earliest, decoded and geohashed, as stored by the replay."""
+    path = os.path.join(run_folder(spark, "weather_replay"), "readings")
+    replay_log(read_table(spark, root, "weather_log"), path)
+    return spark.read.parquet(path)
 
 
 def log_replay_from_time(spark: SparkSession, root: str) -> DataFrame:
@@ -82,15 +93,20 @@ def weather_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     return rd.distinct_readings(decoded_log(spark, root))
 
 
+def weather_log_late_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages enqueued more than three days after the date of their reading."""
+    return rd.late_messages(read_table(spark, root, "weather_log"), days=3)
+
+
 def split_log(log: DataFrame, readings_path: str, quarantine_path: str) -> None:
     """Write clean messages, decoded and geohashed, to ``readings_path`` and the
-    messages that cannot be decoded cleanly, unchanged, to ``quarantine_path``."""
-    flagged = log.withColumn("problem", decode_problem("body"))
-    (flagged.where(F.col("problem").isNotNull())
-     .select("seq_no", "partition_id", "enqueued_time", "body", "problem")
+    messages that cannot be decoded cleanly, unchanged, to ``quarantine_path``. The log
+    is read and checked once."""
+    checkpoint_root(log.sparkSession)  # the shared folder must be set before a checkpoint
+    checked, bad = rd.checked_log(log).checkpoint(), F.col("problem").isNotNull()
+    (checked.where(bad).select("seq_no", "partition_id", "enqueued_time", "body", "problem")
      .write.mode("append").parquet(quarantine_path))
-    clean = flagged.where(F.col("problem").isNull())
-    (rd.with_reading_geohash(rd.decode_log(clean, keep=("seq_no", "enqueued_time")))
+    (rd.with_reading_geohash(checked.where(~bad).select("seq_no", "enqueued_time", *READING_FIELDS))
      .write.mode("append").parquet(readings_path))
 
 

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from innsight.sources.control import table_exists
 
@@ -54,5 +55,9 @@ class VersionedTable:
             .coalesce(1).write.mode("append").parquet(self.log)
         return path
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest()[1])
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current version; before the first, an empty table of ``schema``."""
+        path = self.latest()[1]
+        if path is None and schema is not None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path)

@@ -175,3 +175,28 @@ def test_upsert_is_idempotent_and_keeps_every_delta_row(spark, target_rows, delt
     want = sorted([r for r in map(tuple, delta.collect())] +
                   [r for r in map(tuple, target.collect()) if (r[0], r[-1]) not in keys], key=repr)
     assert rows(once) == want
+
+
+def test_loads_follow_each_other_from_mark_to_mark(spark, tmp_path):
+    frame(spark, [booking(1, "2017-01-01", site=0), booking(9, "2017-01-01", site=0)]).write.parquet(str(tmp_path / "before"))
+    table = VersionedTable(spark, str(tmp_path / "warehouse"), str(tmp_path / "before"))
+    control = ControlTable(spark, str(tmp_path / "control"))
+    at = lambda day, i, site: booking(i, "2017-01-01", site=site, date_time=f"2017-03-{day:02} 00:00:00")
+    exports = [[at(1, 1, 1), at(2, 2, 1), at(2, 2, 1)],
+               [at(1, 1, 2), at(2, 2, 2), at(3, 3, 2)],  # key 1 changed before the mark: not seen
+               [at(1, 1, 2)],  # nothing since the mark
+               [at(5, 3, 4), at(5, 3, 5)]]
+    results = loads.successive_loads([frame(spark, e) for e in exports], str(tmp_path / "source"), table, control)
+    assert [r.delta_rows for r in results] == [3, 2, 0, 2]
+    assert [r.mark_after.day for r in results] == [2, 3, 3, 5]
+    got = sorted((r["id"], r["site_name"]) for r in table.read().collect())
+    assert got == [(1, 1), (2, 2), (3, 4), (3, 5), (9, 0)]
+    assert control.read().count() == 4  # the first mark and one for each load that extracted rows
+
+
+def test_differences_are_between_sets_of_rows(spark):
+    schema = "id bigint, hotel_id bigint, price double, note string"
+    left = [(1, 7, 1.0, None), (1, 7, 1.0, None), (2, 7, 1.0, "a"), (3, 7, None, "a"), (4, 7, 1.0, "a"), (4, 7, 2.0, "a"), (5, 7, 1.0, "a"), (5, 8, 1.0, "a")]
+    right = [(1, 7, 1.0, None), (2, 7, 1.0, "a "), (3, 7, None, "a"), (3, 7, None, "a"), (4, 7, 1.0, "a"), (6, 7, 1.0, "a"), (6, 7, 2.0, "a"), (5, 8, 1.0, "a")]
+    got = up.differences(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect()
+    assert sorted(map(tuple, got)) == [(2, 7, "different", 1, 1), (4, 7, "different", 2, 1), (5, 7, "missing", 1, 0), (6, 7, "deleted", 0, 2)]

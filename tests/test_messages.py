@@ -52,7 +52,8 @@ def test_quarantine_reasons(spark):
 
 def test_only_real_json_is_decoded(spark):
     # made-up bodies that lenient readers take for readings
-    whole = [b"{'lat':1.5}", b'{"lat":NaN}', b'{"lat":1.5} x', b'{"lat":1.5}{"lat":2}', b'{"lat":1.5},{"lat":2}', b'null']
+    whole = [b"{'lat':1.5}", b'{"lat":NaN}', b'{"lat":1.5} x', b'{"lat":1.5}{"lat":2}', b'{"lat":1.5},{"lat":2}', b'null',
+             b'{"lat":1.5},{}] x', b'{"lat":1.5},{"_seal":"1"}]', b'{"lat":1.5}]']
     fields = [b'{"lat":"NaN","lng":2}', b'{"lat":"Infinity","lng":2}', b'{"wthr_date":5,"lng":2,"note":{"wthr_date":"x"}}']
     log = log_frame(spark, whole + fields)
     rows = [tuple(r) for r in rd.decode_log(log).collect()]

@@ -19,7 +19,7 @@ from innsight.sources.tables import read_table
 SQL_DIR = Path(__file__).resolve().parent.parent / "innsight" / "plans"
 TABLES = ["bookings", "bookings_dw", "hotels", "geocodes", "weather", "weather_log", "load_marks"]
 MODULES = ["innsight.plans.bookings", "innsight.plans.hotels", "innsight.plans.matching",
-           "innsight.plans.stays", "innsight.plans.weather", "innsight.plans.loads",
+           "innsight.plans.stays", "innsight.plans.weather", "innsight.plans.loads", "innsight.plans.weather_loads",
            "innsight.streaming.weather_stream", "innsight.streaming.booking_stream"]
 # Results that multiply bookings by readings: checked on the smallest tables only.
 FAN_OUT = {"bookings_with_weather", "stay_report", "stay_report_as_written"}

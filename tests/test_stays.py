@@ -120,3 +120,16 @@ def test_stay_weather_summary_equals_brute_force(spark):
            (r["readings"], r["warm_readings"], r["min_tmpr_c"], r["max_tmpr_c"])
            for r in st.stay_weather_summary(valid, hotels, readings).collect()}
     assert got == want and any(v[0] > 0 for v in want.values())
+
+
+def test_monthly_report(spark):
+    _, hotels, readings = scenario(spark)
+    stays = [("2017-01-02", "2017-01-03", 1), ("2017-01-05", "2017-01-20", None), ("2017-01-05", "2017-01-06", 0), ("2017-01-05", "2017-01-20", 2),
+             ("2017-02-01", None, 0)]  # hotel 1: as many short as long stays in January
+    valid = frame(spark, [booking(i, ci, hotel=1, co=co, children=n) for i, (ci, co, n) in enumerate(stays)]
+                  + [booking(9, "2017-01-31", hotel=404, co="2017-02-02")])
+    report = st.monthly_report(valid, hotels.union(hotels), readings.union(readings)).collect()
+    # hotel 1 has rows in two places of one cell, with a NULL, a cold and two warm days of readings
+    assert sorted((r.hotel_id, str(r.month), *r[2:]) for r in report) == [
+        (1, "2017-01-01", 4, 2, "Long Stay", 3, 2), (1, "2017-02-01", 1, 0, "Erroneous data", 0, 0),
+        (404, "2017-01-01", 1, 0, "Standard Stay", 0, 0)]
