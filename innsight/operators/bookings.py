@@ -232,12 +232,42 @@ def duplicate_keys(bookings: DataFrame, keys: Sequence[str] = ("id", "hotel_id")
             .where(F.col("rows") > 1))
 
 
+def first_values_bound(df: DataFrame, column: str, n: int, ranges: int = 1000) -> int | None:
+    """A value of the whole-number ``column`` up to which at least ``n`` rows lie, NULLs first, but
+    not many more than that; None when there are fewer rows.
+
+    Rows are counted in ``ranges`` equal ranges, and again inside the range where the total
+    passes ``n`` while that one alone holds more than ``n`` rows. Only this column is read.
+    """
+    value = F.col(column)
+    low, high, before = df.agg(F.min(value), F.max(value), F.count_if(value.isNull())).first()
+    while low is not None:
+        width = (high - low) // ranges + 1
+        counts = (df.where(value.between(low, high)).groupBy(F.floor((value - low) / width).alias("range"))
+                  .agg(F.count(F.lit(1)).alias("rows")).orderBy("range").collect())
+        for row in counts:
+            if before + row["rows"] >= n:
+                break
+            before += row["rows"]
+        else:
+            return None
+        low, high = low + row["range"] * width, min(high, low + (row["range"] + 1) * width - 1)
+        if width == 1 or row["rows"] <= n:
+            return high
+    return None
+
+
 def first_by(df: DataFrame, n: int, leading: Sequence[str]) -> DataFrame:
     """The first ``n`` rows ordered by ``leading`` then every other column (NULL
-    first). Spark plans this as a top-k: each task keeps ``n`` rows, no full sort."""
+    first). The first of ``leading`` holds whole numbers.
+
+    A bound on it is found first and pushed into the scan, so the ordering, a top-k without
+    a full sort, gets little more than ``n`` rows in total rather than ``n`` from every task.
+    """
     rest = [c for c in df.columns if c not in leading]
     order = [F.col(c).asc_nulls_first() for c in (*leading, *rest)]
-    return df.orderBy(*order).limit(n)
+    bound, first = first_values_bound(df, leading[0], n), F.col(leading[0])
+    return (df if bound is None else df.where(first.isNull() | (first <= bound))).orderBy(*order).limit(n)
 
 
 def hash_sample(df: DataFrame, fraction: float, seed: int,

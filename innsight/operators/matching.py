@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.functions.geohash import geohash, match_precision, prefix
+from innsight.operators.spread import cell_join
+from innsight.sources.tables import POSITION
 
 CELL = 3
 PRECISIONS = (5, 4, 3)
@@ -40,25 +42,28 @@ def match(hotels: DataFrame, readings: DataFrame, hotel_hash: str = "geohash",
           reading_hash: str = "geohash_weather") -> DataFrame:
     """Every (hotel row, reading) pair sharing a 3-character cell, with precision.
 
-    Repeated rows on either side repeat pairs. Hot cells (a crowded city, or the
-    origin cell where unlocated points land) are split by adaptive skew-join
-    handling when neither side is small enough to broadcast.
+    Repeated rows on either side repeat pairs. A crowded cell (a city, or the origin cell where
+    unlocated points land) is produced by as many tasks as its output needs.
     """
     h = hotels.withColumn("_cell", prefix(hotel_hash, CELL))
     r = readings.withColumn("_cell", prefix(reading_hash, CELL))
-    pairs = h.join(r, "_cell")
-    return (pairs.withColumn("precision", match_precision(hotel_hash, reading_hash, PRECISIONS))
-            .select(*hotels.columns, *readings.columns, "precision"))
+    pairs = cell_join(h, r).withColumn("precision", match_precision(hotel_hash, reading_hash, PRECISIONS))
+    return pairs.select(*hotels.columns, *[c for c in readings.columns if c not in POSITION], "precision")
 
 
 def precision_counts(hotels: DataFrame, readings: DataFrame) -> DataFrame:
-    """Pairs per precision, from per-geohash counts on each side (no pair rows)."""
-    h = hotels.groupBy("geohash").agg(F.count(F.lit(1)).alias("_h"))
-    r = readings.groupBy("geohash_weather").agg(F.count(F.lit(1)).alias("_r"))
-    joined = (h.withColumn("_cell", prefix("geohash", CELL))
-              .join(r.withColumn("_cell", prefix("geohash_weather", CELL)), "_cell"))
-    return (joined.withColumn("precision", match_precision("geohash", "geohash_weather", PRECISIONS))
-            .groupBy("precision").agg(F.sum(F.col("_h") * F.col("_r")).alias("pairs")))
+    """Pairs per precision, from counts per prefix on each side (no pair rows).
+
+    The pairs that agree on 4 characters include those that agree on 5, which are taken off.
+    """
+    counted = lambda df, geohash, name: _prefix_keys(
+        df.groupBy(geohash).agg(F.count(F.lit(1)).alias("_n")), geohash).groupBy("_p", "_key").agg(F.sum("_n").alias(name))
+    agreeing = counted(hotels, "geohash", "_h").join(counted(readings, "geohash_weather", "_r"), ["_p", "_key"])
+    totals = agreeing.groupBy("_p").agg(F.sum(F.col("_h") * F.col("_r")).alias("_n"))
+    share = lambda p, n: F.struct(p.alias("precision"), n.alias("pairs"))
+    shares = totals.select(F.inline(F.array(share(F.col("_p"), F.col("_n")), share(F.col("_p") - 1, -F.col("_n")))))
+    return (shares.where(F.col("precision") >= CELL).groupBy("precision").agg(F.sum("pairs").alias("pairs"))
+            .where(F.col("pairs") > 0))
 
 
 def reading_cells(readings: DataFrame) -> DataFrame:
@@ -74,13 +79,13 @@ def without_readings(hotels: DataFrame, readings: DataFrame) -> DataFrame:
             .join(cells, "_cell", "left_anti").drop("_cell"))
 
 
-def _prefix_keys(readings: DataFrame) -> DataFrame:
-    """Each reading once per precision, tagged ``_p`` with its ``_p``-character
+def _prefix_keys(rows: DataFrame, geohash_column: str = "geohash_weather") -> DataFrame:
+    """Each row once per precision, tagged ``_p`` with its ``_p``-character
     geohash prefix ``_key``."""
-    keys = F.array(*[F.struct(F.lit(p).alias("_p"), prefix("geohash_weather", p).alias("_key"))
+    keys = F.array(*[F.struct(F.lit(p).alias("_p"), prefix(geohash_column, p).alias("_key"))
                      for p in PRECISIONS])
-    return (readings.select("*", F.explode(keys).alias("_k"))
-            .select(*readings.columns, F.col("_k._p").alias("_p"), F.col("_k._key").alias("_key")))
+    return (rows.select("*", F.explode(keys).alias("_k"))
+            .select(*rows.columns, F.col("_k._p").alias("_p"), F.col("_k._key").alias("_key")))
 
 
 def _ranked_hotels(hotels: DataFrame, readings: DataFrame) -> DataFrame:
@@ -128,12 +133,11 @@ def warm_pair_counts(hotels: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _best_per_geohash(hotel_hashes: DataFrame, readings: DataFrame) -> DataFrame:
-    rg = readings.select("geohash_weather").distinct()
-    return (hotel_hashes.select("geohash").distinct()
-            .withColumn("_cell", prefix("geohash", CELL))
-            .join(rg.withColumn("_cell", prefix("geohash_weather", CELL)), "_cell")
-            .groupBy("geohash")
-            .agg(F.max(match_precision("geohash", "geohash_weather", PRECISIONS)).alias("_best")))
+    """The longest prefix of each hotel geohash that some reading shares, by looking its
+    prefixes up among those of the readings."""
+    known = _prefix_keys(readings.select("geohash_weather").distinct()).select("_p", "_key").distinct()
+    asked = _prefix_keys(hotel_hashes.select("geohash").distinct(), "geohash")
+    return asked.join(known, ["_p", "_key"]).groupBy("geohash").agg(F.max("_p").alias("_best"))
 
 
 def daily_weather(hotels: DataFrame, readings: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import parse_date
-from innsight.functions.geohash import prefix
+from innsight.functions.geohash import match_precision, prefix
 from innsight.functions.labels import stay_duration, stay_type, with_children
 from innsight.operators.matching import CELL, warm_pair_counts
+from innsight.operators.spread import BLOCK_ROWS, cell_join
+from innsight.sources.tables import POSITION
 
 HOTEL_OUTPUT = ("id", "name", "country", "city", "address", "latitude", "longitude", "geohash")
 PAIR_OUTPUT = ("geohash", "geohash_weather", "precision", "wthr_date", "avg_tmpr_c", "avg_tmpr_f")
@@ -61,65 +63,34 @@ def with_stay_columns(df: DataFrame, bands: str = "labelled") -> DataFrame:
             .withColumn("stay_type", stay_type("stay_duration", bands)))
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys carried by more than ``share`` of the rows of ``df``.
-
-    At most ``1 / share`` keys can qualify, so the result has a proven size bound
-    and may be broadcast. Counting is a partial aggregation; the row total is read
-    as one scalar.
-    """
-    if not 0.0 < share < 1.0:
-        raise ValueError("share must lie strictly between 0 and 1")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("t")).collect()[0]["t"] or 0
-    return counts.where(F.col("_rows") > F.lit(share * total)).select(key)
-
-
-def with_weather(valid: DataFrame, pairs: DataFrame, hot_share: float = 0.01,
-                 salts: int | None = None, hot: DataFrame | None = None) -> DataFrame:
-    """Each valid booking joined to every matched reading of its hotel, with no date
+def with_weather(valid: DataFrame, hotels: DataFrame, readings: DataFrame, bookings: DataFrame | None = None,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each valid booking joined to every reading matched to its hotel, with no date
     condition; a booking repeats once per reading near its hotel.
 
-    The result is far larger than either input and is concentrated where a hotel
-    holds many bookings: that hotel's output is its bookings times its readings.
-    Hotels holding more than ``hot_share`` of the bookings are therefore salted:
-    their bookings are spread over ``salts`` buckets by a hash of the booking row
-    (validated bookings are one row per hotel and check-in date, so rows differ),
-    and their pairs are repeated once per bucket, so the hotel's output is produced
-    by ``salts`` tasks. Other hotels join unsalted. The join is sort-merge so the
-    output spreads over the shuffle partitions rather than staying inside the
-    streamed side of a broadcast join.
-
-    Which hotels are salted changes only how the work is spread, never the rows, so
-    a caller may pass ``hot`` (a ``hotel_id`` column of at most a few hundred rows)
-    found cheaply, e.g. from the raw bookings' ``hotel_id`` column, instead of
-    counting the valid bookings a second time.
+    The result is far larger than its inputs: a cell gives its bookings times its readings.
+    So bookings take the geohash of their hotel and meet the readings in one join that
+    is spread by output; hotel-reading pairs are not built first. ``bookings`` with
+    a ``hotel_id`` column, such as the raw bookings, may stand in for the valid ones when rows per
+    cell are counted, which saves validating them twice.
     """
-    spark = valid.sparkSession
-    salts = salts or max(2, spark.sparkContext.defaultParallelism)
-    b = as_booking_id(valid)
-    p = pairs.select(F.col("id").alias("_hotel"), *PAIR_OUTPUT)
-    hot = hot if hot is not None else hot_keys(b, "hotel_id", hot_share)
-    hot = F.broadcast(hot.select("hotel_id").distinct().withColumn("_hot", F.lit(True)))
-    b = (b.join(hot, "hotel_id", "left")
-         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in REPORT_BOOKING]),
-                                                            F.lit(salts))).otherwise(F.lit(0)))
-         .drop("_hot"))
-    p = (p.join(hot.withColumnRenamed("hotel_id", "_hotel"), "_hotel", "left")
-         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                         .otherwise(F.array(F.lit(0)))))
-         .drop("_hot").hint("merge"))
-    joined = b.join(p, (b["hotel_id"] == p["_hotel"]) & (b["_salt"] == p["_salt"]))
-    return joined.select(*[b[c] for c in REPORT_BOOKING], *[p[c] for c in PAIR_OUTPUT])
-
-
-def stay_report(valid: DataFrame, pairs: DataFrame, bands: str = "labelled",
-                hot: DataFrame | None = None) -> DataFrame:
+    places = hotels.select(F.col("id").alias("_hotel"), "geohash", prefix("geohash", CELL).alias("_cell"))
+    b = as_booking_id(valid).select(*REPORT_BOOKING)
+    b = b.join(places, b["hotel_id"] == places["_hotel"]).drop("_hotel")
+    per_hotel = (valid if bookings is None else bookings).groupBy("hotel_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = per_hotel.join(places, per_hotel["hotel_id"] == places["_hotel"]).groupBy("_cell").agg(F.sum("_n").cast("double").alias("_left"))
+    kept = [c for c in readings.columns if c in (*PAIR_OUTPUT, *POSITION)]
+    r = readings.select(*kept, prefix("geohash_weather", CELL).alias("_cell"))
+    joined = cell_join(b, r, block_rows=block_rows, left_counts=counts)
+    return joined.withColumn("precision", match_precision("geohash", "geohash_weather")).select(*REPORT_BOOKING, *PAIR_OUTPUT)
+
+
+def stay_report(valid: DataFrame, hotels: DataFrame, readings: DataFrame, bands: str = "labelled",
+                bookings: DataFrame | None = None) -> DataFrame:
     """Booking-reading rows with a warm reading (avg_tmpr_c above 0), plus stay
-    length, stay type and the children flag. The temperature filter is pushed below
-    the join to the readings."""
-    warm = pairs.where(F.col("avg_tmpr_c") > 0.0)
-    rows = with_stay_columns(with_weather(valid, warm, hot=hot), bands)
+    length, stay type and the children flag."""
+    warm = readings.where(F.col("avg_tmpr_c") > 0.0)
+    rows = with_stay_columns(with_weather(valid, hotels, warm, bookings), bands)
     return rows.withColumn("with_children", with_children("srch_children_cnt"))
 
 
@@ -149,41 +120,30 @@ def top_group(counts: DataFrame) -> DataFrame:
     return counts.orderBy(*order).limit(1).select("hotel_id", "stay_type", "pair_count")
 
 
-def warm_stays_during_stay(valid: DataFrame, pairs: DataFrame, bands: str = "labelled",
-                           readings: DataFrame | None = None) -> DataFrame:
+def warm_stays_during_stay(valid: DataFrame, hotels: DataFrame, readings: DataFrame, bands: str = "labelled") -> DataFrame:
     """Valid bookings joined to warm readings near their hotel dated within the
     stay: on or after check-in and before check-out.
 
-    A range condition on dates would compare every booking of a hotel with every
-    reading near it. Instead each booking is expanded to the days of its stay and
-    joined on (hotel, day). The expansion is clipped to the span of reading dates
-    (read once as two scalars), so a stay with an absurd check-out date costs at
-    most that span. The span is taken from ``readings`` when given (a superset of
-    the paired readings' dates, cheaper to scan than the pairs), else from the pairs.
+    Each booking is expanded to the days of its stay and joined on (cell, day), so no pair of a
+    hotel and a reading outside a stay is built. The expansion is clipped to the span of
+    reading dates (read once as two scalars), so a stay with an absurd check-out date costs at
+    most that span; without readings nothing is left of it.
     """
-    warm = (pairs.where(F.col("avg_tmpr_c") > 0.0)
-            .withColumn("_day", parse_date("wthr_date"))
-            .where(F.col("_day").isNotNull()))
-    source = warm if readings is None else readings.where(F.col("avg_tmpr_c") > 0.0)
     day = parse_date("wthr_date")
-    span = source.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).collect()[0]
+    warm = readings.where((F.col("avg_tmpr_c") > 0.0) & day.isNotNull()).select(
+        prefix("geohash_weather", CELL).alias("_cell"), day.alias("_day"), "wthr_date", "avg_tmpr_c", "geohash_weather")
+    first, last = warm.agg(F.min("_day"), F.max("_day")).first()
+    places = hotels.select(F.col("id").alias("_hotel"), "geohash", prefix("geohash", CELL).alias("_cell"))
     b = with_stay_columns(as_booking_id(valid), bands)
-    if span["lo"] is None:
-        return b.limit(0).select(
-            "booking_id", "hotel_id", "srch_ci", "srch_co",
-            F.lit(None).cast("string").alias("wthr_date"),
-            F.lit(None).cast("double").alias("avg_tmpr_c"),
-            F.lit(None).cast("int").alias("precision"), "stay_duration", "stay_type")
     ci, co = parse_date("srch_ci"), parse_date("srch_co")
     # greatest/least skip NULLs, so a stay missing either date is excluded first
-    start = F.greatest(ci, F.lit(span["lo"]))
-    end = F.least(F.date_sub(co, 1), F.lit(span["hi"]))
-    known = ci.isNotNull() & co.isNotNull() & (start <= end)
-    days = b.withColumn("_day", F.explode(F.when(known, F.sequence(start, end))))
-    p = warm.select(F.col("id").alias("_hotel"), "_day", "wthr_date", "avg_tmpr_c", "precision")
-    joined = days.join(p, (days["hotel_id"] == p["_hotel"]) & (days["_day"] == p["_day"]))
-    return joined.select("booking_id", "hotel_id", "srch_ci", "srch_co", "wthr_date",
-                         "avg_tmpr_c", "precision", "stay_duration", "stay_type")
+    start = F.greatest(ci, F.lit(first).cast("date"))
+    end = F.least(F.date_sub(co, 1), F.lit(last).cast("date"))
+    known = ci.isNotNull() & co.isNotNull() & (start <= end) & F.lit(first is not None)
+    days = b.join(places, b["hotel_id"] == places["_hotel"]).withColumn("_day", F.explode(F.when(known, F.sequence(start, end))))
+    return days.join(warm, ["_cell", "_day"]).select(
+        "booking_id", "hotel_id", "srch_ci", "srch_co", "wthr_date", "avg_tmpr_c",
+        match_precision("geohash", "geohash_weather").alias("precision"), "stay_duration", "stay_type")
 
 
 def stay_weather_summary(valid: DataFrame, hotels: DataFrame, readings: DataFrame) -> DataFrame:

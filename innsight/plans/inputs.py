@@ -31,12 +31,12 @@ def cleansed_hotels(spark: SparkSession, root: str) -> DataFrame:
                              read_table(spark, root, "geocodes"))
 
 
-def readings(spark: SparkSession, root: str) -> DataFrame:
+def readings(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
     """Weather readings with ``geohash_weather``."""
-    return mt.weather_with_geohash(read_table(spark, root, "weather"))
+    return mt.weather_with_geohash(read_table(spark, root, "weather", with_row_position=with_position))
 
 
 def pairs(spark: SparkSession, root: str) -> DataFrame:
     """Hotel-weather pairs labelled with their match precision."""
-    return mt.match(cleansed_hotels(spark, root), readings(spark, root))
+    return mt.match(cleansed_hotels(spark, root), readings(spark, root, with_position=True))
 

@@ -25,7 +25,7 @@ def hotel_weather_match_located_only(spark: SparkSession, root: str) -> DataFram
     """Pairs of hotels and readings that both have coordinates; unlocated points
     are left out instead of meeting at the origin cell."""
     return mt.match(mt.located_hotels(inputs.cleansed_hotels(spark, root)),
-                    mt.located_readings(inputs.readings(spark, root)))
+                    mt.located_readings(inputs.readings(spark, root, with_position=True)))
 
 
 def hotels_without_weather(spark: SparkSession, root: str) -> DataFrame:

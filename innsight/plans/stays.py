@@ -12,7 +12,7 @@ from innsight.operators import bookings as bk
 from innsight.operators import stays as st
 from innsight.plans import inputs, loads
 from innsight.session import run_folder
-from innsight.sources.tables import read_table, with_position
+from innsight.sources.tables import with_position
 
 
 def bookings_with_hotels(spark: SparkSession, root: str) -> DataFrame:
@@ -37,25 +37,18 @@ def stay_types_by_country(spark: SparkSession, root: str) -> DataFrame:
                                        booking_dims=["stay_type"], name="bookings")
 
 
-# Hotels holding more than this share of all bookings are salted in the
-# booking x reading join.
-HOT_SHARE = 0.01
-
-
-def hot_hotels(spark: SparkSession, root: str) -> DataFrame:
-    """Hotels holding more than ``HOT_SHARE`` of the raw bookings (one column read)."""
-    return st.hot_keys(inputs.bookings(spark, root).select("hotel_id"), "hotel_id", HOT_SHARE)
+def _fan_out_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (inputs.valid_bookings(spark, root), inputs.cleansed_hotels(spark, root),
+            inputs.readings(spark, root, with_position=True))
 
 
 def bookings_with_weather(spark: SparkSession, root: str) -> DataFrame:
     """Valid bookings joined to every reading matched to their hotel."""
-    return st.with_weather(inputs.valid_bookings(spark, root), inputs.pairs(spark, root),
-                           hot=hot_hotels(spark, root))
+    return st.with_weather(*_fan_out_inputs(spark, root), bookings=inputs.bookings(spark, root))
 
 
 def stay_report_frame(spark: SparkSession, root: str, bands: str = "labelled") -> DataFrame:
-    return st.stay_report(inputs.valid_bookings(spark, root), inputs.pairs(spark, root), bands,
-                          hot=hot_hotels(spark, root))
+    return st.stay_report(*_fan_out_inputs(spark, root), bands, bookings=inputs.bookings(spark, root))
 
 
 def save_report(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:
@@ -109,8 +102,8 @@ def top_stay_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def warm_stays_during_stay(spark: SparkSession, root: str) -> DataFrame:
     """Valid bookings with the warm readings near their hotel dated within the stay."""
-    return st.warm_stays_during_stay(inputs.valid_bookings(spark, root), inputs.pairs(spark, root),
-                                     readings=read_table(spark, root, "weather"))
+    return st.warm_stays_during_stay(inputs.valid_bookings(spark, root), inputs.cleansed_hotels(spark, root),
+                                     inputs.readings(spark, root))
 
 
 def stay_weather_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from innsight.operators import bookings as bk
-from innsight.sources.tables import BOOKING_COLUMNS
+from innsight.sources.tables import BOOKING_COLUMNS, read_table
 from tests.plans import plan_text
 
 SCHEMA = ", ".join(
@@ -142,3 +142,20 @@ def test_counts_from_summary_equal_counts_from_scored_rows(spark):
         sorted(map(tuple, bk.validity_counts(scored).collect()))
     assert sorted(map(tuple, bk.idle_days_histogram_from_summary(totals, gaps).collect())) == \
         sorted(map(tuple, bk.idle_days_histogram(scored).collect()))
+
+
+def test_first_rows_read_little_more_than_they_return(spark, small):
+    ids = [None, None] + [5] * 30 + list(range(-40, 40)) + [10**15, 10**15 + 1]
+    df = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "id bigint, n int")
+    ordered = sorted(((i, n) for n, i in enumerate(ids)), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    for n in (1, 60, 113, 500):
+        for ranges in (7, 1000):
+            bound = bk.first_values_bound(df, "id", n, ranges)
+            assert bound is None or sum(i is None or i <= bound for i in ids) >= min(n, len(ids))
+        assert list(map(tuple, bk.first_by(df, n, ("id",)).collect())) == ordered[:n]
+    assert bk.first_by(df.limit(0), 5, ("id",)).count() == 0
+    bookings = read_table(spark, small, "bookings")
+    first = bk.first_by(bookings, 20, ("id", "hotel_id", "date_time"))
+    assert "LessThanOrEqual(id," in plan_text(first)
+    bound = bk.first_values_bound(bookings, "id", 20)
+    assert 20 <= bookings.where(bookings.id <= bound).count() <= 40

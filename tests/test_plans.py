@@ -15,8 +15,8 @@ def test_country_counts_read_two_booking_columns(spark, data_dir):
         assert "srch_co" not in line and "user_id" not in line
 
 
-def test_booking_reading_join_is_sort_merge_on_hotel_and_salt(spark, data_dir):
+def test_booking_reading_join_is_sort_merge_on_cell_and_part(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan = plan_text(stays.bookings_with_weather(spark, root))
-    assert "SortMergeJoin" in plan
+    assert "SortMergeJoin" in plan and "_part_left" in plan
     assert "NestedLoopJoin" not in plan and "Cartesian" not in plan

@@ -58,9 +58,8 @@ def test_counts_by_hotel_attribute_equal_join_then_count(spark):
 
 def test_stay_type_counts_equal_report_counts(spark):
     valid, hotels, readings = scenario(spark)
-    pairs = mt.match(hotels, readings)
     for bands in ("labelled", "as_written"):
-        report = st.stay_report(valid, pairs, bands)
+        report = st.stay_report(valid, hotels, readings, bands)
         want = collections.Counter((r["hotel_id"], r["stay_type"]) for r in report.collect())
         got = {(r["hotel_id"], r["stay_type"]): r["pair_count"]
                for r in st.stay_type_counts(valid, hotels, readings, bands).collect()}
@@ -77,9 +76,9 @@ def test_top_groups_order_and_ties(spark):
 
 def test_warm_stays_during_stay_equals_brute_force(spark):
     valid, hotels, readings = scenario(spark)
-    pairs = mt.match(hotels, readings)
-    got = collections.Counter(tuple(r) for r in st.warm_stays_during_stay(valid, pairs).collect())
-    report = st.with_stay_columns(st.with_weather(valid, pairs))
+    got = collections.Counter(tuple(r) for r in st.warm_stays_during_stay(valid, hotels, readings).collect())
+    assert st.warm_stays_during_stay(valid, hotels, readings.where("avg_tmpr_c < 0")).count() == 0
+    report = st.with_stay_columns(st.with_weather(valid, hotels, readings))
     want = collections.Counter(
         (r["booking_id"], r["hotel_id"], r["srch_ci"], r["srch_co"], r["wthr_date"], r["avg_tmpr_c"],
          r["precision"], r["stay_duration"], r["stay_type"])
@@ -89,24 +88,20 @@ def test_warm_stays_during_stay_equals_brute_force(spark):
     assert got == want and sum(got.values()) > 0
 
 
-def test_salted_fan_out_equals_plain_join(spark):
+def test_fan_out_equals_joining_pairs(spark):
     valid, hotels, readings = scenario(spark)
-    pairs = mt.match(hotels, readings)
     b = st.as_booking_id(valid)
-    p = pairs.select(F.col("id").alias("_hotel"), *st.PAIR_OUTPUT)
+    p = mt.match(hotels, readings).select(F.col("id").alias("_hotel"), *st.PAIR_OUTPUT)
     plain = b.join(p, b["hotel_id"] == p["_hotel"]).select(*[b[c] for c in st.REPORT_BOOKING],
                                                            *[p[c] for c in st.PAIR_OUTPUT])
-    # a tiny share makes every hotel hot, so every row goes through the salted path
-    for share, salts in ((0.01, 3), (0.5, 4)):
-        salted = st.with_weather(valid, pairs, hot_share=share, salts=salts)
-        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    assert [r["hotel_id"] for r in st.hot_keys(b, "hotel_id", 0.4).collect()] == [1]
+    for rows, bookings in ((1, None), (3, valid.union(valid)), (1000, valid.limit(0))):
+        spread = st.with_weather(valid, hotels, readings, bookings, block_rows=rows)
+        assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
 
 
 def test_stay_weather_summary_equals_brute_force(spark):
     valid, hotels, readings = scenario(spark)
-    pairs = mt.match(hotels, readings)
-    rows = st.with_weather(valid, pairs).collect()
+    rows = st.with_weather(valid, hotels, readings).collect()
     want = {}
     for r in st.as_booking_id(valid).collect():
         key = (r["booking_id"], r["hotel_id"], r["srch_ci"], r["srch_co"])
