@@ -26,6 +26,7 @@ RADIUS = 3 * BLOCKS - 1  # of so many differing bits, some block has at most two
 BALL = [v for v in range(256) if v.bit_count() <= 2]
 MOST_ITEMS = 100_000  # benchmark items held by tasks at once; more take further passes
 DOCS_AT_ONCE = 256
+PIECE = 1 << 20  # bytes of texts hashed at once, but for longer texts
 
 _SEPARATOR = np.ones(256, dtype=bool)
 _SEPARATOR[128:] = False
@@ -106,6 +107,11 @@ class BenchmarkIndex:
 
     def find(self, column: pa.Array) -> list[dict[int, tuple[float, int, int]]]:
         """For each text, the items found in it: similarity, first shingle and number of shingles."""
+        size = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(size // PIECE)) + 1).tolist(), len(column)]
+        return [found for a, b in zip(cuts, cuts[1:]) for found in self._find(column.slice(a, b - a))]
+
+    def _find(self, column: pa.Array) -> list[dict[int, tuple[float, int, int]]]:
         hashes, starts = shingles(column)
         found: list[dict] = [{} for _ in range(len(column))]
         if not len(hashes) or not self.sizes:

@@ -29,6 +29,7 @@ KINDS = ("assign", "access", "hex", "password")
 KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 LONGEST_WORD = 24
 LONGEST_UNIT = 8  # of a repeat
+PARTS_AT_ONCE = 100_000  # parts of values that a task holds before it passes them on
 NEXT_SPAN = math.log10(2)  # what each further span costs, for its place
 HARD_TO_GUESS = 8.0  # log10 guesses from which a value counts as a secret
 
@@ -126,24 +127,38 @@ def secret_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, i
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _word_rows(words: dict[bytes, int], asked: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"word": pa.array(list(words), pa.binary()), "n": pa.array(list(words.values()), pa.int64()),
+                                       "asked": pa.array([asked] * len(words), pa.bool_())})
+
+
 def _words_and_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, and with a count of 0 all parts of credential values that could be words."""
+    """Word counts, and with a count of 0 all parts of credential values that could be words.
+
+    The values themselves are not counted: a password does not become a word by being used.
+    """
+    parts: dict[bytes, int] = {}
     for batch in batches:
         counts: Counter[bytes] = Counter()
-        parts: set[bytes] = set()
         for text in batch.column("text").to_pylist():
-            counts.update(split_words(text))
+            at, around = 0, []
             for start, end in _matches(text or "")[1]:
-                for letters in re.findall("[a-z]{3,}", text[start:end].lower()):
-                    parts.update(letters[a:b].encode() for a in range(len(letters) - 2)
-                                 for b in range(a + 3, min(a + LONGEST_WORD, len(letters)) + 1))
-        for words, numbers, asked in ((list(counts), list(counts.values()), False), (list(parts), [0] * len(parts), True)):
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.binary()), "n": pa.array(numbers, pa.int64()),
-                                              "asked": pa.array([asked] * len(words), pa.bool_())})
+                around.append(text[at:start])
+                at = end
+                for found in re.finditer("[a-z]{3,}", text[start:end].lower()):
+                    letters = found[0]
+                    for a in range(len(letters) - 2):
+                        parts.update((letters[a:b].encode(), 0) for b in range(a + 3, min(a + LONGEST_WORD, len(letters)) + 1))
+                        if len(parts) > PARTS_AT_ONCE:
+                            yield _word_rows(parts, True)
+                            parts = {}
+            counts.update(split_words(" ".join([*around, text[at:]]) if around else text))
+        yield _word_rows(counts, False)
+    yield _word_rows(parts, True)
 
 
 def value_words(docs: DataFrame) -> dict[str, float]:
-    """Words of a-z in all ``docs`` (text) that are part of a credential value: log10 rank among all such words.
+    """Words of a-z in all ``docs`` (text), outside credential values, that are part of such a value: log10 rank among all words.
 
     Words that occur equally often share their middle rank.
     """

@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-MOST_KNOWN = 700_000  # words remembered by a task; a matter of speed and memory only
+MOST_KNOWN = 350_000  # words remembered by a task, and as many seen before them; a matter of speed and memory only
 
 
 class TextEncoder:
@@ -16,18 +16,18 @@ class TextEncoder:
     The tokenizer never joins a word to a single space after it, so a text's ids are the
     ids of its parts cut before each single space. Words repeat, and each part is given to
     the tokenizer once. A text where a space touches other white space goes to it whole.
-    Strings of special tokens in a text are ordinary text.
+    Strings of special tokens in a text are those tokens.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.spaced = np.zeros(size, dtype=bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.spaced[number] = token.startswith("Ġ")  # how byte-level BPE writes a space
         self.known: dict[str, bytes | None] = {}
+        self.before: dict[str, bytes | None] = {}
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -35,7 +35,7 @@ class TextEncoder:
 
     def _learn(self, parts: list[str]) -> None:
         if len(self.known) > MOST_KNOWN:
-            self.known.clear()
+            self.known, self.before = {}, self.known
         clean = [p for p in parts if p and not p[0].isspace() and not p[-1].isspace()]
         self.known.update(dict.fromkeys(parts))
         if clean:
@@ -55,6 +55,10 @@ class TextEncoder:
         if not parts or not head or head[-1].isspace():
             return self._whole(text)
         new = set(parts).difference(self.known)
+        if new and self.before:
+            again = {p for p in new if p in self.before}
+            self.known.update((p, self.before[p]) for p in again)
+            new -= again
         if new:
             self._learn(list(new))
             if not self.known.keys() >= new:

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from innsight.llm import tokens
 from innsight.llm.packing import BITS, hilbert_keys, pack, tail_lengths
 from innsight.llm.token_files import decode_section, encode_section, read_token_files, write_token_files
 from innsight.llm.tokens import TextEncoder
@@ -9,15 +10,15 @@ from tests.llm.conftest import ODD_ROWS
 
 
 def plain_ids(tokenizer, text):
-    plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    return plain.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids
 
 
-def test_encoder_equals_the_tokenizer(tokenizer):
+@pytest.mark.parametrize("most", [5, 350_000])
+def test_encoder_equals_the_tokenizer(tokenizer, monkeypatch, most):
+    monkeypatch.setattr(tokens, "MOST_KNOWN", most)
     coder = TextEncoder(tokenizer)
     texts = [t for _, t, _ in ODD_ROWS] + [
-        " a b", "a b ", "a  b", "a \n b", "a\nb c", "a b   c", "<|endoftext|> is text", "don't 'll x's 12 3!? !", "Ġ Ġa b"]
+        " a b", "a b ", "a  b", "a \n b", "a\nb c", "a b   c", "<|endoftext|> is a token", "a<|endoftext|>b <|endoftext|> c <|endoftext|>", "don't 'll x's 12 3!? !", "Ġ Ġa b"]
     for text in texts * 2:
         assert np.frombuffer(coder.encode(text), coder.dtype).tolist() == plain_ids(tokenizer, text)
 
