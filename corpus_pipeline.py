@@ -17,7 +17,7 @@ from innsight.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return quality.measure_and_judge(docs).where(quality.passes()).select(docs.columns)
+    return docs.where(quality.passes(quality.judgement(F.col("text"), F.col("lang"))))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -16,6 +16,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node of ``links`` (a, b: whole numbers) one member of its component, the same for all: (node, root).
 

@@ -12,7 +12,8 @@ SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
 
-#: Common short words of English, French, German and Spanish.
+#: Languages whose common short words are known, and these words.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in is that it for was on are as with be this from have or by not you "
     "le la les de des et un une que pour dans est au du sur qui "
@@ -82,35 +83,49 @@ def _repeated_words(grams: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(places)))
 
 
-def _measures(text: Column, words: Column, lines: Column) -> Column:
+def _measures(text: Column, words: Column, lines: Column, listed: Column) -> Column:
     measures = {
         "n_words": F.size(words), "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)), "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _given(_grams(words), _repeated_words),
-        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
+        "n_stop_words": F.when(listed, F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS)))),
     }
     return F.struct(*(c.cast("long").alias(k) for k, c in measures.items()))
 
 
-def measure_and_judge(docs: DataFrame, rules: tuple[Threshold, ...] = RULES,
-                      base_rules: tuple[Threshold, ...] = BASE_RULES) -> DataFrame:
-    """Add a struct ``quality`` to ``docs``: text measures, and the names of broken rules.
+def judgement(text: Column, language: Column | None = None, rules: tuple[Threshold, ...] = RULES,
+              base_rules: tuple[Threshold, ...] = BASE_RULES) -> Column:
+    """Text measures and the names of broken rules, as one struct.
 
     Its fields: n_words, word_chars, n_symbols, n_lines and n_dup_lines (lines with a word),
     n_repeat_words, n_stop_words (all long), base_failures and failures (arrays of names).
-    NULL text counts as empty and fails for its few words. Every row is judged by itself, so
-    repeated rows agree. Other columns stay, but for one already called ``quality``.
+    NULL text counts as empty and fails for its few words. A text whose ``language`` (a code such as
+    ``en`` or ``en-GB``) has no list of stop words, or is NULL, has NULL for n_stop_words and can't fail for it;
+    without a language column every text is measured against all lists.
     """
+    listed = F.lit(True) if language is None else F.lower(F.split_part(language, F.lit("-"), F.lit(1))).isin(*STOP_WORD_LANGUAGES)
     parts = lambda text: F.struct(
         text.alias("text"), F.array_remove(F.split(text, SPACES), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"))
     judged = lambda m: F.struct(*(m[name].alias(name) for name in MEASURES), failures(base_rules, m).alias("base_failures"),
                                 failures(rules, m).alias("failures"))
-    measures = _given(parts(F.coalesce("text", F.lit(""))), lambda p: _measures(p["text"], p["words"], p["lines"]))
-    return docs.withColumn("quality", _given(measures, judged))
+    measures = _given(parts(F.coalesce(text, F.lit(""))), lambda p: _measures(p["text"], p["words"], p["lines"], listed))
+    return _given(measures, judged)
+
+
+def measure_and_judge(docs: DataFrame, rules: tuple[Threshold, ...] = RULES, base_rules: tuple[Threshold, ...] = BASE_RULES,
+                      language: str | None = None) -> DataFrame:
+    """Add the ``judgement`` of every row's text to ``docs`` as a struct ``quality``.
+
+    ``language`` names the column with the texts' languages. Every row is judged by itself, so
+    repeated rows agree. Other columns stay, but for one already called ``quality``.
+    """
+    known = None if language is None else F.col(language)
+    return docs.withColumn("quality", judgement(F.col("text"), known, rules, base_rules))
 
 
-def passes() -> Column:
-    """Whether a judged row broke no rule at all."""
-    return _given(F.col("quality"), lambda q: F.size(q["base_failures"]) + F.size(q["failures"]) == 0)
+def passes(quality: Column | None = None) -> Column:
+    """Whether a judged row broke no rule at all; its judgement is in column ``quality`` if none is given."""
+    judged = F.col("quality") if quality is None else quality
+    return _given(judged, lambda q: F.size(q["base_failures"]) + F.size(q["failures"]) == 0)

@@ -44,7 +44,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of all documents, and whether the quality rules keep each."""
-    judged = quality.measure_and_judge(read_table(spark, root, "documents"))
+    judged = quality.measure_and_judge(read_table(spark, root, "documents"), language="lang")
     return judged.select(
         "doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         (F.size("quality.base_failures") > 0).alias("base_failed"), quality.passes().alias("kept"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from innsight.llm.components import connected_components, saved
+from innsight.llm.components import connected_components, free_name, saved
 
 #: First bit and width of the fingerprint's segments.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -100,9 +100,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 def one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` with one row left of each near-duplicate group, that of the smallest doc_id; all columns stay."""
-    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    marked = _marked(numbered, F.col("_row"), shingle)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = (marked.join(_groups(marked, distance), "fingerprint").groupBy("root")
-             .agg(F.min(order)["row"].alias("_row")))
-    return numbered.join(first, "_row", "left_semi").drop("_row")
+    name = free_name(docs, "row")
+    numbered = saved(docs.withColumn(name, F.monotonically_increasing_id()), "documents")
+    marked = _marked(numbered, F.col(name), shingle)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    each = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))  # however many copies there are
+    first = each.join(_groups(marked, distance), "fingerprint").groupBy("root").agg(F.min("first")["row"].alias(name))
+    return numbered.join(first, name, "left_semi").select(docs.columns)

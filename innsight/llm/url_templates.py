@@ -25,7 +25,6 @@ class Rule(NamedTuple):
 
 
 MOST_BRANCHES = 64  # a segment with more different values below one node is variable
-DEEPEST = 8  # levels of the tree; a path's further segments are one wildcard
 LEAST_URLS = 20  # a node with fewer urls is judged as the nearest one above it that has them
 UNLABELLED = 0.5  # allowed urls that an unlabelled one counts as
 PRIOR = 1.0  # allowed urls that every node starts with
@@ -52,25 +51,32 @@ def fitting_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """Path segments, those with a digit as wildcards, and a wildcard for all below the deepest level."""
-    parts = F.transform(F.array_remove(F.split(path, "/"), ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    return F.when(F.size(parts) > DEEPEST, F.concat(F.slice(parts, 1, DEEPEST - 1), F.array(F.lit("*")))).otherwise(parts)
+    """Path segments, those with a digit as wildcards."""
+    return F.transform(F.array_remove(F.split(path, "/"), ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """Add to each shape its nodes from the host down, with segments of many values as wildcards."""
-    deepest = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
-    tree = shapes.withColumn("nodes", F.array(F.lit("")))
-    for level in range(deepest):
-        node, value = F.element_at("nodes", -1), F.get("segments", F.lit(level))
-        tree = tree.withColumns({"node": node, "value": value})
-        wide = (tree.where(value.isNotNull()).select("host", "node", "value").distinct()
-                .groupBy("host", "node").count().where(F.col("count") > MOST_BRANCHES)
-                .select("host", "node", F.lit("*").alias("wild")))
-        tree = tree.join(wide, ["host", "node"], "left")
+    """Add to each shape its nodes from the host down, with segments of many values as wildcards.
+
+    The tree goes on below a node as long as ``LEAST_URLS`` urls do, since smaller nodes are judged
+    as those above them. Where all of them have one shape, the rest of it is a single wildcard.
+    """
+    tree, level = shapes.withColumns({"nodes": F.array(F.lit("")), "open": F.lit(True)}), 0
+    while not tree.where("open").isEmpty():
+        value = F.when(F.col("open"), F.get("segments", F.lit(level)))
+        tree = tree.withColumns({"node": F.element_at("nodes", -1), "value": value})
+        below = (tree.where(F.col("value").isNotNull()).groupBy("host", "node", "value")
+                 .agg(F.sum("urls").alias("n"), F.count("*").alias("shapes")).groupBy("host", "node")
+                 .agg(F.sum("n").alias("n"), F.sum("shapes").alias("shapes"), F.count("*").alias("values"))
+                 .where(F.col("n") >= LEAST_URLS))
+        wild = F.when((F.col("values") > MOST_BRANCHES) | (F.col("shapes") == 1), "*").alias("wild")
+        tree = tree.join(below.select("host", "node", wild, (F.col("shapes") > 1).alias("further")), ["host", "node"], "left")
         deeper = F.concat("node", F.lit("/"), F.coalesce("wild", "value"))
-        tree = saved(tree.withColumn("nodes", F.when(F.col("value").isNull(), F.col("nodes")).otherwise(
-            F.concat("nodes", F.array(deeper)))).drop("node", "value", "wild"), "url-nodes")  # keeps plans small
+        grows = F.col("value").isNotNull() & F.col("further").isNotNull()
+        tree = saved(tree.withColumns({
+            "nodes": F.when(grows, F.concat("nodes", F.array(deeper))).otherwise(F.col("nodes")),
+            "open": grows & F.coalesce("further", F.lit(False))}).drop("node", "value", "wild", "further"), "url-nodes")  # keeps plans small
+        level += 1
     return tree
 
 

@@ -37,3 +37,12 @@ def test_limits_pass_and_failures_are_named(spark):
     assert rows[2].quality.base_failures == ["few_words"] and "symbols" in rows[3].quality.failures
     only = (Threshold("few", "n_words", None, 3, None),)
     assert measure_and_judge(docs, only, ()).where(passes()).count() == 3
+
+
+def test_stop_words_count_only_where_the_language_has_a_list(spark):
+    russian = " ".join(f"слово{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, russian, "ru"), (2, russian, "en-GB"), (3, russian, None), (4, russian, "DE")],
+                                 "doc_id long, text string, lang string")
+    rows = {r.doc_id: r.quality for r in measure_and_judge(docs, language="lang").collect()}
+    assert {k: q.failures for k, q in rows.items()} == {1: [], 2: ["stop_words"], 3: [], 4: ["stop_words"]}
+    assert (rows[1].n_stop_words, rows[2].n_stop_words) == (None, 0)

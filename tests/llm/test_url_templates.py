@@ -1,6 +1,9 @@
+import random
 from urllib.parse import urlsplit
 
-from innsight.llm.url_templates import MOST_BRANCHES, Rule, judge_urls
+from innsight.llm.url_templates import (
+    LEAST_URLS, MOST_BLOCKED, MOST_BRANCHES, PRIOR, SIMILAR, UNLABELLED, Rule, judge_urls, template_verdicts,
+)
 
 RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
          Rule("block", "net", "/es/"), Rule("block", "shop.org", "/u/")]
@@ -44,3 +47,51 @@ def test_deep_paths_and_empty_tables(spark):
     rows = judged(spark, ["http://a.org/" + "b/" * 3000, "http://a.org/" + "x" * 50_000])
     assert {r.verdict for r in rows.values()} == {"allow"}
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
+
+
+def plain_verdicts(shapes):
+    """The whole tree of one host, built node by node."""
+    share = lambda urls, labelled, blocked: blocked / (labelled + UNLABELLED * (urls - labelled) + PRIOR)
+    found = {}
+
+    def visit(rows, level, above):
+        below = {}
+        for row in rows:
+            if len(row[0]) > level:
+                below.setdefault(row[0][level], []).append(row)
+            found[row[0]] = above
+        if len(below) > MOST_BRANCHES:
+            below = {"*": [row for rows in below.values() for row in rows]}
+        sums = {k: [sum(row[i] for row in rows) for i in (1, 2, 3)] for k, rows in below.items()}
+        groups, last = [], None
+        for key in sorted(sums, key=lambda k: (share(*sums[k]), k)):
+            n, own = sums[key][0], share(*sums[key])
+            if last:
+                pooled = (last[0] * last[1] + n * own) / (last[0] + n)
+                apart = own - last[1] > SIMILAR * (pooled * (1 - pooled) * (1 / last[0] + 1 / n)) ** 0.5
+            if not last or apart:
+                groups.append([])
+            groups[-1].append(key)
+            last = n, own
+        for group in groups:
+            total = [sum(sums[k][i] for k in group) for i in range(3)]
+            for key in group:
+                visit(below[key], level + 1, share(*total) if total[0] >= LEAST_URLS else above)
+
+    visit(shapes, 0, share(*(sum(row[i] for row in shapes) for i in (1, 2, 3))))
+    return {path: "block" if value >= MOST_BLOCKED else "allow" for path, value in found.items()}
+
+
+def test_tree_equals_one_built_node_by_node(spark):
+    draw = random.Random(5)
+    paths = {tuple(draw.choice("abc") for _ in range(draw.randrange(12))) for _ in range(500)}
+    paths |= {("many", f"x{chr(97 + i % 26)}{chr(97 + i // 26)}", draw.choice("pq")) for i in range(100)} | {("d",) * 40, ("d",) * 39 + ("e",)}
+    shapes = []
+    for path in sorted(paths):
+        urls = draw.randrange(1, 40)
+        labelled = draw.randrange(urls // 2, urls + 1)
+        shapes.append((path, urls, labelled, labelled if path[:1] in [("a",), ("d",)] or path[-1:] == ("p",) else draw.randrange(labelled + 1)))
+    table = spark.createDataFrame([("h", list(p), *n) for p, *n in shapes],
+                                  "host string, segments array<string>, urls long, labelled long, blocked long")
+    got = {tuple(r.segments): r.learnt for r in template_verdicts(table).collect()}
+    assert got == plain_verdicts(shapes) and set(got.values()) == {"allow", "block"}
