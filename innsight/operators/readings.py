@@ -10,6 +10,7 @@ from innsight.functions.dates import exact_date, parse_date
 from innsight.functions.geohash import geohash
 from innsight.functions.messages import (READING_FIELDS, decode_problem,
                                          decode_reading, encode_json)
+from innsight.functions.sphere import is_located
 
 
 def decode_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -94,3 +95,25 @@ def station_coverage(readings: DataFrame) -> DataFrame:
                         F.datediff("last_date", "first_date") + 1 - F.col("days_with_readings"))
             .select("lng", "lat", "first_date", "last_date", "days_with_readings",
                     "days_missing", "repeated_readings"))
+
+
+def usable_temperature() -> Column:
+    """The Celsius average of a stored row, taken from the Fahrenheit one where it is missing; NULL where
+    the row has no position on the globe, no real date or no temperature from -90 to 60."""
+    celsius = F.coalesce("avg_tmpr_c", F.round((F.col("avg_tmpr_f") - 32) / 1.8, 1))
+    fit = is_located(F.col("lat"), F.col("lng")) & exact_date("wthr_date").isNotNull() & celsius.between(-90.0, 60.0)
+    return F.when(fit, celsius)
+
+
+def cleanse_weather(readings: DataFrame) -> DataFrame:
+    """One row per station and day: the mean of its different usable temperatures, on both scales.
+
+    Temperatures are added as decimals, so their order can't change a mean.
+    """
+    exact = F.col("celsius").cast("decimal(18,15)")
+    values = readings.withColumn("celsius", usable_temperature()).where(F.col("celsius").isNotNull())
+    means = (values.select("lng", "lat", "wthr_date", exact.alias("celsius")).distinct()
+             .groupBy("lng", "lat", "wthr_date").agg((F.sum("celsius").cast("double") / F.count(F.lit(1))).alias("avg_tmpr_c")))
+    day = exact_date("wthr_date")
+    return means.select("lng", "lat", (F.col("avg_tmpr_c") * 1.8 + 32).alias("avg_tmpr_f"), "avg_tmpr_c", "wthr_date",
+                        F.year(day).alias("year"), F.month(day).alias("month"), F.day(day).alias("day"))

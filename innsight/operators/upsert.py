@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import parse_timestamp
@@ -72,3 +72,17 @@ def differences(source: DataFrame, target: DataFrame, keys: Sequence[str] = ("id
     status = (F.when(F.col("warehouse_rows") == 0, "missing").when(F.col("export_rows") == 0, "deleted").otherwise("different"))
     return counted.where((F.col("_same") < F.col("export_rows")) | (F.col("_same") < F.col("warehouse_rows"))).select(
         *keys, status.alias("status"), "export_rows", "warehouse_rows")
+
+
+def history(versions: DataFrame, keys: Sequence[str] = ("id", "hotel_id"), time_col: str = "date_time") -> DataFrame:
+    """Every distinct row of ``versions`` with the period in which it held: from its own time
+    (``valid_from``) to the next later one of its key (``valid_to``, NULL for the last).
+
+    Rows saved at the same time share their period. Rows without a readable time are left out.
+    Periods are worked out among the distinct times of a key and joined back to the rows.
+    """
+    rows = versions.distinct().withColumn("valid_from", parse_timestamp(time_col)).where(F.col("valid_from").isNotNull())
+    later = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    times = versions.select(*keys, parse_timestamp(time_col).alias("valid_from")).where(F.col("valid_from").isNotNull()).distinct()
+    periods = times.withColumn("valid_to", later)
+    return rows.join(periods, [*keys, "valid_from"]).select(*versions.columns, "valid_from", "valid_to")

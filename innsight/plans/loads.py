@@ -164,6 +164,21 @@ def warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return up.differences(read_table(spark, root, "bookings"), loaded, KEYS)
 
 
+def keep_history(versions: DataFrame, history_path: str, unreadable_path: str) -> None:
+    """Write every version in ``versions`` with its period, and apart the rows whose time can't be read."""
+    versions.where(parse_timestamp("date_time").isNull()).write.parquet(unreadable_path)
+    up.history(versions, KEYS).write.parquet(history_path)
+
+
+def booking_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each booking that the export or the warehouse knows, with the period in which it held."""
+    folder = run_folder(spark, "booking_history")
+    path = os.path.join(folder, "history")
+    versions = read_table(spark, root, "bookings").unionByName(read_table(spark, root, "bookings_dw"))
+    keep_history(versions, path, os.path.join(folder, "unreadable"))
+    return spark.read.parquet(path)
+
+
 def incremental_load_lookback(spark: SparkSession, root: str) -> DataFrame:
     """As the load by mark, but re-extracting from 45 days before the mark so that
     rows saved late are still caught."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innsight.functions.labels import stay_duration, stay_type
 from innsight.operators import bookings as bk
 from innsight.operators import stays as st
+from innsight.operators import travel as tr
 from innsight.plans import inputs, loads
 from innsight.session import run_folder
 from innsight.sources.tables import with_position
@@ -78,6 +79,17 @@ def hotel_monthly_report(spark: SparkSession, root: str) -> DataFrame:
     return save_report(spark, report, "hotel_monthly_report")
 
 
+def hotel_nightly_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """How full each hotel is night by night; saved as a table and read back."""
+    report = tr.nightly_occupancy(tr.current_stays(inputs.bookings(spark, root)))
+    return save_report(spark, report, "hotel_nightly_occupancy")
+
+
+def traveller_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each traveller's overlapping or back-to-back stays as one trip."""
+    return tr.trips(tr.current_stays(inputs.bookings(spark, root)))
+
+
 def _type_counts(spark: SparkSession, root: str, bands: str) -> DataFrame:
     return st.stay_type_counts(inputs.valid_bookings(spark, root),
                                inputs.cleansed_hotels(spark, root),

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from innsight.functions.messages import READING_FIELDS
 from innsight.operators import bookings as bk
 from innsight.operators import readings as rd
+from innsight.operators.forecast import forecast
 from innsight.plans import inputs
 from innsight.session import checkpoint_root, run_folder
 from innsight.sources import message_log
 from innsight.sources.tables import POSITION, read_table
+from innsight.sources.versions import VersionedTable
 
 SAMPLE_SEED = 2024
 # Replay start used by the replay-from-time job.
@@ -41,6 +43,26 @@ def weather_station_coverage(spark: SparkSession, root: str) -> DataFrame:
     return rd.station_coverage(read_table(spark, root, "weather"))
 
 
+def clean_weather_table(stored: DataFrame, table: VersionedTable, rejected_path: str) -> DataFrame:
+    """Publish the cleansed rows of ``stored`` as the current version of ``table``, and write the
+    rejected ones apart, unchanged. A second run replaces the first."""
+    stored.where(rd.usable_temperature().isNull()).write.mode("overwrite").parquet(rejected_path)
+    table.publish(rd.cleanse_weather(stored))
+    return table.read()
+
+
+def weather_cleansing(spark: SparkSession, root: str) -> DataFrame:
+    """One usable reading per station and day, with both temperature scales."""
+    folder = run_folder(spark, "weather_cleansing")
+    return clean_weather_table(read_table(spark, root, "weather"), VersionedTable(spark, os.path.join(folder, "weather")),
+                               os.path.join(folder, "rejected"))
+
+
+def weather_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's expected temperature on the 153 days after the stored readings."""
+    return forecast(weather_cleansing(spark, root))
+
+
 def weather_sample_1pct(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable 1% Bernoulli sample of the readings."""
     w = read_table(spark, root, "weather", with_row_position=True)
