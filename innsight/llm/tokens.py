@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +22,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -29,23 +32,27 @@ class TextEncoder:
         self.known: dict[str, bytes | None] = {}
         self.before: dict[str, bytes | None] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        # the form for batches can leave out the places of tokens in the text, which nothing here needs
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
     def _whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype=self.dtype).tobytes()
+        return self._ids(text).tobytes()
 
     def _learn(self, parts: list[str]) -> None:
         if len(self.known) > MOST_KNOWN:
             self.known, self.before = {}, self.known
-        clean = [p for p in parts if p and not p[0].isspace() and not p[-1].isspace()]
-        self.known.update(dict.fromkeys(parts))
+        clean = [p for p in parts if p and p.strip() == p]
+        if len(clean) < len(parts):
+            self.known.update(dict.fromkeys(parts))
         if clean:
-            ids = np.array(self.tokenizer.encode(" " + " ".join(clean), add_special_tokens=False).ids, self.dtype)
+            ids = self._ids(" " + " ".join(clean))
             cuts = np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * self.dtype.itemsize
             if len(cuts) != len(clean) + 1:
                 self.known.update((p, self._whole(" " + p)) for p in clean)
                 return
-            data, cuts = ids.tobytes(), cuts.tolist()
-            self.known.update((p, data[a:b]) for p, a, b in zip(clean, cuts, cuts[1:]))
+            data = ids.tobytes()
+            self.known.update(zip(clean, [data[a:b] for a, b in pairwise(cuts.tolist())]))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned integers of ``dtype``; none for NULL."""
