@@ -5,12 +5,14 @@ hash, so equal strings have equal anchors in the same place. Strings that follow
 and share an anchor form a run. A run whose anchor is nowhere else holds no repeat; one that
 occurs twice as a whole is all repeats. Where runs are left open, one of each kind with their
 anchor is laid into a text in which the anchor is a single letter, and its suffix array tells
-the repeats.
+the repeats. Anchors with very many open runs are made longer first by the bytes beside them,
+which parts their runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from innsight.llm.components import saved
 from innsight.llm.suffix_groups import repeated_strings
-from innsight.llm.texts import mix, span_hashes, text_bytes
+from innsight.llm.texts import span_hashes, text_bytes
 
 LENGTH = 200
 ANCHOR = 112
@@ -30,7 +32,9 @@ ANY = -1  # stands in the bitmaps for any run of a text
 MOST_HOT = 1024
 SHARES = 64
 SUFFIXES_AT_ONCE = 1 << 18
-MOST_WINDOWS = 20_000  # open runs of one anchor in one suffix array; strings of more are counted by hash
+ROWS_AT_ONCE = 1 << 14  # open runs compared side by side
+ROWS_IN_TASK = 100_000
+MOST_WINDOWS = 4000  # open runs of one anchor in one suffix array; beyond that the anchor is made longer
 
 RUN_SCHEMA = "doc long, start long, n long, anchor long, whole long"
 
@@ -106,63 +110,152 @@ def _windows(bitmap):
     return run
 
 
-def _letters(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs (doc, start, n, anchor, before, behind) as one text; the starts of their strings, and whose they are."""
+def _shared(anchors: np.ndarray, sides: pa.BinaryArray, backwards: bool) -> np.ndarray:
+    """How many bytes next to the anchor each run has in common with some other run of its anchor."""
+    cuts = np.frombuffer(sides.buffers()[1], np.int32)[sides.offset:sides.offset + len(sides) + 1].astype(np.int64)
+    data = np.frombuffer(sides.buffers()[2] or b"", np.uint8)
+    lengths, steps = np.diff(cuts), np.arange(LETTERS - 1)
+    at = cuts[1:, None] - 1 - steps if backwards else cuts[:-1, None] + steps
+    inside = steps < lengths[:, None]
+    rows = np.zeros(at.shape, np.uint8)
+    rows[inside] = data[at[inside]]
+    order = np.lexsort((rows.view(f"S{LETTERS - 1}").ravel(), anchors))
+    rows, anchors = rows[order], anchors[order]
+    other = np.ones((len(rows) - 1, LETTERS), bool)
+    other[:, :-1] = rows[1:] != rows[:-1]
+    common = np.where(anchors[1:] == anchors[:-1], other.argmax(axis=1), 0)
+    most = np.empty(len(rows), np.int64)
+    most[order] = np.maximum(np.append(common, 0), np.append(0, common))
+    return np.minimum(most, lengths)
+
+
+def _trimmed(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Open runs (doc, start, n, anchor, before, behind) less the strings that reach past all that they share."""
+    anchors, n = batch.column("anchor").to_numpy(), batch.column("n").to_numpy()
+    before, behind = batch.column("before"), batch.column("behind")
+    left, right = _shared(anchors, before, True), _shared(anchors, behind, False)
+    lengths = np.diff(np.frombuffer(before.buffers()[1], np.int32)[before.offset:before.offset + len(before) + 1])
+    spare = np.diff(np.frombuffer(behind.buffers()[1], np.int32)[behind.offset:behind.offset + len(behind) + 1]) - right
+    cut = lengths - left
+    n = n - cut - spare
+    keep = np.flatnonzero(n > 0)
+    starts = batch.column("start").to_numpy() + cut
+    texts = (c.take(pa.array(keep)).to_pylist() for c in (before, behind))
+    facts = (c[keep].tolist() for c in (batch.column("doc").to_numpy(), starts, n, anchors, left, right))
+    for doc, start, count, anchor, a, b, x, y in zip(*facts, *texts):
+        yield doc, start, count, anchor, x[len(x) - a:], y[:b]
+
+
+def _letters(runs: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs (n, anchor, before, behind) as one text; the starts of their strings, and whose they are.
+
+    An anchor is a letter of its own, repeated for each byte by which it was made longer.
+    """
     parts, starts, at = [], [], 0
     names: dict[int, int] = {}
-    for _, _, n, anchor, before, behind in rows:
+    for n, anchor, before, behind in runs:
         name = names.setdefault(anchor, 257 + len(names))
-        parts += [np.frombuffer(before, np.uint8).astype(np.int64) + 1, [name],
+        parts += [np.frombuffer(before, np.uint8).astype(np.int64) + 1,
+                  np.full(n + LETTERS - 1 - len(before) - len(behind), name),
                   np.frombuffer(behind, np.uint8).astype(np.int64) + 1, [0]]
         starts.append(np.arange(at, at + n))
-        at += len(before) + len(behind) + 2
-    return np.concatenate(parts), np.concatenate(starts), np.repeat(np.arange(len(rows)), [r[2] for r in rows])
-
+        at += n + LETTERS
+    return np.concatenate(parts), np.concatenate(starts), np.repeat(np.arange(len(runs)), [r[0] for r in runs])
 
-def _table(docs: np.ndarray, starts: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (docs, starts, n)], ["doc", "start", "n"])
 
+def _decide(kinds: dict[tuple, list[tuple[int, int]]]) -> pa.RecordBatch:
+    """Repeated strings of open runs, neighbours joined: doc, start, n.
 
-def _decide(rows: list[tuple]) -> pa.RecordBatch:
-    """Repeated strings of the open runs ``rows``, neighbours joined: doc, start, n."""
-    text, starts, owner = _letters(rows)
+    ``kinds`` has the places (doc, start) of each run (n, anchor, before, behind). Two of
+    a kind are enough to tell what is repeated in all of them.
+    """
+    runs = [kind for kind, places in kinds.items() for _ in places[:2]]
+    text, starts, owner = _letters(runs)
     twice = repeated_strings(text, LETTERS, starts)
     new = twice & ~np.append(False, twice[:-1] & (owner[1:] == owner[:-1]))
     first = np.flatnonzero(new)
-    offset = starts - starts[np.searchsorted(owner, owner)]
-    counts = np.bincount(np.cumsum(new)[twice] - 1, minlength=len(first))
-    return _table(np.array([rows[i][0] for i in owner[first]], np.int64),
-                  np.array([rows[i][1] for i in owner[first]], np.int64) + offset[first], counts)
+    offset = (starts - starts[np.searchsorted(owner, owner)])[first].tolist()
+    counts = np.bincount(np.cumsum(new)[twice] - 1, minlength=len(first)).tolist()
+    found: dict[int, list[tuple[int, int]]] = {}
+    for run, at, n in zip(owner[first].tolist(), offset, counts):
+        found.setdefault(run, []).append((at, n))
+    rows, run = [], 0
+    for places in kinds.values():
+        rows += [(doc, start + at, n) for at, n in found.get(run, []) for doc, start in places]
+        run += len(places[:2])
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 3], ["doc", "start", "n"])
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by anchor in portions that do not part those of one anchor."""
+    held, size = [], 0
+    for batch in batches:
+        anchors = batch.column("anchor").to_numpy()
+        if held and size >= ROWS_AT_ONCE:
+            last = held[-1].column("anchor")[-1].as_py()
+            cut = int(np.argmax(np.append(anchors, last + 1 if last < 0 else last - 1) != last))
+            if cut < len(batch):
+                yield pa.concat_batches([*held, batch.slice(0, cut)])
+                held, size, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        size += len(batch)
+    if size:
+        yield pa.concat_batches(held)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decide open runs that come sorted by anchor, some whole groups at a time."""
-    held, size, anchor = [], 0, None
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > SUFFIXES_AT_ONCE and row[3] != anchor:
-                yield _decide(held)
-                held, size = [], 0
-            held.append(row)
-            size, anchor = size + len(row[4]) + len(row[5]) + 2, row[3]
-    if held:
-        yield _decide(held)
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of open runs by its hash."""
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            text, starts, _ = _letters([row])
-            data = text.astype(np.uint16)
-            data[len(row[4])] = 0
-            hashes = mix(span_hashes(data, starts, starts + LETTERS) ^ np.uint64(row[3] % 2 ** 64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(starts), row[0])), pa.array(row[1] + starts), pa.array(hashes.astype(np.int64))],
-                ["doc", "start", "string"])
-
-
-def _with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    for portion in _whole_anchors(batches):
+        kinds: dict[tuple, list[tuple[int, int]]] = {}
+        size, last = 0, None
+        for doc, start, *kind in _trimmed(portion):
+            if size > SUFFIXES_AT_ONCE and kind[1] != last:
+                yield _decide(kinds)
+                kinds, size = {}, 0
+            places = kinds.setdefault(tuple(kind), [])
+            places.append((doc, start))
+            size, last = size + (kind[0] + LETTERS if len(places) < 3 else 0), kind[1]
+        if kinds:
+            yield _decide(kinds)
+
+
+def _longer_anchors(rows: DataFrame) -> DataFrame:
+    """Open runs whose anchor takes in half of the bytes that their strings have beside it.
+
+    A string has at least half of them before the anchor, or more than half behind it. So each
+    run is dealt into two, and strings that are equal still have equal anchors.
+    """
+    sized = rows.withColumn("a", F.length("before")).withColumn("b", F.length("behind"))
+    sized = sized.withColumn("beside", F.expr("int(a + b - n + 1)")).withColumn("half", F.expr("int(ceil(beside / 2))"))
+    early = sized.where("a >= half").withColumn("m", F.expr("least(n, a - half + 1)")).selectExpr(
+        "doc", "start", "m as n", "xxhash64(anchor, 0, substring(before, a - half + 1, half)) as anchor",
+        "substring(before, 1, a - half) as before", "substring(behind, 1, int(b - n + m)) as behind")
+    late = sized.withColumn("skip", F.expr("greatest(0, a - half + 1)")).where("skip < n").selectExpr(
+        "doc", "start + skip as start", "n - skip as n", "xxhash64(anchor, 1, substring(behind, 1, beside - half + 1)) as anchor",
+        "substring(before, skip + 1, a - skip) as before", "substring(behind, beside - half + 2, b) as behind")
+    return early.union(late)
+
+
+def _open_repeats(rows: DataFrame) -> DataFrame:
+    """Repeated strings of open runs (doc, start, n, anchor, before, behind), as stretches: doc, start, n."""
+    few, alike = [], []
+    while True:
+        crowded = saved(rows.groupBy("anchor").count().where(F.col("count") > MOST_WINDOWS).select("anchor"), "crowded")
+        if crowded.isEmpty():
+            break
+        few.append(rows.join(crowded, "anchor", "left_anti").select(rows.columns))
+        many = rows.join(crowded, "anchor", "left_semi").select(rows.columns)
+        whole = F.length("before") + F.length("behind") == 0  # the anchor has become all of the string
+        alike.append(many.where(whole).select("doc", "start", "n"))
+        rows = saved(_longer_anchors(many.where(~whole)), "windows")
+    rows = reduce(DataFrame.union, few, rows)
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_IN_TASK)
+    decided = rows.repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInArrow(
+        _suffixes, "doc long, start long, n long")
+    return reduce(DataFrame.union, alike, decided)
+
+
+def _with_facts(rows: DataFrame, facts: DataFrame, *key: str) -> DataFrame:
     """Join ``rows`` with ``facts``, one row with a ``count`` for each key; other rows are left out.
 
     Rows of a key that holds at least one in ``MOST_HOT`` of them are spread over ``SHARES`` tasks.
@@ -170,11 +263,11 @@ def _with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     facts = saved(facts, "facts")
     total = facts.agg(F.sum("count")).first()[0] or 0
     hot = F.col("count") >= max(SHARES, total / MOST_HOT)
-    marked = F.broadcast(facts.where(hot).select(key, F.lit(True).alias("hot")))  # at most MOST_HOT
+    marked = F.broadcast(facts.where(hot).select(*key, F.lit(True).alias("hot")))  # at most MOST_HOT
     share = F.when(F.col("hot"), F.pmod(F.xxhash64("doc", "start"), F.lit(SHARES)).cast("int")).otherwise(0)
     shares = F.when(hot, F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
-    spread = rows.join(marked, key, "left").withColumn("share", share).drop("hot")
-    return spread.join(facts.withColumn("share", F.explode(shares)), [key, "share"]).drop("share", "count")
+    spread = rows.join(marked, list(key), "left").withColumn("share", share).drop("hot")
+    return spread.join(facts.withColumn("share", F.explode(shares)), [*key, "share"]).drop("share", "count")
 
 
 def _settled(docs: DataFrame) -> DataFrame:
@@ -182,9 +275,9 @@ def _settled(docs: DataFrame) -> DataFrame:
     runs = docs.mapInArrow(_runs, RUN_SCHEMA)
     near = saved(_with_facts(runs, runs.groupBy("anchor").count().where("count > 1"), "anchor"), "runs")
     place = F.struct("doc", "start")
-    kinds = near.groupBy("whole").agg(F.count("*").alias("count"), F.min(place).alias("first"))
+    kinds = near.groupBy("anchor", "whole").agg(F.count("*").alias("count"), F.min(place).alias("first"))
     kinds = kinds.withColumn("twice", F.col("count") > 1)
-    return saved(_with_facts(near, kinds, "whole").withColumn("lead", F.col("first") == place).drop("first"), "runs")
+    return saved(_with_facts(near, kinds, "anchor", "whole").withColumn("lead", F.col("first") == place).drop("first"), "runs")
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
@@ -201,16 +294,9 @@ def _repeats(docs: DataFrame) -> DataFrame:
         bitmap[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
     windows = docs.mapInArrow(_windows(docs.sparkSession.sparkContext.broadcast(bitmap)),
                               "doc long, start long, before binary, behind binary").distinct()
-    open_ = open_.distinct()
-    crowded = open_.groupBy("anchor").count().where(F.col("count") > MOST_WINDOWS).select("anchor", F.lit(True).alias("many"))
-    rows = saved(open_.join(windows, ["doc", "start"]).join(crowded, "anchor", "left")
-                 .select("doc", "start", "n", "anchor", "before", "behind", "many"), "windows")
-    few = rows.where("many is null").drop("many").repartition("anchor").sortWithinPartitions("anchor")
-    strings = rows.where("many").drop("many").mapInArrow(_strings, "doc long, start long, string long")
-    counted = strings.groupBy("string").count().where("count > 1").select("string")
-    return (runs.where("twice").select("doc", "start", "n")
-            .union(few.mapInArrow(_suffixes, "doc long, start long, n long"))
-            .union(strings.join(counted, "string").select("doc", "start", F.lit(1).cast("long"))))
+    rows = saved(open_.distinct().join(windows, ["doc", "start"])
+                 .select("doc", "start", "n", "anchor", "before", "behind"), "windows")
+    return runs.where("twice").select("doc", "start", "n").union(_open_repeats(rows))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
