@@ -4,9 +4,8 @@ Every turn is written with marks around it. Where a text holds a mark, or anothe
 tokenizers take for one, a backslash keeps it apart; strings that have backslashes there get
 one more, so that texts can be read back as they were.
 
-An example repeats what was said before, which in a very long conversation would grow with the
-square of its length. So conversations are laid out in parts of ``PART`` turns: an example
-holds its own part up to the reply, and the parts before it, stored once, go in front of it.
+An example repeats all that was said before its reply, so the examples of a conversation grow with
+the square of its length. They are rows of their own and never held together.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART = 32  # turn numbers in a part
 LAST = 1 << 62  # stands for a missing turn number
 START, BETWEEN, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: What follows the first sign and any backslashes of a control string.
@@ -34,11 +32,10 @@ def unescaped(text: Column) -> Column:
 def reply_examples(turns: DataFrame, reply: str = "assistant") -> DataFrame:
     """Training examples of ``turns`` (conv_id, turn, role, text): one row for each turn of the role ``reply``.
 
-    Columns: conv_id, part (number of its stretch of turns), last (place in the part of the last turn it holds),
-    text (the marked turns of the part up to there) and trained_from, trained_to (code points
-    of ``text`` to learn from: the reply alone). The text that holds most of each earlier part
-    of the conversation belongs in front; ``with_context`` puts it there. A part that ends
-    without a reply has a row for its whole text too, with nothing to learn, so no turn is lost.
+    Columns: conv_id, turns (how many the conversation has), last (place of the last turn that the example holds),
+    text (all marked turns up to there) and trained_from, trained_to (code points of ``text`` to learn from: the
+    reply alone). A conversation that ends without a reply has a row for its whole text too, with
+    nothing to learn, so no turn is lost.
 
     Turns are ordered by number, those without one last, then by role and text. A NULL role or
     text is empty, repeated rows are turns of their own, other columns are left out.
@@ -46,35 +43,16 @@ def reply_examples(turns: DataFrame, reply: str = "assistant") -> DataFrame:
     role, text = (escaped(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST))
     marked = F.struct(number.alias("turn"), role.alias("role"), text.alias("text"))
-    parts = turns.groupBy("conv_id", F.floor(number / PART).alias("part")).agg(
-        F.sort_array(F.collect_list(marked)).alias("turns"))
+    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(marked)).alias("_turns"))
     said = lambda t: F.concat(F.lit(START), t["role"], F.lit(BETWEEN), t["text"], F.lit(END))
-    ends = F.filter(F.sequence(F.lit(1), F.size("turns")), lambda i: (i == F.size("turns"))
-                    | (F.get("turns", i - 1)["role"] == escaped(F.lit(reply))))
-    shown = parts.select("conv_id", "part", "turns", F.explode(ends).alias("last"))
-    end = F.get("turns", F.col("last") - 1)
-    shown = shown.select("conv_id", "part", "last", F.array_join(F.transform(F.slice("turns", 1, F.col("last")), said), "").alias("text"),
-                         F.when(end["role"] == escaped(F.lit(reply)), F.length(end["text"])).otherwise(0).alias("_learnt"))
+    is_reply = lambda t: t["role"] == escaped(F.lit(reply))
+    place = lambda t, i: F.struct((i + 1).alias("last"), is_reply(t).alias("reply"), F.when(is_reply(t), F.length(t["text"])).otherwise(0).alias("learnt"))
+    ends = F.filter(F.transform("_turns", place), lambda e: e["reply"] | (e["last"] == F.size("_turns")))
+    shown = whole.select("conv_id", F.transform("_turns", said).alias("_said"), F.explode(ends).alias("_end"))
+    shown = shown.select("conv_id", F.size("_said").alias("turns"), "_end.last", F.array_join(F.slice("_said", F.lit(1), F.col("_end.last")), "").alias("text"),
+                         F.col("_end.learnt").alias("_learnt"))
     to = F.length("text") - len(END)
-    return shown.select("conv_id", "part", "last", "text", (to - F.col("_learnt")).alias("trained_from"), to.alias("trained_to"))
-
-
-def whole_parts(examples: DataFrame) -> DataFrame:
-    """The text of all turns of each part: conv_id, part, text."""
-    return examples.groupBy("conv_id", "part").agg(F.max_by("text", "last").alias("text"))
-
-
-def with_context(examples: DataFrame) -> DataFrame:
-    """``examples`` with the parts before theirs in front of their texts, and places to learn from moved along."""
-    before = whole_parts(examples).select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), F.col("text").alias("_text"))
-    later = examples.join(before, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_part") < F.col("part")), "left")
-    own = [c for c in examples.columns if c != "text"]
-    joined = later.groupBy(*own, "text").agg(F.sort_array(F.collect_list(F.struct("_part", "_text"))).alias("_before"))
-    context = F.array_join(F.transform("_before", lambda p: F.coalesce(p["_text"], F.lit(""))), "")
-    moved = {"trained_from", "trained_to"}
-    return joined.withColumn("_context", context).select(
-        *((F.length("_context") + F.col(c)).alias(c) if c in moved else F.concat("_context", "text").alias(c) if c == "text" else c
-          for c in examples.columns))
+    return shown.select("conv_id", "turns", "last", "text", (to - F.col("_learnt")).alias("trained_from"), to.alias("trained_to"))
 
 
 def said_in(text: Column) -> Column:

@@ -122,21 +122,21 @@ def document_runs(docs: DataFrame) -> DataFrame:
 def conversation_examples(turns: DataFrame) -> DataFrame:
     """Training examples of all conversations in ``turns``, read back: counts and digests of what they say and teach.
 
-    A digest needs its whole conversation in one place, so turns are brought together once, at the start.
+    A digest needs its whole conversation in one place, so turns are brought together once, at the start. Each
+    example is reduced to its figures before they are gathered, as the texts are far longer than the conversation.
     """
     examples = chat.reply_examples(turns.repartition("conv_id"))
-    parts = examples.groupBy("conv_id", "part").agg(
-        F.max_by("text", "last").alias("text"), F.sum(F.length("text")).alias("chars"), F.count("*").alias("examples"),
-        F.sort_array(F.collect_list(F.struct("last", chat.learnt_from(examples).alias("text")))).alias("learnt"))
     marks = F.length("text") - F.length(F.replace("text", F.lit(chat.START), F.lit("")))
-    joined = lambda column: F.array_join(F.transform("parts", lambda p: p[column]), "")
-    whole = parts.groupBy("conv_id").agg(
-        F.sum(marks / len(chat.START)).cast("long").alias("n_turns"), F.sum("chars").alias("formatted_chars"), F.sum("examples").alias("examples"),
-        F.sort_array(F.collect_list(F.struct("part", chat.said_in(F.col("text")).alias("said"), F.array_join("learnt.text", "").alias("learnt"))))
-        .alias("parts"))
-    return whole.select(
-        "conv_id", "n_turns", F.sha2(joined("said"), 256).alias("turns_sha256"), F.length(joined("learnt")).cast("long").alias("loss_chars"),
-        F.sha2(joined("learnt"), 256).alias("loss_sha256"), "formatted_chars", "examples")
+    is_whole = F.col("last") == F.col("turns")
+    read = examples.select(
+        "conv_id", "last", F.length("text").alias("chars"), chat.learnt_from(examples).alias("learnt"),
+        F.when(is_whole, marks / len(chat.START)).alias("n_turns"), F.when(is_whole, F.sha2(chat.said_in(F.col("text")), 256)).alias("turns_sha256"))
+    learnt = F.array_join("learnt.learnt", "")
+    return read.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"), F.max("turns_sha256").alias("turns_sha256"), F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("examples"), F.sort_array(F.collect_list(F.struct("last", "learnt"))).alias("learnt"),
+    ).select("conv_id", "n_turns", "turns_sha256", F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
+             "formatted_chars", "examples")
 
 
 _NOT_CAPITALS = bytes(c for c in range(256) if not 65 <= c <= 90)

@@ -32,7 +32,7 @@ def ordered(turns):
 
 
 def test_each_reply_has_all_that_was_said_before_it_and_alone_is_learnt(spark):
-    examples = chat.with_context(chat.reply_examples(frame(spark)))
+    examples = chat.reply_examples(frame(spark))
     rows = examples.select("conv_id", chat.said_in(F.col("text")).alias("said"), chat.learnt_from(examples).alias("learnt"),
                            (F.col("trained_to") > F.col("trained_from")).alias("any")).collect()
     said = lambda turns: "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -66,5 +66,8 @@ def test_digests_of_conversations(spark):
         learnt = "".join(text for role, text in turns if role == "assistant")
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
         assert (row.n_turns, row.loss_chars) == (len(turns), len(learnt))
+        ends = sorted({i for i, (role, _) in enumerate(turns) if role == "assistant"} | {len(turns) - 1})
+        marked = [len(chat.START + chat.BETWEEN + chat.END + role + text) for role, text in turns]
+        assert row.examples == len(ends) and row.formatted_chars >= sum(sum(marked[:i + 1]) for i in ends)  # each holds all before it
         assert (row.turns_sha256, row.loss_sha256) == tuple(hashlib.sha256(t.encode()).hexdigest() for t in (said, learnt))
     assert conversation_examples(frame(spark).limit(0)).count() == 0
