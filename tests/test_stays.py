@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from innsight.functions.labels import stay_type, with_children
 from innsight.operators import stays as st
 from innsight.operators import matching as mt
+from tests.plans import plan_text
 from tests.test_bookings import booking, frame
 from tests.test_matching import HOTELS, READINGS
 
@@ -128,3 +129,10 @@ def test_monthly_report(spark):
     assert sorted((r.hotel_id, str(r.month), *r[2:]) for r in report) == [
         (1, "2017-01-01", 4, 2, "Long Stay", 3, 2), (1, "2017-02-01", 1, 0, "Erroneous data", 0, 0),
         (404, "2017-01-01", 1, 0, "Standard Stay", 0, 0)]
+
+
+def test_labels_are_worked_out_before_rows_multiply(spark):
+    for bands in ("labelled", "as_written"):
+        plan = plan_text(st.stay_report(*scenario(spark), bands), "simple")
+        last = plan.split("Generate")[0]  # what runs once for every row of the report
+        assert "CASE" not in last and "substring" not in last and "SortMergeJoin" not in last
