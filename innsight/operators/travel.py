@@ -14,11 +14,12 @@ def current_rows(bookings: DataFrame, keys: tuple[str, ...] = ("id", "hotel_id")
     """The latest row of each key; an unreadable time is the oldest.
 
     Of rows saved at the same time the greatest by the other columns, in table order and
-    NULL first, is taken. A maximum needs no sorting, so copies of a row collapse before the shuffle.
+    NULL first, is taken. Rows are dealt by key before they are compared: a maximum over texts sorts whole
+    rows, and those of a large file would fill a task's memory.
     """
     others = [c for c in bookings.columns if c not in (*keys, time_col)]
     latest = F.max(F.struct(parse_timestamp(time_col).alias("_saved"), *others, time_col)).alias("_row")
-    return bookings.groupBy(*keys).agg(latest).select(*[c if c in keys else f"_row.{c}" for c in bookings.columns])
+    return bookings.repartition(*keys).groupBy(*keys).agg(latest).select(*[c if c in keys else f"_row.{c}" for c in bookings.columns])
 
 
 def current_stays(bookings: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 import datetime as dt
 
-from innsight.operators.travel import current_stays, nightly_occupancy, trips
+from innsight.operators.travel import current_rows, current_stays, nightly_occupancy, trips
 from innsight.sources.tables import BOOKING_COLUMNS
+from tests.plans import plan_text
 
 NUMBERS = ("id", "hotel_id", "user_id", "srch_rm_cnt", "srch_adults_cnt", "srch_children_cnt")
 
@@ -34,3 +35,8 @@ def test_only_the_latest_row_of_a_booking_fills_nights(spark):
     got = sorted(tuple(r) for r in nightly_occupancy(current_stays(bookings(spark, *rows, *rows))).collect())
     assert got == [(7, dt.date(2017, 3, 1), 1, 2, 3), (7, dt.date(2017, 3, 2), 2, 3, 4)]
     assert nightly_occupancy(current_stays(bookings(spark, *rows).limit(0))).count() == 0
+
+
+def test_bookings_are_dealt_by_key_before_they_are_sorted(spark, small):
+    plan = plan_text(current_rows(spark.read.parquet(f"{small}/bookings.parquet")), "simple")
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
