@@ -3,6 +3,9 @@ readings and month reads."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +56,13 @@ def late_messages(log: DataFrame, days: int = 3) -> DataFrame:
 
 
 def new_readings(decoded: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct decoded readings that ``stored`` does not hold yet, NULLs compared as equal."""
-    return distinct_readings(decoded).subtract(stored.select(*READING_FIELDS))
+    """Distinct decoded readings that ``stored`` does not hold yet, NULLs compared as equal.
+
+    Both sides are sorted: stored readings take several times their file size in memory, so no task should hold them all.
+    """
+    new, held = distinct_readings(decoded), stored.select(*[F.col(f).alias(f"_{f}") for f in READING_FIELDS])
+    alike = reduce(and_, (F.col(f).eqNullSafe(F.col(f"_{f}")) for f in READING_FIELDS))
+    return new.join(held.hint("merge"), alike, "left_anti")
 
 
 def quarantine(log: DataFrame) -> DataFrame:

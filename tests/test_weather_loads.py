@@ -10,6 +10,7 @@ from innsight.plans.weather_loads import WeatherTable, load_readings
 from innsight.sources.control import ControlTable
 from innsight.sources.versions import VersionedTable
 from innsight.streaming import weather_stream
+from tests.plans import plan_text
 from tests.test_messages import LOG
 from tests.test_streaming import arrive
 
@@ -134,3 +135,8 @@ def test_a_batch_stopped_after_its_write_leaves_the_same_stations(spark, tmp_pat
     arrive(str(tmp_path / "more"), str(source), "b")
     start()
     assert latest(table) == {(1.5, 2.5): ("2017-08-01", 5.0, 0), (0.0, 2.5): ("2017-07-01", 6.0, 6)}
+
+
+def test_stored_readings_are_never_held_by_one_task(spark, small):
+    stored = spark.read.parquet(f"{small}/weather.parquet")
+    assert "Broadcast" not in plan_text(rd.new_readings(stored, stored))
