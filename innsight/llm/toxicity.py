@@ -164,16 +164,19 @@ class Model:
     def _fit(self, chosen: Counter, ordinary: list[bytes]) -> None:
         marks = [w for w, _ in chosen.most_common(LANDMARKS // 2)]
         marks += ordinary[::max(1, len(ordinary) * 2 // LANDMARKS)][:LANDMARKS // 2]
-        vectors = np.array([triples_of(w) for w in marks])
         words = [*chosen, *ordinary]
-        near = np.stack([_score_words(words, v) for v in vectors], axis=1)
+        near = np.stack([_score_words(words, triples_of(w)) for w in marks], axis=1)
+        # few triples occur in any landmark; the vectors leave out all others
+        held = np.unique(np.concatenate([np.flatnonzero(triples_of(w)) for w in marks]))
+        vectors = np.array([triples_of(w)[held] for w in marks])
         values, ways = np.linalg.eigh((vectors @ vectors.T).astype(float))
         kept = values > 1e-6 * values.max()
         ways = ways[:, kept] / np.sqrt(values[kept])
         signs = np.r_[np.ones(len(chosen)), -np.ones(len(ordinary))]
         costs = np.r_[np.array(list(chosen.values())) / sum(chosen.values()), np.full(len(ordinary), 1 / len(ordinary))]
         w = _machine(near @ ways, signs, costs)
-        self.weights, self.bias = ((ways @ w[:-1]) @ vectors).astype(np.float32), float(w[-1])
+        self.weights, self.bias = np.zeros(LETTERS ** 3, np.float32), float(w[-1])
+        self.weights[held] = (ways @ w[:-1]) @ vectors
 
     def _set_curve(self, worst: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic curve through the training texts, by gradient steps on its two numbers."""

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,20 @@ def test_phrases_that_insult_only_as_a_whole():
     assert (found == np.array([y for _, y in test])).mean() > 0.98
 
 
+def test_training_keeps_only_triples_that_landmarks_have():
+    draw = random.Random(5)
+    # made-up words of random letters, enough of both kinds for all landmarks
+    rude, plain = (["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(n)] for n in (100, 400))
+    texts = [" ".join(draw.choices(plain, k=12) + draw.choices(rude, k=2 * (i % 2))) for i in range(600)]
+    tracemalloc.start()
+    try:
+        model = Model(texts, np.arange(600) % 2 > 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weights.any() and peak < 50e6
+
+
 def test_tables_of_odd_rows(spark, odd_docs, no_docs):
     held_out = F.lit(False)
     labels = spark.createDataFrame([(5, 1), (5, 1), (7, 0), (2, None), (None, 1), (77, 0)], "doc_id long, toxic int")
