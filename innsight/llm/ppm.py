@@ -31,6 +31,8 @@ MOST_STRINGS = 1 << 20  # so many of the most frequent strings are looked up in
 MOST_FREQUENT = 1 << 17  # words that hold at least one in this many tokens are looked up in tasks
 END = b"\xff"  # never part of UTF-8; ends a text and stands for what precedes it
 CHUNK = 1 << 19
+COUNTED_BYTES = 1 << 23  # of text taken at once: many when strings are counted, so that few come twice,
+SCORED_BYTES = 1 << 20  # and few when they are looked up, beside the large table of chances
 
 
 class Table:
@@ -159,13 +161,13 @@ def suffix_counts(strings: np.ndarray, counts: np.ndarray, orders: range) -> dic
     return out
 
 
-def _batches(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts as UTF-8 in runs of some megabytes, each with the number of its first text."""
+def _batches(texts: list[str | None], most: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts as UTF-8 in runs that end with the text that takes them past ``most`` bytes, each with the number of its first text."""
     at, held, size = 0, [], 0
     for i, text in enumerate(texts):
         held.append((text or "").encode())
         size += len(held[-1])
-        if size > 1 << 23:
+        if size > most:
             yield at, held
             at, held, size = i + 1, [], 0
     if held:
@@ -176,7 +178,7 @@ def _string_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for held_out in (False, True):
             own = batch.filter(pc.equal(batch.column("held_out"), held_out))
-            for _, texts in _batches(own.column("text").to_pylist()):
+            for _, texts in _batches(own.column("text").to_pylist(), COUNTED_BYTES):
                 keys, counts = np.unique(windows(texts, ORDER + 1)[0], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"string": pa.array(keys.astype(np.int64)), "n": pa.array(counts),
                                                   "learnt": pa.array(counts * (not held_out))})
@@ -251,7 +253,7 @@ def _scored(chances, frequent, end_count: int):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             ids, train = batch.column("doc_id").cast(pa.int64()), batch.column("held_out")
-            for at, part in _batches(texts):
+            for at, part in _batches(texts, SCORED_BYTES):
                 sums, counts, rare = [], [], []
                 for text in part:
                     words = text.lower().split()

@@ -1,7 +1,10 @@
 import math
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from innsight.llm import ppm
@@ -85,3 +88,15 @@ def test_scores_of_odd_rows(spark, odd_docs, no_docs, monkeypatch):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
     assert ppm.score(no_docs, F.expr(HELD_OUT)).count() == 0
     assert {r.n_known for r in ppm.score(odd_docs, F.lit(True)).collect()} == {0}
+
+
+def test_scoring_takes_little_memory_beside_the_tables(monkeypatch):
+    monkeypatch.setattr(ppm, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    table = SimpleNamespace(value=(ppm.Table(np.arange(9, dtype=np.uint64)), np.zeros(10)))
+    texts = [f"word {i} " * 200 for i in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4000)), "text": texts, "held_out": [False] * 4000})
+    tracemalloc.start()
+    rows = sum(len(out) for out in ppm._scored(table, SimpleNamespace(value={b"word": -1.0}), 1)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 4000 and peak < 160 << 20
