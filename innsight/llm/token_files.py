@@ -36,7 +36,9 @@ SECTION_SCHEMA = ("part int, section int, first_id long, n_ids long, doc_ids arr
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols that occur, and frequencies of at least 1 that add up to ``2**SCALE``."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     free = (1 << SCALE) - len(symbols)
     frequencies = counts * free // counts.sum() + 1
     frequencies[counts.argmax()] += (1 << SCALE) - frequencies.sum()
@@ -49,7 +51,9 @@ def encode_section(ids: np.ndarray) -> dict[str, bytes]:
     blocks = -(-len(ids) // BLOCK_IDS)
     steps = -(-len(ids) // (blocks * LANES * CHECKPOINTS)) * CHECKPOINTS
     coded = np.full(blocks * steps * LANES, frequencies.argmax(), np.int64)
-    coded[:len(ids)] = np.searchsorted(symbols, ids)
+    place = np.zeros(int(symbols[-1]) + 1, np.int64)
+    place[symbols] = np.arange(len(symbols))
+    coded[:len(ids)] = place[ids]
     coded = coded.reshape(blocks, steps, LANES)
     size = frequencies.astype(np.uint64)
     below = np.cumsum(size) - size
@@ -123,8 +127,8 @@ def _sections(tokenizer: str, end_id: int):
 
         waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = coder.encode(text) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode_all(batch.column("text"))):
+                ids += end
                 held.append(ids)
                 doc_ids.append(doc_id)
                 sizes.append(len(ids))

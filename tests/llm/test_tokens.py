@@ -23,6 +23,15 @@ def test_encoder_equals_the_tokenizer(tokenizer, monkeypatch, most):
         assert np.frombuffer(coder.encode(text), coder.dtype).tolist() == plain_ids(tokenizer, text)
 
 
+def test_a_word_is_learnt_once_whatever_marks_follow_it(tokenizer):
+    coder, given = TextEncoder(tokenizer), []
+    ids = coder._ids
+    coder._ids = lambda text: given.append(text) or ids(text)
+    for text in ["the strange one", "a strange, b", "a strange. b", "strange words are strange!?"]:
+        assert np.frombuffer(coder.encode(text), coder.dtype).tolist() == plain_ids(tokenizer, text)
+    assert sum(text.count(" strange") for text in given) == 1
+
+
 @pytest.mark.parametrize("n", [1, 31, 128, 129, 70_000, 200_001])
 def test_section_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 50_000).astype(np.uint16)
