@@ -76,7 +76,7 @@ def _keyed(tokenizer: str, end_id: int):
         toward = directions(len(coder.spaced))
         end = np.array([end_id], coder.dtype).tobytes()
         for batch in batches:
-            held = [coder.encode(text) for text in batch.column("text").to_pylist()]
+            held = coder.encode_all(batch.column("text"))
             points = np.zeros((len(held), DIMENSIONS), np.int64)
             for i, ids in enumerate(held):
                 numbers = np.frombuffer(ids, coder.dtype)
